@@ -22,6 +22,9 @@ from termlens.operators.lexicons import exclude_bigrams, exclude_words, exclusio
 from termlens.operators.ranking import chart_positions, top_by_count, top_by_score
 from termlens.operators.terms import attach_totals, group_totals, term_counts, tf_idf
 from termlens.operators.tokens import bigram_rows, explode_words, tokenize_posts
+from termlens.plans.inputs import (
+    ENRICHED_POSTS_SQL, EXCLUDED_TERM_SQL, PERSON_WORDS_SQL, PLACE_WORDS_SQL, TOKENS_SQL, fill_sql,
+)
 from termlens.session import materialize
 
 GROUP = "speaker"
@@ -127,3 +130,92 @@ def chart_data(clean: DataFrame, term: str, pool: int) -> DataFrame:
     chosen = top_by_score(weighted_terms(clean, term), [GROUP], term, pool, 10)
     return chart_positions(chosen.select(GROUP, term, "tf_idf"), GROUP, term) \
         .select(GROUP, term, "tf_idf", "facet", "position")
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------
+# Built on ENRICHED_POSTS_SQL; {group} is the grouping expression over
+# ``originals`` and {lexicon} the statement of the excluded listed words.
+
+_WORDS_SQL = """tok AS (SELECT {group} AS speaker, post_id, governor, """ + TOKENS_SQL.format(c="text") + """ AS tokens
+  FROM originals),
+words AS (SELECT speaker, post_id, governor, unnest(tokens) AS word,
+                 CAST(generate_subscripts(tokens, 1) - 1 AS INTEGER) AS pos FROM tok),
+raw_word_counts AS (SELECT speaker, word, count(*) AS n FROM words GROUP BY speaker, word),
+raw_word_totals AS (SELECT speaker, CAST(sum(n) AS BIGINT) AS total FROM raw_word_counts GROUP BY speaker),
+raw_words AS (SELECT c.speaker, c.word, c.n, t.total FROM raw_word_counts c
+              JOIN raw_word_totals t ON c.speaker IS NOT DISTINCT FROM t.speaker),
+pairs AS (SELECT speaker, word AS word1,
+                 lead(word) OVER (PARTITION BY speaker ORDER BY post_id, governor NULLS FIRST, pos) AS word2
+          FROM words),
+raw_bigram_counts AS (SELECT speaker, word1, word2, count(*) AS n FROM pairs WHERE word2 IS NOT NULL
+                      GROUP BY speaker, word1, word2),
+raw_bigram_totals AS (SELECT speaker, CAST(sum(n) AS BIGINT) AS total FROM raw_bigram_counts GROUP BY speaker),
+raw_bigrams AS (SELECT c.speaker, c.word1, c.word2, c.n, t.total FROM raw_bigram_counts c
+                JOIN raw_bigram_totals t ON c.speaker IS NOT DISTINCT FROM t.speaker),
+lexicon AS ({lexicon}),
+clean_words AS (SELECT speaker, word, n, total FROM raw_words
+                WHERE NOT """ + EXCLUDED_TERM_SQL.format(c="word") + """ AND word NOT IN (SELECT word FROM lexicon)),
+clean_bigrams AS (SELECT speaker, word1 || ' ' || word2 AS bigram, n, total FROM raw_bigrams
+                  WHERE NOT """ + EXCLUDED_TERM_SQL.format(c="word1") + """ AND NOT """ + EXCLUDED_TERM_SQL.format(c="word2") + """
+                    AND word1 NOT IN (SELECT word FROM lexicon) AND word2 NOT IN (SELECT word FROM lexicon))"""
+
+AUTHOR_TERMS_SQL = "WITH " + ENRICHED_POSTS_SQL + ",\n" + PLACE_WORDS_SQL + ",\n" + PERSON_WORDS_SQL + ",\n" + fill_sql(
+    _WORDS_SQL, group="speaker",
+    lexicon="SELECT word FROM stop_words UNION SELECT word FROM place_words UNION SELECT word FROM person_words")
+
+PARTY_TERMS_SQL = "WITH " + ENRICHED_POSTS_SQL + ",\n" + fill_sql(
+    _WORDS_SQL, group="party_affiliation", lexicon="SELECT word FROM stop_words")
+
+_TOP_SQL = """
+SELECT speaker, {term}, n{extra} FROM (
+  SELECT *, row_number() OVER (PARTITION BY speaker ORDER BY n DESC, {term} COLLATE en_us, {term}) AS __rn
+  FROM {table}) WHERE __rn <= 10"""
+
+_CHOSEN_SQL = """,
+weighted AS (
+  SELECT speaker, {term}, n, total, n / sum(n) OVER (PARTITION BY speaker) AS tf,
+         ln((SELECT count(DISTINCT speaker) FROM {table} WHERE speaker IS NOT NULL)
+            / count(*) OVER (PARTITION BY {term})) AS idf
+  FROM {table} WHERE speaker IS NOT NULL),
+scored AS (SELECT *, tf * idf AS tf_idf FROM weighted),
+pool AS (SELECT * FROM (SELECT *, rank() OVER (PARTITION BY speaker ORDER BY tf_idf DESC) AS __rk FROM scored)
+         WHERE __rk <= {pool}),
+chosen AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY speaker
+                                     ORDER BY n DESC, {term} COLLATE en_us, {term}) AS __rn FROM pool)
+           WHERE __rn <= 10)"""
+
+_TFIDF_SQL = _CHOSEN_SQL + """
+SELECT speaker, {term}, n, total, tf, idf, tf_idf FROM chosen"""
+
+_CHART_SQL = _CHOSEN_SQL + """
+SELECT speaker, {term}, tf_idf,
+       CAST(dense_rank() OVER (ORDER BY speaker COLLATE en_us, speaker) AS INTEGER) AS facet,
+       CAST(row_number() OVER (PARTITION BY speaker ORDER BY tf_idf DESC, {term} COLLATE en_us, {term}) AS INTEGER)
+         AS position
+FROM chosen"""
+
+
+def _report_sql(base: str, template: str, **parts: str) -> str:
+    return base + fill_sql(template, **parts)
+
+
+# Frequency and TF-IDF reports, per author and per party.
+TOP_WORDS_BY_AUTHOR_SQL = _report_sql(AUTHOR_TERMS_SQL, _TOP_SQL, term="word", extra="", table="clean_words")
+TOP_BIGRAMS_BY_AUTHOR_SQL = _report_sql(AUTHOR_TERMS_SQL, _TOP_SQL, term="bigram", extra=", total", table="clean_bigrams")
+TFIDF_WORDS_BY_AUTHOR_SQL = _report_sql(AUTHOR_TERMS_SQL, _TFIDF_SQL, term="word", table="clean_words", pool="15")
+TFIDF_BIGRAMS_BY_AUTHOR_SQL = _report_sql(AUTHOR_TERMS_SQL, _TFIDF_SQL, term="bigram", table="clean_bigrams", pool="15")
+WORD_CHART_DATA_BY_AUTHOR_SQL = _report_sql(AUTHOR_TERMS_SQL, _CHART_SQL, term="word", table="clean_words", pool="15")
+BIGRAM_CHART_DATA_BY_AUTHOR_SQL = _report_sql(AUTHOR_TERMS_SQL, _CHART_SQL, term="bigram", table="clean_bigrams", pool="10")
+TOP_WORDS_BY_PARTY_SQL = _report_sql(PARTY_TERMS_SQL, _TOP_SQL, term="word", extra="", table="clean_words")
+TOP_BIGRAMS_BY_PARTY_SQL = _report_sql(PARTY_TERMS_SQL, _TOP_SQL, term="bigram", extra=", total", table="clean_bigrams")
+TFIDF_WORDS_BY_PARTY_SQL = _report_sql(PARTY_TERMS_SQL, _TFIDF_SQL, term="word", table="clean_words", pool="15")
+TFIDF_BIGRAMS_BY_PARTY_SQL = _report_sql(PARTY_TERMS_SQL, _TFIDF_SQL, term="bigram", table="clean_bigrams", pool="15")
+WORD_CHART_DATA_BY_PARTY_SQL = _report_sql(PARTY_TERMS_SQL, _CHART_SQL, term="word", table="clean_words", pool="15")
+BIGRAM_CHART_DATA_BY_PARTY_SQL = _report_sql(PARTY_TERMS_SQL, _CHART_SQL, term="bigram", table="clean_bigrams", pool="10")
+
+# Full count tables.
+CLEAN_WORD_COUNTS_BY_AUTHOR_SQL = AUTHOR_TERMS_SQL + "\nSELECT speaker, word, n, total FROM clean_words"
+CLEAN_BIGRAM_COUNTS_BY_AUTHOR_SQL = AUTHOR_TERMS_SQL + "\nSELECT speaker, bigram, n, total FROM clean_bigrams"
+RAW_WORD_COUNTS_BY_AUTHOR_SQL = AUTHOR_TERMS_SQL + "\nSELECT speaker, word, n, total FROM raw_words"
+CLEAN_WORD_COUNTS_BY_PARTY_SQL = PARTY_TERMS_SQL + "\nSELECT speaker, word, n, total FROM clean_words"
+CLEAN_BIGRAM_COUNTS_BY_PARTY_SQL = PARTY_TERMS_SQL + "\nSELECT speaker, bigram, n, total FROM clean_bigrams"
