@@ -55,6 +55,15 @@ class Corpus:
     tokenized: DataFrame
     lexicon: DataFrame
     lexicon_bound: int
+    group: tuple[str, ...] = (GROUP,)
+
+
+def tokenized_corpus(posts: DataFrame, group: list[str], lexicon: DataFrame, bound: int,
+                     order: list[str] | None = None) -> Corpus:
+    """A corpus over ``posts`` already carrying its ``group`` columns, ``post_id`` and ``text``."""
+    order = order or ["post_id"]
+    tokenized = tokenize_posts(posts.select(*group, *order, "text"), keep=[*group, *order])
+    return Corpus(tokenized.persist(StorageLevel.MEMORY_AND_DISK), lexicon, bound, tuple(group))
 
 
 def build_corpus(originals: DataFrame, grouping: Grouping, stop_words: DataFrame,
@@ -78,51 +87,57 @@ def build_corpus(originals: DataFrame, grouping: Grouping, stop_words: DataFrame
 
 
 def raw_word_counts(corpus: Corpus) -> DataFrame:
-    """speaker, word, n, total: every word per group before exclusion.
+    """group, word, n, total: every word per group before exclusion.
 
     The counts are materialized once; totals, exclusion and weights all
     read the saved copy.
     """
-    words = explode_words(corpus.tokenized, [GROUP])
-    counts = materialize(term_counts(words, [GROUP], ["word"]))
-    return attach_totals(counts, group_totals(counts, [GROUP]), [GROUP])
+    group = list(corpus.group)
+    words = explode_words(corpus.tokenized, group)
+    counts = materialize(term_counts(words, group, ["word"]))
+    return attach_totals(counts, group_totals(counts, group), group)
 
 
 def clean_word_counts(corpus: Corpus) -> DataFrame:
-    """speaker, word, n, total: the cleaned word table (total counts before exclusion)."""
+    """group, word, n, total: the cleaned word table (total counts before exclusion)."""
     return exclude_words(raw_word_counts(corpus), corpus.lexicon, "word", corpus.lexicon_bound) \
-        .select(GROUP, "word", "n", "total")
+        .select(*corpus.group, "word", "n", "total")
 
 
 def raw_bigram_counts(corpus: Corpus, span_posts: bool = True) -> DataFrame:
-    """speaker, word1, word2, n, total: every bigram per group before exclusion."""
-    rows = bigram_rows(corpus.tokenized, [GROUP], SEQUENCE_ORDER, span_posts=span_posts)
-    counts = materialize(term_counts(rows, [GROUP], ["word1", "word2"]))
-    return attach_totals(counts, group_totals(counts, [GROUP]), [GROUP])
+    """group, word1, word2, n, total: every bigram per group before exclusion."""
+    group = list(corpus.group)
+    rows = bigram_rows(corpus.tokenized, group, SEQUENCE_ORDER, span_posts=span_posts)
+    counts = materialize(term_counts(rows, group, ["word1", "word2"]))
+    return attach_totals(counts, group_totals(counts, group), group)
 
 
 def clean_bigram_counts(corpus: Corpus, span_posts: bool = True) -> DataFrame:
-    """speaker, bigram, n, total: bigrams whose words both survive exclusion."""
+    """group, bigram, n, total: bigrams whose words both survive exclusion."""
     kept = exclude_bigrams(raw_bigram_counts(corpus, span_posts), corpus.lexicon, bound=corpus.lexicon_bound)
-    return kept.select(GROUP, unite_bigram("word1", "word2").alias("bigram"), "n", "total")
+    return kept.select(*corpus.group, unite_bigram("word1", "word2").alias("bigram"), "n", "total")
 
 
-def top_terms(clean: DataFrame, term: str, k: int = 10, keep_total: bool = False) -> DataFrame:
+def top_terms(clean: DataFrame, term: str, k: int = 10, keep_total: bool = False,
+              group: list[str] | None = None) -> DataFrame:
     """The first ``k`` rows per group in count order."""
-    cols = [GROUP, term, "n"] + (["total"] if keep_total else [])
-    return top_by_count(clean, [GROUP], term, k).select(*cols)
+    group = group or [GROUP]
+    cols = [*group, term, "n"] + (["total"] if keep_total else [])
+    return top_by_count(clean, group, term, k).select(*cols)
 
 
-def weighted_terms(clean: DataFrame, term: str) -> DataFrame:
+def weighted_terms(clean: DataFrame, term: str, group: list[str] | None = None) -> DataFrame:
     """Cleaned rows with tf, idf and tf_idf (null group dropped), materialized
     because the pool cut and the report both read them."""
-    return materialize(tf_idf(clean, [GROUP], term))
+    return materialize(tf_idf(clean, group or [GROUP], term))
 
 
-def tfidf_report(clean: DataFrame, term: str, pool: int = 15, k: int = 10) -> DataFrame:
-    """speaker, term, n, total, tf, idf, tf_idf: the distinctive terms per group."""
-    chosen = top_by_score(weighted_terms(clean, term), [GROUP], term, pool, k)
-    return chosen.select(GROUP, term, "n", "total", "tf", "idf", "tf_idf")
+def tfidf_report(clean: DataFrame, term: str, pool: int = 15, k: int = 10,
+                 group: list[str] | None = None) -> DataFrame:
+    """group, term, n, total, tf, idf, tf_idf: the distinctive terms per group."""
+    group = group or [GROUP]
+    chosen = top_by_score(weighted_terms(clean, term, group), group, term, pool, k)
+    return chosen.select(*group, term, "n", "total", "tf", "idf", "tf_idf")
 
 
 def chart_data(clean: DataFrame, term: str, pool: int) -> DataFrame:
