@@ -1,0 +1,63 @@
+"""Bounded-memory summaries: mergeable frequent-item summaries per group."""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _local_summaries(group: str, item: str, k: int):
+    schema = T.StructType([T.StructField(group, T.StringType()), T.StructField(item, T.StringType()),
+                           T.StructField("count", T.LongType())])
+
+    def summarize(batches):
+        counts: dict = {}
+        for pdf in batches:
+            if len(pdf):
+                vc = pdf.groupby([group, item], dropna=False).size()
+                for key, value in vc.items():
+                    counts[key] = counts.get(key, 0) + int(value)
+            if len(counts) > 8 * k:
+                counts = _prune(counts, k)
+        kept = _prune(counts, k)
+        rows = [(g, w, c) for (g, w), c in kept.items()]
+        yield pd.DataFrame(rows, columns=[group, item, "count"])
+
+    return summarize, schema
+
+
+def _prune(counts: dict, k: int) -> dict:
+    """Keep each group's k largest counters, minus its (k+1)-th largest (a Misra-Gries step)."""
+    by_group: dict = {}
+    for (g, w), c in counts.items():
+        by_group.setdefault(g, []).append((c, w))
+    out = {}
+    for g, items in by_group.items():
+        items.sort(reverse=True)
+        cut = items[k][0] if len(items) > k else 0
+        for c, w in items[:k]:
+            if c - cut > 0:
+                out[(g, w)] = c - cut
+    return out
+
+
+def frequent_items(rows: DataFrame, group: str, item: str, k: int) -> DataFrame:
+    """Per group, items with a count estimate that is low by at most (group rows) / (k + 1).
+
+    Each task keeps a Misra-Gries summary of at most k counters per group
+    (its memory is bounded by the number of groups times k, however many
+    rows it reads); summaries are merged by summing and subtracting each
+    group's (k+1)-th largest counter, which keeps the same error bound.
+    """
+    fn, schema = _local_summaries(group, item, k)
+    local = rows.select(F.col(group).cast("string").alias(group), F.col(item).cast("string").alias(item)) \
+        .mapInPandas(fn, schema)
+    merged = local.groupBy(group, item).agg(F.sum("count").alias("count"))
+    w = Window.partitionBy(group).orderBy(F.col("count").desc(), F.col(item))
+    ranked = merged.withColumn("__r", F.row_number().over(w))
+    cut = ranked.where(F.col("__r") == k + 1).select(group, F.col("count").alias("__cut"))
+    return (ranked.where(F.col("__r") <= k).join(cut, group, "left")
+            .select(group, item, (F.col("count") - F.coalesce("__cut", F.lit(0))).alias("count"))
+            .where(F.col("count") > 0))
