@@ -9,7 +9,9 @@ from termlens.operators.audit import (
     count_by, missing_party_counts, party_conflicts, roster_fanout, table_profile, unmatched_codes,
 )
 from termlens.functions.times import utc_day
-from termlens.plans.inputs import current_posts, enriched_posts, original_posts, raw_posts, roster
+from termlens.plans.inputs import (
+    CURRENT_POSTS_SQL, ENRICHED_POSTS_SQL, current_posts, enriched_posts, original_posts, raw_posts, roster,
+)
 
 
 def posts_table_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,3 +101,57 @@ def posts_per_day_by_party(spark: SparkSession, folder: str) -> DataFrame:
     day = utc_day("created_at")
     return (enriched.groupBy(day.alias("day"), "party_affiliation")
             .agg(F.count("*").alias("posts"), F.count(F.when(F.col("retweet_text").isNull(), 1)).alias("originals")))
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------
+# Plain statements of what the audits return, over the same tables; the
+# tests compare each job with its statement.
+
+MISSING_PARTY_AUDIT_SQL = "WITH " + CURRENT_POSTS_SQL + """
+SELECT state, count(*) AS n FROM current_posts WHERE party_affiliation IS NULL GROUP BY state"""
+
+PARTY_CONFLICT_AUDIT_SQL = "WITH " + CURRENT_POSTS_SQL + """
+SELECT c.post_id, c.abbreviation, c.party_affiliation AS post_party, o.party_affiliation AS roster_party, o.governor
+FROM current_posts c JOIN officials o ON c.abbreviation = o.state_abbrev
+WHERE c.party_affiliation IS NOT NULL AND o.party_affiliation IS NOT NULL
+  AND c.party_affiliation <> o.party_affiliation"""
+
+UNMATCHED_REGION_POSTS_SQL = "WITH " + CURRENT_POSTS_SQL + """
+SELECT abbreviation, count(*) AS n FROM current_posts c
+WHERE NOT EXISTS (SELECT 1 FROM officials o WHERE o.state_abbrev = c.abbreviation)
+GROUP BY abbreviation"""
+
+ROSTER_FANOUT_REPORT_SQL = "WITH " + CURRENT_POSTS_SQL + """,
+repeated AS (SELECT state_abbrev, count(*) AS roster_rows FROM officials GROUP BY state_abbrev HAVING count(*) >= 2)
+SELECT r.state_abbrev, r.roster_rows, count(c.post_id) AS posts, count(c.post_id) * (r.roster_rows - 1) AS extra_rows
+FROM repeated r LEFT JOIN current_posts c ON c.abbreviation = r.state_abbrev
+GROUP BY r.state_abbrev, r.roster_rows"""
+
+POSTS_PER_PARTY_SQL = "WITH " + ENRICHED_POSTS_SQL + """
+SELECT party_affiliation, count(*) AS n FROM enriched GROUP BY party_affiliation"""
+
+POSTS_PER_STATE_SQL = "WITH " + ENRICHED_POSTS_SQL + """
+SELECT state, count(*) AS n FROM enriched GROUP BY state"""
+
+ORIGINAL_POSTS_PER_SPEAKER_SQL = "WITH " + ENRICHED_POSTS_SQL + """
+SELECT speaker, count(*) AS n FROM originals GROUP BY speaker"""
+
+SPEAKER_ACTIVITY_SQL = "WITH " + ENRICHED_POSTS_SQL + """
+SELECT speaker, min(abbreviation) AS abbreviation, min(governor) AS governor, min(party_abbrev) AS party_abbrev,
+       count(*) AS posts, count(retweet_text) AS reposts, count(*) - count(retweet_text) AS originals,
+       count(retweet_text) / count(*) AS repost_share
+FROM enriched GROUP BY speaker"""
+
+POSTS_PER_DAY_BY_PARTY_SQL = "WITH " + ENRICHED_POSTS_SQL + """
+SELECT CAST(created_at AS DATE) AS day, party_affiliation, count(*) AS posts,
+       count(*) FILTER (WHERE retweet_text IS NULL) AS originals
+FROM enriched GROUP BY ALL"""
+
+_EDGE_POSTS_SQL = "WITH " + ENRICHED_POSTS_SQL + """
+SELECT CAST(row_number() OVER w AS INTEGER) AS rank, speaker, post_id, created_at, text
+FROM enriched WINDOW w AS (ORDER BY created_at {direction} NULLS LAST, post_id, governor NULLS LAST)
+QUALIFY rank <= 10"""
+
+EARLIEST_POSTS_SQL = _EDGE_POSTS_SQL.replace("{direction}", "ASC")
+
+LATEST_POSTS_SQL = _EDGE_POSTS_SQL.replace("{direction}", "DESC")

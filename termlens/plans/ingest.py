@@ -12,7 +12,9 @@ from termlens.operators.audit import missing_party_counts, party_conflicts
 from termlens.operators.current import latest_capture
 from termlens.operators.enrich import enrich_with_roster
 from termlens.operators.joins import checked_broadcast
-from termlens.plans.inputs import current_posts, enriched_posts, raw_posts, roster
+from termlens.plans.inputs import (
+    CREATED_TS_SQL, CURRENT_POSTS_SQL, ENRICHED_POSTS_SQL, current_posts, enriched_posts, raw_posts, roster,
+)
 from termlens.sources.checkpoint import read_checkpoint, write_checkpoint
 from termlens.sources.csv import read_csv_strings, write_csv
 from termlens.sources.tables import POSTS_COLUMNS
@@ -217,3 +219,15 @@ def enriched_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 def read_posts_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed posts CSV export with every column as text."""
     return read_csv_strings(spark, path, POSTS_COLUMNS)
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------
+
+MERGE_SNAPSHOT_POSTS_SQL = "WITH " + CURRENT_POSTS_SQL + """
+SELECT * REPLACE (CAST(collected_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS collected_at) FROM current_posts"""
+
+PARSE_CREATED_AT_SQL = "WITH " + CURRENT_POSTS_SQL + """
+SELECT post_id, created_at, """ + CREATED_TS_SQL.format(c="created_at") + """ AS created_ts FROM current_posts"""
+
+PREPARE_POSTS_SQL = "WITH " + ENRICHED_POSTS_SQL + """
+SELECT * FROM enriched"""
