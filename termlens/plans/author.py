@@ -174,3 +174,14 @@ def tfidf_bigrams_ranked_by_author(spark: SparkSession, folder: str) -> DataFram
     order = [*significant_key(F.col("tf_idf")), F.col("n").desc(), F.col(A.GROUP), F.col("bigram")]
     ranked = global_rank(weighted.select(A.GROUP, "bigram", "n", "tf", "idf", "tf_idf"), order)
     return ranked.select("rank", A.GROUP, "bigram", "n", "tf", "idf", "tf_idf")
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------
+
+GROUP_TOTALS_BY_AUTHOR_SQL = A.AUTHOR_TERMS_SQL + """
+SELECT w.speaker, w.total AS words, CAST(coalesce(b.total, 0) AS BIGINT) AS bigrams,
+       CAST(coalesce(cw.n, 0) AS BIGINT) AS clean_words, CAST(coalesce(cb.n, 0) AS BIGINT) AS clean_bigrams
+FROM raw_word_totals w
+LEFT JOIN raw_bigram_totals b ON b.speaker IS NOT DISTINCT FROM w.speaker
+LEFT JOIN (SELECT speaker, sum(n) AS n FROM clean_words GROUP BY speaker) cw ON cw.speaker IS NOT DISTINCT FROM w.speaker
+LEFT JOIN (SELECT speaker, sum(n) AS n FROM clean_bigrams GROUP BY speaker) cb ON cb.speaker IS NOT DISTINCT FROM w.speaker"""

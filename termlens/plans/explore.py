@@ -190,3 +190,18 @@ def term_first_use_by_author(spark: SparkSession, folder: str) -> DataFrame:
     return words.groupBy(A.GROUP, "word").agg(
         F.min("created_at").alias("first_used"), F.max("created_at").alias("last_used"),
         F.countDistinct("post_id").alias("posts"))
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------
+
+VOCABULARY_BY_AUTHOR_SQL = A.AUTHOR_TERMS_SQL + """
+SELECT speaker, count(*) AS distinct_words, count(*) FILTER (WHERE n = 1) AS hapax,
+       CAST(sum(n) AS BIGINT) AS occurrences, count(*) / sum(n) AS type_token_ratio
+FROM clean_words GROUP BY speaker"""
+
+WORDS_PER_POST_BY_AUTHOR_SQL = A.AUTHOR_TERMS_SQL + """
+SELECT speaker, count(*) AS posts, avg(coalesce(len(tokens), 0)) AS mean_words,
+       CAST(max(coalesce(len(tokens), 0)) AS BIGINT) AS max_words,
+       CAST(list_sort(list(coalesce(len(tokens), 0)))[CAST(ceil(count(*) / 2) AS BIGINT)] AS BIGINT) AS median_words,
+       count(*) FILTER (WHERE coalesce(len(tokens), 0) = 0) AS empty_posts
+FROM tok GROUP BY speaker"""
