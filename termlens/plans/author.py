@@ -185,3 +185,23 @@ FROM raw_word_totals w
 LEFT JOIN raw_bigram_totals b ON b.speaker IS NOT DISTINCT FROM w.speaker
 LEFT JOIN (SELECT speaker, sum(n) AS n FROM clean_words GROUP BY speaker) cw ON cw.speaker IS NOT DISTINCT FROM w.speaker
 LEFT JOIN (SELECT speaker, sum(n) AS n FROM clean_bigrams GROUP BY speaker) cb ON cb.speaker IS NOT DISTINCT FROM w.speaker"""
+
+TOKENIZE_WORDS_SQL = A.AUTHOR_TERMS_SQL + """
+SELECT DISTINCT post_id, speaker, pos, word FROM words"""
+
+TOKENIZE_BIGRAMS_SQL = A.AUTHOR_TERMS_SQL + """
+SELECT speaker, CAST(row_number() OVER (PARTITION BY speaker ORDER BY post_id, governor NULLS FIRST, pos) - 1 AS BIGINT)
+         AS seq, word1, word2, word1 || ' ' || word2 AS bigram
+FROM (SELECT speaker, post_id, governor, pos, word AS word1,
+             lead(word) OVER (PARTITION BY speaker ORDER BY post_id, governor NULLS FIRST, pos) AS word2 FROM words)
+WHERE word2 IS NOT NULL"""
+
+BIGRAMS_WITHIN_POSTS_SQL = A.AUTHOR_TERMS_SQL + """,
+post_pairs AS (SELECT speaker, unnest(list_transform(range(1, len(tokens)),
+                                                     lambda i: tokens[i] || ' ' || tokens[i + 1])) AS bigram
+               FROM tok WHERE len(tokens) > 1)
+SELECT speaker, bigram, count(*) AS n, CAST(sum(count(*)) OVER (PARTITION BY speaker) AS BIGINT) AS total
+FROM post_pairs GROUP BY speaker, bigram"""
+
+BIGRAM_WORD_PAIRS_BY_AUTHOR_SQL = A.AUTHOR_TERMS_SQL + """
+SELECT speaker, split_part(bigram, ' ', 1) AS word1, split_part(bigram, ' ', 2) AS word2, n FROM clean_bigrams"""

@@ -205,3 +205,8 @@ SELECT speaker, count(*) AS posts, avg(coalesce(len(tokens), 0)) AS mean_words,
        CAST(list_sort(list(coalesce(len(tokens), 0)))[CAST(ceil(count(*) / 2) AS BIGINT)] AS BIGINT) AS median_words,
        count(*) FILTER (WHERE coalesce(len(tokens), 0) = 0) AS empty_posts
 FROM tok GROUP BY speaker"""
+
+SHARED_BIGRAMS_ACROSS_PARTIES_SQL = A.PARTY_TERMS_SQL + """,
+party_bigrams AS (SELECT speaker, bigram, n FROM clean_bigrams WHERE speaker IS NOT NULL)
+SELECT bigram, speaker, n, CAST(sum(n) OVER (PARTITION BY bigram) AS BIGINT) AS all_n FROM party_bigrams
+QUALIFY count(*) OVER (PARTITION BY bigram) = (SELECT count(DISTINCT speaker) FROM party_bigrams)"""
