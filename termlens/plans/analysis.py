@@ -56,6 +56,8 @@ class Corpus:
     lexicon: DataFrame
     lexicon_bound: int
     group: tuple[str, ...] = (GROUP,)
+    # Columns that order a group's posts into one word sequence.
+    order: tuple[str, ...] = tuple(SEQUENCE_ORDER)
 
 
 def tokenized_corpus(posts: DataFrame, group: list[str], lexicon: DataFrame, bound: int,
@@ -63,7 +65,7 @@ def tokenized_corpus(posts: DataFrame, group: list[str], lexicon: DataFrame, bou
     """A corpus over ``posts`` already carrying its ``group`` columns, ``post_id`` and ``text``."""
     order = order or ["post_id"]
     tokenized = tokenize_posts(posts.select(*group, *order, "text"), keep=[*group, *order])
-    return Corpus(tokenized.persist(StorageLevel.MEMORY_AND_DISK), lexicon, bound, tuple(group))
+    return Corpus(tokenized.persist(StorageLevel.MEMORY_AND_DISK), lexicon, bound, tuple(group), tuple(order))
 
 
 def build_corpus(originals: DataFrame, grouping: Grouping, stop_words: DataFrame,
@@ -107,7 +109,7 @@ def clean_word_counts(corpus: Corpus) -> DataFrame:
 def raw_bigram_counts(corpus: Corpus, span_posts: bool = True) -> DataFrame:
     """group, word1, word2, n, total: every bigram per group before exclusion."""
     group = list(corpus.group)
-    rows = bigram_rows(corpus.tokenized, group, SEQUENCE_ORDER, span_posts=span_posts)
+    rows = bigram_rows(corpus.tokenized, group, list(corpus.order), span_posts=span_posts)
     counts = materialize(term_counts(rows, group, ["word1", "word2"]))
     return attach_totals(counts, group_totals(counts, group), group)
 

@@ -18,7 +18,8 @@ from termlens.operators.tokens import explode_words
 from termlens.plans import analysis as A
 from termlens.plans.author import author_corpus, clean_word_counts_by_author
 from termlens.plans.inputs import (
-    ANALYSIS_COLUMNS, current_posts, enriched_posts, original_posts, places, roster, stop_words,
+    ANALYSIS_COLUMNS, CREATED_TS_SQL, CURRENT_POSTS_SQL, current_posts, enriched_posts, fill_sql, original_posts, places,
+    roster, stop_words,
 )
 from termlens.plans.party import clean_bigram_counts_by_party
 
@@ -108,6 +109,19 @@ def tfidf_words_by_week(spark: SparkSession, folder: str) -> DataFrame:
     return A.tfidf_report(A.clean_word_counts(corpus), "word", group=["week"])
 
 
+def tfidf_bigrams_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most distinctive cleaned bigrams of each ISO week (Monday, UTC) across all authors.
+
+    Each week's original posts, in post-id order, form one word sequence, so
+    pairs also join the last word of a post to the first word of the next.
+    """
+    posts = _posts_once(spark, folder, ["created_at"])
+    posts = posts.withColumn("week", utc_week_start(parse_time("created_at"))).where(F.col("week").isNotNull())
+    sw = stop_words(spark, folder)
+    corpus = A.tokenized_corpus(posts, ["week"], exclusion_words(sw), lexicon_bound(sw))
+    return A.tfidf_report(A.clean_bigram_counts(corpus), "bigram", group=["week"])
+
+
 def _party_lexicon_corpus(spark: SparkSession, folder: str, posts: DataFrame, group: list[str]) -> A.Corpus:
     sw = stop_words(spark, folder)
     return A.tokenized_corpus(posts, group, exclusion_words(sw), lexicon_bound(sw))
@@ -210,3 +224,26 @@ SHARED_BIGRAMS_ACROSS_PARTIES_SQL = A.PARTY_TERMS_SQL + """,
 party_bigrams AS (SELECT speaker, bigram, n FROM clean_bigrams WHERE speaker IS NOT NULL)
 SELECT bigram, speaker, n, CAST(sum(n) OVER (PARTITION BY bigram) AS BIGINT) AS all_n FROM party_bigrams
 QUALIFY count(*) OVER (PARTITION BY bigram) = (SELECT count(DISTINCT speaker) FROM party_bigrams)"""
+
+# Original current posts once each, grouped by the Monday of their UTC ISO
+# week (as ``speaker``, so the shared count and weight statements apply).
+_WEEK_TERMS_SQL = "WITH " + CURRENT_POSTS_SQL + """,
+originals AS (
+  SELECT * FROM (SELECT post_id, CAST(date_trunc('week', """ + CREATED_TS_SQL.format(c="created_at") + """) AS DATE)
+                          AS speaker, CAST(NULL AS VARCHAR) AS governor, text
+                 FROM current_posts WHERE retweet_text IS NULL)
+  WHERE speaker IS NOT NULL),
+""" + fill_sql(A._WORDS_SQL, group="speaker", lexicon="SELECT word FROM stop_words")
+
+
+
+def _week_report_sql(term: str, table: str) -> str:
+    """The per-group TF-IDF statement over weeks, its group column named ``week``."""
+    body = A._report_sql(_WEEK_TERMS_SQL, A._TFIDF_SQL, term=term, table=table, pool="15")
+    head, _, last = body.rpartition("SELECT speaker,")
+    return head + "SELECT speaker AS week," + last
+
+
+TFIDF_WORDS_BY_WEEK_SQL = _week_report_sql("word", "clean_words")
+
+TFIDF_BIGRAMS_BY_WEEK_SQL = _week_report_sql("bigram", "clean_bigrams")
