@@ -19,7 +19,8 @@ from termlens.operators.terms import term_counts
 from termlens.operators.tokens import explode_words, sequenced_bigrams, tokenize_posts, within_post_pairs
 from termlens.plans import analysis as A
 from termlens.plans.inputs import (
-    ANALYSIS_COLUMNS, current_posts, enriched_posts, original_posts, places, roster, stop_words,
+    ANALYSIS_COLUMNS, ENRICHED_POSTS_SQL, PERSON_WORDS_SQL, PLACE_WORDS_SQL, current_posts, enriched_posts,
+    original_posts, places, roster, stop_words,
 )
 from termlens.plans.reports import write_report
 from termlens.session import work_path
@@ -205,3 +206,15 @@ FROM post_pairs GROUP BY speaker, bigram"""
 
 BIGRAM_WORD_PAIRS_BY_AUTHOR_SQL = A.AUTHOR_TERMS_SQL + """
 SELECT speaker, split_part(bigram, ' ', 1) AS word1, split_part(bigram, ' ', 2) AS word2, n FROM clean_bigrams"""
+
+STOP_WORD_LIST_SQL = """
+SELECT word, count(DISTINCT lexicon) AS lexicons FROM stop_words GROUP BY word"""
+
+PLACE_LEXICON_SQL = "WITH " + PLACE_WORDS_SQL + """
+SELECT word, kind FROM place_words"""
+
+PERSON_LEXICON_SQL = "WITH " + ENRICHED_POSTS_SQL + ",\n" + PERSON_WORDS_SQL + """
+SELECT word FROM person_words"""
+
+ENTITY_LEXICON_SQL = "WITH " + ENRICHED_POSTS_SQL + ",\n" + PLACE_WORDS_SQL + ",\n" + PERSON_WORDS_SQL + """
+SELECT word, kind FROM place_words UNION SELECT word, 'person' AS kind FROM person_words"""

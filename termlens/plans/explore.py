@@ -18,8 +18,8 @@ from termlens.operators.tokens import explode_words
 from termlens.plans import analysis as A
 from termlens.plans.author import author_corpus, clean_word_counts_by_author
 from termlens.plans.inputs import (
-    ANALYSIS_COLUMNS, CREATED_TS_SQL, CURRENT_POSTS_SQL, current_posts, enriched_posts, fill_sql, original_posts, places,
-    roster, stop_words,
+    ANALYSIS_COLUMNS, CREATED_TS_SQL, CURRENT_POSTS_SQL, ENRICHED_POSTS_SQL, PERSON_WORDS_SQL, PLACE_WORDS_SQL,
+    current_posts, enriched_posts, fill_sql, original_posts, places, roster, stop_words,
 )
 from termlens.plans.party import clean_bigram_counts_by_party
 
@@ -237,13 +237,54 @@ originals AS (
 
 
 
+def _renamed_group(body: str, name: str) -> str:
+    """``body`` with the ``speaker`` column of its final select renamed to ``name``."""
+    head, _, last = body.rpartition("SELECT speaker,")
+    return head + f"SELECT speaker AS {name}," + last
+
+
 def _week_report_sql(term: str, table: str) -> str:
     """The per-group TF-IDF statement over weeks, its group column named ``week``."""
-    body = A._report_sql(_WEEK_TERMS_SQL, A._TFIDF_SQL, term=term, table=table, pool="15")
-    head, _, last = body.rpartition("SELECT speaker,")
-    return head + "SELECT speaker AS week," + last
+    return _renamed_group(A._report_sql(_WEEK_TERMS_SQL, A._TFIDF_SQL, term=term, table=table, pool="15"), "week")
 
 
 TFIDF_WORDS_BY_WEEK_SQL = _week_report_sql("word", "clean_words")
 
 TFIDF_BIGRAMS_BY_WEEK_SQL = _week_report_sql("bigram", "clean_bigrams")
+
+
+TOP_WORDS_BY_STATE_SQL = _renamed_group(A._report_sql(
+    "WITH " + ENRICHED_POSTS_SQL + ",\n" + fill_sql(A._WORDS_SQL, group="state", lexicon="SELECT word FROM stop_words"),
+    A._TOP_SQL, term="word", extra="", table="clean_words"), "state")
+
+# Day and party as one struct group; rows with either missing form the null group, dropped at the end.
+DAILY_TOP_WORDS_BY_PARTY_SQL = "WITH " + ENRICHED_POSTS_SQL + ",\n" + fill_sql(
+    A._WORDS_SQL, lexicon="SELECT word FROM stop_words",
+    group="CASE WHEN created_at IS NOT NULL AND party_affiliation IS NOT NULL "
+          "THEN struct_pack(day := CAST(created_at AS DATE), party := party_affiliation) END") + """
+SELECT speaker.day AS day, speaker.party AS party, word, n FROM (""" + fill_sql(
+    A._TOP_SQL, term="word", extra="", table="clean_words") + """)
+WHERE speaker IS NOT NULL"""
+
+# Each original post once, grouped by account, with the author exclusion lexicon.
+TFIDF_WORDS_BY_ACCOUNT_SQL = _renamed_group(A._report_sql(
+    "WITH " + ENRICHED_POSTS_SQL + ",\n" + PLACE_WORDS_SQL + ",\n" + PERSON_WORDS_SQL + """,
+account_posts AS (SELECT screen_name, post_id, CAST(NULL AS VARCHAR) AS governor, text
+                  FROM current_posts WHERE retweet_text IS NULL),
+""" + fill_sql(A._WORDS_SQL, group="screen_name",
+               lexicon="SELECT word FROM stop_words UNION SELECT word FROM place_words UNION SELECT word FROM person_words")
+    .replace("FROM originals),", "FROM account_posts),", 1),
+    A._TFIDF_SQL, term="word", table="clean_words", pool="15"), "screen_name")
+
+TFIDF_WORDS_WITHIN_PARTY_SQL = A.AUTHOR_TERMS_SQL + """,
+speaker_party AS (SELECT DISTINCT speaker, party_affiliation AS party FROM enriched WHERE party_affiliation IS NOT NULL),
+party_words AS (SELECT p.party, c.speaker, c.word, c.n FROM clean_words c JOIN speaker_party p ON c.speaker = p.speaker),
+party_sizes AS (SELECT party, count(DISTINCT speaker) AS speakers FROM party_words GROUP BY party),
+scored AS (
+  SELECT w.party, w.speaker, w.word, w.n, w.n / sum(w.n) OVER (PARTITION BY w.speaker) AS tf,
+         ln(s.speakers / count(*) OVER (PARTITION BY w.party, w.word)) AS idf
+  FROM party_words w JOIN party_sizes s ON w.party = s.party),
+pool AS (SELECT *, tf * idf AS tf_idf, rank() OVER (PARTITION BY speaker ORDER BY tf * idf DESC) AS __rk FROM scored)
+SELECT party, speaker, word, n, tf, idf, tf_idf FROM (
+  SELECT *, row_number() OVER (PARTITION BY speaker ORDER BY n DESC, word COLLATE en_us, word) AS __rn
+  FROM pool WHERE __rk <= 15) WHERE __rn <= 10"""
