@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termlens.plans.ingest import ENRICHED_COLUMNS
-from termlens.plans.inputs import roster, stop_words
+from termlens.plans import analysis as A
+from termlens.plans.ingest import ENRICHED_COLUMNS, MERGE_SNAPSHOT_POSTS_SQL, PREPARE_POSTS_SQL
+from termlens.plans.inputs import CREATED_TS_SQL, ENRICHED_POSTS_SQL, fill_sql, roster, stop_words
 from termlens.session import work_path
 from termlens.sources.tables import POSTS_COLUMNS
 from termlens.streaming import jobs as S
@@ -57,3 +58,30 @@ def stream_daily_word_counts_by_party(spark: SparkSession, folder: str) -> DataF
     state = work_path(spark, "stream", "party_daily_words")
     S.run_party_word_deltas(S.posts_stream(spark, folder), roster(spark, folder), state)
     return S.read_party_word_counts(spark, state, stop_words(spark, folder), by_day=True)
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------
+# Once every row has arrived, the streamed tables equal their batch versions.
+
+STREAM_CURRENT_POSTS_SQL = """
+SELECT post_id, snapshot, collected_at, created_at, screen_name, text, retweet_text, retweet_count, favorite_count,
+       party_affiliation, abbreviation
+FROM (""" + MERGE_SNAPSHOT_POSTS_SQL + ")"
+
+STREAM_ENRICHED_POSTS_SQL = """
+SELECT speaker, post_id, created_at, governor, party_affiliation, party_abbrev, text, retweet_text
+FROM (""" + PREPARE_POSTS_SQL + ")"
+
+STREAM_WORD_COUNTS_BY_PARTY_SQL = A.CLEAN_WORD_COUNTS_BY_PARTY_SQL
+
+# Day and party as one struct group (null party kept); rows without a day are dropped.
+STREAM_DAILY_WORD_COUNTS_BY_PARTY_SQL = "WITH " + ENRICHED_POSTS_SQL + ",\n" + fill_sql(
+    A._WORDS_SQL, lexicon="SELECT word FROM stop_words",
+    group="CASE WHEN created_at IS NOT NULL THEN struct_pack(day := CAST(created_at AS DATE), "
+          "party := party_affiliation) END") + """
+SELECT speaker.day AS day, speaker.party AS speaker, word, n FROM clean_words WHERE speaker IS NOT NULL"""
+
+STREAM_HOURLY_POSTS_BY_ACCOUNT_SQL = """
+SELECT screen_name, date_trunc('hour', created_ts) AS window_start, count(DISTINCT post_id) AS posts
+FROM (SELECT screen_name, post_id, """ + CREATED_TS_SQL.format(c="created_at") + """ AS created_ts FROM posts)
+WHERE created_ts IS NOT NULL GROUP BY ALL"""

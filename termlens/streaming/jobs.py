@@ -177,7 +177,10 @@ def post_versions(stream: DataFrame, roster: DataFrame) -> DataFrame:
     code matches k roster rows counts once per row, as in the enriched
     table; an unmatched post counts under a null party.
     """
-    parties = roster.groupBy("state_abbrev").agg(F.collect_list("party_affiliation").alias("__parties"))
+    # Each party is wrapped in a one-element array so that roster rows with a
+    # null party survive collect_list and count under the null party.
+    parties = roster.groupBy("state_abbrev").agg(
+        F.transform(F.collect_list(F.array("party_affiliation")), lambda p: p[0]).alias("__parties"))
     parties = checked_broadcast(parties.withColumnRenamed("state_abbrev", "__code"))
     prepared = (stream.join(parties, stream["abbreviation"] == F.col("__code"), "left")
                 .select("post_id", "collected_at",

@@ -90,6 +90,22 @@ def test_word_counts_follow_latest_capture(spark, source, roster):
                    ("Blue Party", "wash"): (1, 2), ("Blue Party", "hands"): (1, 2)}
 
 
+
+def test_word_counts_keep_null_roster_party(spark, source):
+    # QK is listed twice, once without a party; QR only without one.
+    roster = spark.createDataFrame(
+        [("QK", "Joy Keane", "Green Party", "x"), ("QK", "Jo Keane", None, "x"), ("QR", "Ana Vega", None, "y")],
+        "state_abbrev string, governor string, party_affiliation string, date_assumed_office string")
+    stop = spark.createDataFrame([("now", "short")], "word string, lexicon string")
+    state = str(source / "nulls")
+    S.run_party_word_deltas(S.posts_stream(spark, staged(spark, source, 3), glob=None, max_files_per_trigger=1),
+                            roster, state)
+    got = {(r.speaker, r.word): (r.n, r.total) for r in
+           S.read_party_word_counts(spark, state, stop, by_day=False).collect()}
+    # post 1 counts under Green and under the null party; post 2 (now QR) only under the null party
+    assert got == {("Green Party", "stay"): (1, 3), ("Green Party", "home"): (1, 3),
+                   (None, "stay"): (1, 5), (None, "home"): (1, 5), (None, "wash"): (1, 5), (None, "hands"): (1, 5)}
+
 def test_hourly_distinct_posts(spark, source):
     state = str(source / "h")
     S.run_hourly_posts(S.posts_stream(spark, staged(spark, source, 3), glob=None, max_files_per_trigger=1), state)
