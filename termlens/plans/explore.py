@@ -18,7 +18,8 @@ from termlens.operators.tokens import explode_words
 from termlens.plans import analysis as A
 from termlens.plans.author import author_corpus, clean_word_counts_by_author
 from termlens.plans.inputs import (
-    ANALYSIS_COLUMNS, CREATED_TS_SQL, CURRENT_POSTS_SQL, ENRICHED_POSTS_SQL, PERSON_WORDS_SQL, PLACE_WORDS_SQL,
+    ANALYSIS_COLUMNS, CREATED_TS_SQL, CURRENT_POSTS_SQL, ENRICHED_POSTS_SQL, EXCLUDED_TERM_SQL, NAME_PIECES_SQL,
+    PERSON_WORDS_SQL, PLACE_WORDS_SQL,
     current_posts, enriched_posts, fill_sql, original_posts, places, roster, stop_words,
 )
 from termlens.plans.party import clean_bigram_counts_by_party
@@ -288,3 +289,33 @@ pool AS (SELECT *, tf * idf AS tf_idf, rank() OVER (PARTITION BY speaker ORDER B
 SELECT party, speaker, word, n, tf, idf, tf_idf FROM (
   SELECT *, row_number() OVER (PARTITION BY speaker ORDER BY n DESC, word COLLATE en_us, word) AS __rn
   FROM pool WHERE __rk <= 15) WHERE __rn <= 10"""
+
+EXCLUSION_EFFECT_BY_AUTHOR_SQL = A.AUTHOR_TERMS_SQL + """,
+charged AS (
+  SELECT speaker, word, CASE
+      WHEN word IN (SELECT word FROM stop_words) THEN 'stop'
+      WHEN regexp_matches(word, '[0-9]') THEN 'digit'
+      WHEN contains(word, 'htt') THEN 'link'
+      WHEN regexp_matches(word, 't.co') THEN 'tco'
+      WHEN word IN (SELECT word FROM place_words) THEN 'place'
+      WHEN word IN (SELECT word FROM person_words) THEN 'person' END AS rule
+  FROM words)
+SELECT speaker, rule, count(*) AS removed, count(DISTINCT word) AS distinct_words
+FROM charged WHERE rule IS NOT NULL GROUP BY speaker, rule"""
+
+PLACE_MENTIONS_BY_AUTHOR_SQL = A.AUTHOR_TERMS_SQL + """,
+region_words AS (
+  SELECT DISTINCT region, word FROM (
+    SELECT state AS region, lower(state) AS word FROM places WHERE state IS NOT NULL
+    UNION ALL
+    SELECT state AS region, unnest(""" + NAME_PIECES_SQL.format(c="state_name") + """) AS word FROM places))
+SELECT w.speaker, r.region, count(*) AS mentions FROM words w JOIN region_words r ON w.word = r.word
+GROUP BY w.speaker, r.region"""
+
+TERM_FIRST_USE_BY_AUTHOR_SQL = A.AUTHOR_TERMS_SQL + """,
+post_times AS (SELECT DISTINCT post_id, created_at FROM originals WHERE created_at IS NOT NULL)
+SELECT w.speaker, w.word, min(t.created_at) AS first_used, max(t.created_at) AS last_used,
+       count(DISTINCT w.post_id) AS posts
+FROM words w JOIN post_times t ON w.post_id = t.post_id
+WHERE NOT """ + EXCLUDED_TERM_SQL.format(c="w.word") + """ AND w.word NOT IN (SELECT word FROM lexicon)
+GROUP BY w.speaker, w.word"""

@@ -231,3 +231,17 @@ SELECT post_id, created_at, """ + CREATED_TS_SQL.format(c="created_at") + """ AS
 
 PREPARE_POSTS_SQL = "WITH " + ENRICHED_POSTS_SQL + """
 SELECT * FROM enriched"""
+
+VALIDATE_RAW_POSTS_SQL = """
+WITH checked AS (SELECT *, """ + CREATED_TS_SQL.format(c="created_at") + """ AS created_ts FROM posts)
+SELECT post_id, snapshot, reason FROM (
+  SELECT post_id, snapshot, unnest([
+    CASE WHEN created_at IS NOT NULL AND created_ts IS NULL THEN 'bad_created_at' END,
+    CASE WHEN created_at IS NULL THEN 'missing_created_at' END,
+    CASE WHEN text IS NULL OR regexp_replace(text, '^\\s+|\\s+$', '', 'g') = '' THEN 'missing_text' END,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM officials o WHERE o.state_abbrev = p.abbreviation) THEN 'unknown_region' END,
+    CASE WHEN p.party_affiliation IS NOT NULL AND EXISTS (
+           SELECT 1 FROM officials o WHERE o.state_abbrev = p.abbreviation AND o.party_affiliation IS NOT NULL
+             AND o.party_affiliation <> p.party_affiliation) THEN 'party_conflict' END]) AS reason
+  FROM checked p)
+WHERE reason IS NOT NULL"""
