@@ -155,3 +155,30 @@ QUALIFY rank <= 10"""
 EARLIEST_POSTS_SQL = _EDGE_POSTS_SQL.replace("{direction}", "ASC")
 
 LATEST_POSTS_SQL = _EDGE_POSTS_SQL.replace("{direction}", "DESC")
+
+# Column names and Spark type names of the posts table and of the enriched table, in table order.
+POSTS_TABLE_TYPES = [
+    ("post_id", "bigint"), ("snapshot", "string"), ("collected_at", "timestamp"), ("created_at", "string"),
+    ("screen_name", "string"), ("text", "string"), ("retweet_text", "string"), ("retweet_count", "bigint"),
+    ("favorite_count", "bigint"), ("lang", "string"), ("state", "string"), ("abbreviation", "string"),
+    ("party_affiliation", "string"), ("date_assumed_office", "string"), ("office_title", "string"),
+]
+ENRICHED_TABLE_TYPES = [
+    ("speaker", "string"), ("post_id", "bigint"), ("snapshot", "string"), ("collected_at", "timestamp"),
+    ("created_at", "timestamp"), ("screen_name", "string"), ("text", "string"), ("retweet_text", "string"),
+    ("retweet_count", "bigint"), ("favorite_count", "bigint"), ("lang", "string"), ("state", "string"),
+    ("abbreviation", "string"), ("governor", "string"), ("date_assumed_office", "string"),
+    ("party_affiliation", "string"), ("party_abbrev", "string"),
+]
+
+
+def _profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS column_name, CAST({i} AS INTEGER) AS position, '{kind}' AS data_type, "
+        f"count(*) AS row_count, count(*) - count({name}) AS null_count FROM {table}"
+        for i, (name, kind) in enumerate(columns, start=1))
+
+
+POSTS_TABLE_PROFILE_SQL = _profile_sql("posts", POSTS_TABLE_TYPES)
+
+ENRICHED_TABLE_PROFILE_SQL = "WITH " + ENRICHED_POSTS_SQL + "\n" + _profile_sql("enriched", ENRICHED_TABLE_TYPES)
