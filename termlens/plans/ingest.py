@@ -3,6 +3,8 @@ the typed table every analysis reads."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,9 +91,17 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+# The stored log also names the folder of the current table each row commits.
+STORED_LOG_SCHEMA = T.StructType([*LOG_SCHEMA.fields, T.StructField("version", T.StringType())])
+
+
+def _read_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    return spark.read.schema(STORED_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(log_dir)
+
+
 def _applied(spark: SparkSession, log_dir: str) -> DataFrame | None:
     try:
-        return spark.read.schema(LOG_SCHEMA).parquet(log_dir)
+        return _read_log(spark, log_dir)
     except Exception:
         return None
 
@@ -100,22 +110,23 @@ def ingest_exports(spark: SparkSession, posts: DataFrame, state_dir: str,
                    max_exports: int | None = None) -> None:
     """Apply exports one at a time, in ascending snapshot order, durably.
 
-    After each export the new current table is written as version ``seq``
-    and then one progress row (seq, snapshot, rows_read, new_posts,
-    updated_posts) is written under ``log/seq=<seq>``. The log row is the
-    commit: a restart reads the log, continues from the last committed
-    version and re-applies only exports without a log row, so nothing is
-    lost or counted twice. ``max_exports`` stops after that many new
-    exports (to pause a run).
+    After each export the new current table is written to a new version
+    folder and then one progress row (seq, snapshot, rows_read, new_posts,
+    updated_posts and the version folder) is written under ``log``. The
+    log row is the commit: a restart reads the log, continues from the last
+    committed version and re-applies only exports without a log row, so
+    nothing is lost or counted twice. Every attempt writes to folders of its
+    own, so a retry after a crash never writes over earlier output.
+    ``max_exports`` stops after that many new exports (to pause a run).
     """
     log_dir = f"{state_dir}/log"
     log = _applied(spark, log_dir)
-    done = {} if log is None else {r["snapshot"]: r["seq"] for r in log.select("snapshot", "seq").collect()}
+    rows = [] if log is None else log.select("snapshot", "seq", "version").collect()
+    done = {r["snapshot"]: r["seq"] for r in rows}
     snapshots = [r["snapshot"] for r in posts.select("snapshot").distinct().orderBy("snapshot").collect()]
     current = None
-    if done:
-        last = max(done.values())
-        current = read_checkpoint(spark, f"{state_dir}/current/v={last}")
+    if rows:
+        current = read_checkpoint(spark, max(rows, key=lambda r: r["seq"])["version"])
     applied = 0
     for seq, snap in enumerate(snapshots, start=1):
         if snap in done:
@@ -133,20 +144,23 @@ def ingest_exports(spark: SparkSession, posts: DataFrame, state_dir: str,
                           F.count(F.when(F.col("__seen"), 1)).alias("updated_posts"))).first()
         rows_read = export.count()
         merged = upsert_exports(current, export).select(*POSTS_COLUMNS)
-        write_checkpoint(merged, f"{state_dir}/current/v={seq}")
-        current = read_checkpoint(spark, f"{state_dir}/current/v={seq}")
-        entry = spark.createDataFrame([(seq, snap, rows_read, stats["new_posts"], stats["updated_posts"])], LOG_SCHEMA)
-        write_checkpoint(entry.coalesce(1), f"{log_dir}/seq={seq}")
+        attempt = uuid.uuid4().hex[:12]
+        version = f"{state_dir}/current/{seq:08d}-{attempt}"
+        write_checkpoint(merged, version)
+        current = read_checkpoint(spark, version)
+        entry = spark.createDataFrame(
+            [(seq, snap, rows_read, stats["new_posts"], stats["updated_posts"], version)], STORED_LOG_SCHEMA)
+        write_checkpoint(entry.coalesce(1), f"{log_dir}/{seq:08d}-{attempt}")
         applied += 1
 
 
 def ingest_log(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.schema(LOG_SCHEMA).parquet(f"{state_dir}/log")
+    return _read_log(spark, f"{state_dir}/log").select(*[f.name for f in LOG_SCHEMA.fields])
 
 
 def ingest_current(spark: SparkSession, state_dir: str) -> DataFrame:
-    last = ingest_log(spark, state_dir).agg(F.max("seq")).first()[0]
-    return read_checkpoint(spark, f"{state_dir}/current/v={last}")
+    last = _read_log(spark, f"{state_dir}/log").orderBy(F.col("seq").desc()).first()
+    return read_checkpoint(spark, last["version"])
 
 
 def resume_snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:

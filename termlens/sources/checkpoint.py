@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_checkpoint(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing any earlier checkpoint."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet at ``path``, which must not exist yet (nothing is replaced)."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

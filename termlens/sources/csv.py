@@ -29,12 +29,12 @@ _COMMON = {
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as headed CSV under ``path``, replacing what was there.
+    """Write ``df`` as headed CSV under ``path``, which must not exist yet (nothing is replaced).
 
     ``single_file`` coalesces to one part; use it only for bounded reports.
     """
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite")
+    (out.write.mode("errorifexists")
         .options(**_COMMON)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

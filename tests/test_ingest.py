@@ -103,3 +103,31 @@ def test_csv_type_inference(spark, tmp_path):
     types = dict(back.dtypes)
     assert types == {"code": "string", "name": "string", "mixed": "string", "dates": "date"}
     assert sorted(r.name for r in back.collect()) == ["Ana", "Joy Keane"]
+
+
+def raw_exports(spark):
+    from termlens.sources.tables import POSTS_COLUMNS, POSTS_SCHEMA
+    base = {c: None for c in POSTS_COLUMNS}
+    rows = []
+    for pid, snap, day, text in [(1, "2020-03-16", 0, "a"), (2, "2020-03-16", 0, "c"), (1, "2020-03-17", 1, "b"),
+                                 (1, "2020-03-17", 1, "b"), (3, "2020-03-18", 2, "d"), (2, "2020-03-18", 2, "c2")]:
+        rows.append(tuple({**base, "post_id": pid, "snapshot": snap, "collected_at": T0 + dt.timedelta(days=day),
+                           "text": text}[c] for c in POSTS_COLUMNS))
+    return spark.createDataFrame(rows, POSTS_SCHEMA)
+
+
+def test_stepwise_ingest_pauses_resumes_and_survives_a_crashed_attempt(spark, tmp_path):
+    from termlens.plans.ingest import ingest_current, ingest_exports, ingest_log
+    from termlens.sources.checkpoint import write_checkpoint
+    posts = raw_exports(spark)
+    state = str(tmp_path / "state")
+    ingest_exports(spark, posts, state, max_exports=1)
+    assert [tuple(r) for r in ingest_log(spark, state).collect()] == [(1, "2020-03-16", 2, 2, 0)]
+    # An attempt that wrote its next version and then stopped before logging it.
+    write_checkpoint(latest_capture(posts), f"{state}/current/00000002-crashed")
+    ingest_exports(spark, posts, state)
+    ingest_exports(spark, posts, state)
+    log = sorted(tuple(r) for r in ingest_log(spark, state).collect())
+    assert log == [(1, "2020-03-16", 2, 2, 0), (2, "2020-03-17", 2, 0, 1), (3, "2020-03-18", 2, 1, 1)]
+    got = sorted((r.post_id, r.text) for r in ingest_current(spark, state).collect())
+    assert got == [(1, "b"), (2, "c2"), (3, "d")]
