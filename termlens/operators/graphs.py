@@ -48,27 +48,36 @@ def gram(rows: DataFrame, group: str, term: str, value: str) -> DataFrame:
     return dots.where(F.col("a") <= F.col("b")).join(names_a, "a").join(names_b, "b").select("group_a", "group_b", "dot")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``vertex``, ``component``: each vertex labelled with the smallest vertex of its component.
 
-    Min-label propagation over an undirected edge list (``src``, ``dst``);
-    each round is a join and an aggregate, checkpointed to cut lineage,
-    until no label changes.
+    ``edges`` (``src``, ``dst``) are undirected. Each pass links every vertex's
+    larger neighbours, then its smaller ones, to the smallest it knows, until
+    all components are stars. The number of passes grows with the logarithm of
+    the longest chain, and each pass is checkpointed to cut lineage.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = materialize(both.distinct())
-    labels = materialize(vertices.select(F.col("vertex"), F.col("vertex").alias("component")))
-    for _ in range(max_iterations):
-        offers = (both.join(labels.withColumnRenamed("vertex", "src"), "src")
-                  .groupBy(F.col("dst").alias("vertex")).agg(F.min("component").alias("offer")))
-        updated = (labels.join(offers, "vertex", "left")
-                   .select("vertex", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                           (F.coalesce("offer", "component") < F.col("component")).alias("changed")))
-        updated = materialize(updated)
-        if updated.where("changed").limit(1).count() == 0:
-            return updated.select("vertex", "component")
-        labels = updated.select("vertex", "component")
-    raise RuntimeError("connected components did not converge")
+    def linked(pairs: DataFrame, low) -> DataFrame:
+        return pairs.select("hi", low.alias("lo")).where("hi > lo").distinct()
+
+    def fingerprint(pairs: DataFrame):
+        return pairs.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+
+    stars = materialize(linked(edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")),
+                               F.col("lo")))
+    before, now = None, fingerprint(stars)
+    while now != before:
+        both = stars.select(F.col("hi").alias("at"), F.col("lo").alias("near")).unionByName(
+            stars.select(F.col("lo").alias("at"), F.col("hi").alias("near")))
+        lowest = both.groupBy("at").agg(F.min("near").alias("low"))
+        larger = linked(both.join(lowest, "at").where("near > at").withColumnRenamed("near", "hi"),
+                        F.least("at", "low"))
+        lowest = larger.groupBy("hi").agg(F.min("lo").alias("low"))
+        smaller = larger.join(lowest, "hi")
+        stars = materialize(linked(smaller.select("hi", "low").unionByName(
+            smaller.select(F.col("lo").alias("hi"), "low")), F.col("low")))
+        before, now = now, fingerprint(stars)
+    return vertices.join(stars.withColumnRenamed("hi", "vertex"), "vertex", "left").select(
+        "vertex", F.coalesce("lo", "vertex").alias("component"))
 
 
 def pagerank(edges: DataFrame, group: str, damping: float = 0.85, tolerance: float = 1e-10,

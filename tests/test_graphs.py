@@ -63,6 +63,13 @@ def test_connected_components_small(spark):
     assert got == {"a": "a", "b": "b", "c": "b", "d": "b", "e": "e", "f": "e"}
 
 
+def test_connected_components_of_a_long_chain(spark):
+    v = spark.range(300).select(F.col("id").alias("vertex"))
+    e = spark.range(299).where("id != 150").select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    got = {r.vertex: r.component for r in connected_components(v, e).collect()}
+    assert got == {i: 0 if i <= 150 else 151 for i in range(300)}
+
+
 def test_pagerank_matches_power_iteration(spark):
     edges = [("g", "a", "b", 2.0), ("g", "b", "c", 1.0), ("g", "a", "c", 1.0), ("h", "x", "y", 1.0)]
     both = edges + [(g, d, s, w) for g, s, d, w in edges]
