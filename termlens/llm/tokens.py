@@ -14,6 +14,7 @@ import hashlib
 import os
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,7 +114,7 @@ def decode_tokens(encoded: DataFrame, ranks_path: str, ids_col: str = "token_ids
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     @F.pandas_udf("binary")
-    def decode(ids: "pd.Series") -> "pd.Series":
+    def decode(ids: pd.Series) -> pd.Series:
         token_bytes = dict(map(reversed, ranks.value.items())).__getitem__
         return ids.map(lambda x: None if x is None else b"".join(map(token_bytes, x)))
 
