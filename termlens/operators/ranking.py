@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termlens.operators.joins import checked_broadcast
+from termlens.session import materialize
+
 
 def collation_order(term: str) -> list[Column]:
     """Unicode root collation, then code points."""
@@ -32,8 +35,7 @@ def top_by_count(counts: DataFrame, group: list[str], term: str, k: int = 10) ->
     return first_n(counts, group, count_order(term), k)
 
 
-def score_pool(weighted: DataFrame, group: list[str], score: str = "tf_idf", pool: int = 15,
-               small_groups: bool = False) -> DataFrame:
+def score_pool(weighted: DataFrame, group: list[str], score: str = "tf_idf", pool: int = 15) -> DataFrame:
     """Rows whose score is exceeded by fewer than ``pool`` rows of their group.
 
     That is every row scoring at least the group's ``pool``-th best score
@@ -42,16 +44,14 @@ def score_pool(weighted: DataFrame, group: list[str], score: str = "tf_idf", poo
     with many tied scores never has to be ranked whole.
     """
     best = first_n(weighted.select(*group, score), group, [F.col(score).desc()], pool)
-    cut = best.groupBy(*group).agg(F.min(score).alias("__cut"))
-    side = F.broadcast(cut) if small_groups else cut
-    return weighted.join(side, group, "inner").where(F.col(score) >= F.col("__cut")).drop("__cut")
+    cut = materialize(best.groupBy(*group).agg(F.min(score).alias("__cut")))
+    return weighted.join(checked_broadcast(cut), group, "inner").where(F.col(score) >= F.col("__cut")).drop("__cut")
 
 
-def top_by_score(weighted: DataFrame, group: list[str], term: str, pool: int = 15, k: int = 10,
-                 small_groups: bool = False) -> DataFrame:
+def top_by_score(weighted: DataFrame, group: list[str], term: str, pool: int = 15, k: int = 10) -> DataFrame:
     """The two-stage TF-IDF report: a pool of the ``pool`` best scores with ties,
     then the first ``k`` of the pool in count order."""
-    return top_by_count(score_pool(weighted, group, "tf_idf", pool, small_groups), group, term, k)
+    return top_by_count(score_pool(weighted, group, "tf_idf", pool), group, term, k)
 
 
 def chart_positions(selected: DataFrame, group: str, term: str, score: str = "tf_idf") -> DataFrame:

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termlens.operators.joins import null_safe_join
+from termlens.operators.joins import checked_broadcast, null_safe_join
+from termlens.session import materialize
 
 
 def term_counts(rows: DataFrame, group: list[str], terms: list[str]) -> DataFrame:
@@ -26,13 +27,12 @@ def group_totals(counts: DataFrame, group: list[str], name: str = "total") -> Da
     return counts.groupBy(*group).agg(F.sum("n").alias(name))
 
 
-def attach_totals(counts: DataFrame, totals: DataFrame, group: list[str], small_groups: bool = False) -> DataFrame:
+def attach_totals(counts: DataFrame, totals: DataFrame, group: list[str]) -> DataFrame:
     """Put the group's total on every term row; null groups match null groups."""
-    side = F.broadcast(totals) if small_groups else totals
-    return null_safe_join(counts, side, group, "left")
+    return null_safe_join(counts, checked_broadcast(materialize(totals)), group, "left")
 
 
-def tf_idf(counts: DataFrame, group: list[str], term: str, small_groups: bool = False) -> DataFrame:
+def tf_idf(counts: DataFrame, group: list[str], term: str) -> DataFrame:
     """Add ``tf``, ``idf`` and ``tf_idf`` over cleaned counts; rows of a null group are dropped.
 
     The number of groups holding a term comes from a window partitioned by
@@ -44,10 +44,9 @@ def tf_idf(counts: DataFrame, group: list[str], term: str, small_groups: bool =
     for g in group:
         not_null = not_null & F.col(g).isNotNull()
     kept = counts.where(not_null)
-    sums = kept.groupBy(*group).agg(F.sum("n").alias("__sum"))
+    sums = materialize(kept.groupBy(*group).agg(F.sum("n").alias("__sum")))
     n_groups = sums.select(F.count("*").cast("double")).scalar()
-    side = F.broadcast(sums) if small_groups else sums
-    weighted = kept.join(side, group, "inner")
+    weighted = kept.join(checked_broadcast(sums), group, "inner")
     df = F.count("*").over(Window.partitionBy(term))
     return (weighted
             .withColumn("tf", F.col("n") / F.col("__sum"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,7 +103,9 @@ def _read_log(spark: SparkSession, log_dir: str) -> DataFrame:
 def _applied(spark: SparkSession, log_dir: str) -> DataFrame | None:
     try:
         return _read_log(spark, log_dir)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -128,11 +131,12 @@ def ingest_exports(spark: SparkSession, posts: DataFrame, state_dir: str,
     if rows:
         current = read_checkpoint(spark, max(rows, key=lambda r: r["seq"])["version"])
     applied = 0
-    for seq, snap in enumerate(snapshots, start=1):
+    for snap in snapshots:
         if snap in done:
             continue
         if max_exports is not None and applied >= max_exports:
             break
+        seq = max(done.values(), default=0) + 1  # commits are numbered as they happen, also for a late export
         export = posts.where(F.col("snapshot") == snap)
         ids = export.select("post_id").distinct()
         if current is None:
@@ -151,6 +155,7 @@ def ingest_exports(spark: SparkSession, posts: DataFrame, state_dir: str,
         entry = spark.createDataFrame(
             [(seq, snap, rows_read, stats["new_posts"], stats["updated_posts"], version)], STORED_LOG_SCHEMA)
         write_checkpoint(entry.coalesce(1), f"{log_dir}/{seq:08d}-{attempt}")
+        done[snap] = seq
         applied += 1
 
 
@@ -220,13 +225,13 @@ def iso_utc(ts: F.Column) -> F.Column:
 
 
 def enriched_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The enriched posts exported as one headed CSV data set and read back as text."""
+    """The enriched posts exported as one headed CSV data set and read back as written: a null is ``NA``."""
     path = work_path(spark, "export", "enriched_csv")
     enriched = enriched_posts(spark, folder).select(*ENRICHED_COLUMNS)
     text_cols = [iso_utc(F.col(c)).alias(c) if c in ("collected_at", "created_at") else F.col(c).cast("string").alias(c)
                  for c in ENRICHED_COLUMNS]
     write_csv(enriched.select(*text_cols), path)
-    back = read_csv_strings(spark, path, ENRICHED_COLUMNS)
+    back = read_csv_strings(spark, path, ENRICHED_COLUMNS, nulls=False)
     return back.select("speaker", "post_id", "created_at", "governor", "party_affiliation", "text")
 
 

@@ -8,14 +8,14 @@ from termlens.plans import analysis as A
 from termlens.plans.ingest import ENRICHED_COLUMNS, MERGE_SNAPSHOT_POSTS_SQL, PREPARE_POSTS_SQL
 from termlens.plans.inputs import CREATED_TS_SQL, ENRICHED_POSTS_SQL, fill_sql, roster, stop_words
 from termlens.session import work_path
-from termlens.sources.tables import POSTS_COLUMNS
+from termlens.sources.tables import POSTS_COLUMNS, table_path
 from termlens.streaming import jobs as S
 
 
 def stream_current_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The current posts table kept up to date from the stream, upserting by post_id."""
     state = work_path(spark, "stream", "current_posts")
-    S.run_current_posts(S.posts_stream(spark, folder), state)
+    S.run_current_posts(S.posts_stream(spark, table_path(folder, "posts")), state)
     return S.read_current_posts(spark, state).select(
         "post_id", "snapshot", "collected_at", "created_at", "screen_name", "text", "retweet_text",
         "retweet_count", "favorite_count", "party_affiliation", "abbreviation")
@@ -26,7 +26,7 @@ def stream_enriched_posts(spark: SparkSession, folder: str) -> DataFrame:
     from termlens.operators.enrich import enrich_with_roster
     state = work_path(spark, "stream", "enriched_posts")
     ro = roster(spark, folder)
-    S.run_enriched_posts(S.posts_stream(spark, folder), ro, state)
+    S.run_enriched_posts(S.posts_stream(spark, table_path(folder, "posts")), ro, state)
     schema = enrich_with_roster(spark.createDataFrame([], S.POSTS_SCHEMA), ro).select(*ENRICHED_COLUMNS).schema
     return S.read_enriched_posts(spark, state, schema).select(
         "speaker", "post_id", "created_at", "governor", "party_affiliation", "party_abbrev", "text", "retweet_text")
@@ -35,28 +35,28 @@ def stream_enriched_posts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_quarantine_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows failing validation as they stream in, one per failed check."""
     state = work_path(spark, "stream", "quarantine")
-    S.run_quarantine(S.posts_stream(spark, folder), roster(spark, folder), state)
+    S.run_quarantine(S.posts_stream(spark, table_path(folder, "posts")), roster(spark, folder), state)
     return S.read_quarantine(spark, state)
 
 
 def stream_hourly_posts_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct posts per account per UTC creation hour, with late and repeated rows."""
     state = work_path(spark, "stream", "hourly_posts")
-    S.run_hourly_posts(S.posts_stream(spark, folder), state)
+    S.run_hourly_posts(S.posts_stream(spark, table_path(folder, "posts")), state)
     return S.read_hourly_posts(spark, state)
 
 
 def stream_word_counts_by_party(spark: SparkSession, folder: str) -> DataFrame:
     """Running cleaned word counts per party, each post counted once (its latest capture)."""
     state = work_path(spark, "stream", "party_words")
-    S.run_party_word_deltas(S.posts_stream(spark, folder), roster(spark, folder), state)
+    S.run_party_word_deltas(S.posts_stream(spark, table_path(folder, "posts")), roster(spark, folder), state)
     return S.read_party_word_counts(spark, state, stop_words(spark, folder), by_day=False)
 
 
 def stream_daily_word_counts_by_party(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned word counts per party and UTC creation day from the stream."""
     state = work_path(spark, "stream", "party_daily_words")
-    S.run_party_word_deltas(S.posts_stream(spark, folder), roster(spark, folder), state)
+    S.run_party_word_deltas(S.posts_stream(spark, table_path(folder, "posts")), roster(spark, folder), state)
     return S.read_party_word_counts(spark, state, stop_words(spark, folder), by_day=True)
 
 

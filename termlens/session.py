@@ -83,3 +83,11 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def saved_table(df):
+    """Like :func:`materialize`, but as compressed Parquet, for tables of many rows."""
+    spark = df.sparkSession
+    path = work_path(spark, "tables")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -43,10 +43,10 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .csv(path))
 
 
-def read_csv_strings(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read headed CSV with every column as text, values exactly as written.
+def read_csv_strings(spark: SparkSession, path: str, columns: list[str], nulls: bool = True) -> DataFrame:
+    """Read headed CSV with every column as text; nothing is trimmed.
 
-    Empty fields and ``NA`` become null; nothing is trimmed.
+    Empty fields and ``NA`` become null, or without ``nulls`` stay as written.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     df = (spark.read.options(**_COMMON)
@@ -54,8 +54,11 @@ def read_csv_strings(spark: SparkSession, path: str, columns: list[str]) -> Data
           .option("mode", "FAILFAST")
           .option("ignoreLeadingWhiteSpace", "false")
           .option("ignoreTrailingWhiteSpace", "false")
+          .option("nullValue", "NA" if nulls else "\x00")
           .schema(schema)
           .csv(path))
+    if not nulls:
+        return df.select([F.coalesce(c, F.lit("")).alias(c) for c in columns])
     return df.select([F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns])
 
 

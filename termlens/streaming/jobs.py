@@ -25,15 +25,12 @@ from termlens.sources.tables import POSTS_SCHEMA
 from termlens.streaming.changelog import batch_writer, latest_by_key, read_log
 
 
-def posts_stream(spark: SparkSession, folder: str, glob: str | None = "posts.parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Export rows arriving as Parquet files in ``folder`` (optionally only files matching ``glob``)."""
+def posts_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Export rows arriving as Parquet files under ``path``, a folder or a single file."""
     reader = spark.readStream.schema(POSTS_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _with_batch_id(schema: T.StructType) -> T.StructType:

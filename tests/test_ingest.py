@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from termlens.functions.labels import author_label
 from termlens.functions.times import parse_created_at, utc_day, utc_week_start
 from termlens.operators.current import latest_capture
 from termlens.operators.enrich import enrich_with_roster
+from termlens.plans import ingest
 from termlens.plans.ingest import quarantine_reasons
 from termlens.sources.csv import read_csv_inferred, read_csv_strings, write_csv
 
@@ -131,3 +133,27 @@ def test_stepwise_ingest_pauses_resumes_and_survives_a_crashed_attempt(spark, tm
     assert log == [(1, "2020-03-16", 2, 2, 0), (2, "2020-03-17", 2, 0, 1), (3, "2020-03-18", 2, 1, 1)]
     got = sorted((r.post_id, r.text) for r in ingest_current(spark, state).collect())
     assert got == [(1, "b"), (2, "c2"), (3, "d")]
+
+
+def test_csv_export_returns_what_was_written(spark, data_root):
+    for name in ("sf0.001", "odd"):
+        folder = os.path.join(data_root, name)
+        if not os.path.isdir(folder):
+            continue
+        got = ingest.enriched_csv_export(spark, folder)
+        columns = [c for c in got.columns if c != "created_at"]
+        want = ingest.prepare_posts(spark, folder).select(*[F.coalesce(F.col(c).cast("string"), F.lit("NA")).alias(c) for c in columns])
+        got = got.select(*columns)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_late_export_gets_its_own_commit(spark, data_root, tmp_path):
+    posts = spark.read.parquet(os.path.join(data_root, "sf0.001", "posts.parquet"))
+    late = posts.agg(F.sort_array(F.collect_set("snapshot"))[1]).first()[0]
+    ingest.ingest_exports(spark, posts.where(F.col("snapshot") != late), str(tmp_path), max_exports=2)
+    ingest.ingest_exports(spark, posts, str(tmp_path), max_exports=1)
+    log = ingest.ingest_log(spark, str(tmp_path)).orderBy("seq").collect()
+    assert [r.seq for r in log] == [1, 2, 3] and log[2].snapshot == late
+    seen = [r.snapshot for r in log]
+    ids = posts.where(F.col("snapshot").isin(seen)).select("post_id").distinct().count()
+    assert ingest.ingest_current(spark, str(tmp_path)).count() == ids

@@ -1,10 +1,12 @@
 """Streams fed file by file, stopped and restarted, against the batch result."""
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from termlens.operators.current import latest_capture
+from termlens.plans import streams
 from termlens.sources.tables import POSTS_COLUMNS, POSTS_SCHEMA
 from termlens.streaming import jobs as S
 
@@ -60,9 +62,9 @@ def all_rows(spark):
 
 def test_current_posts_restart(spark, source):
     state = str(source / "state")
-    S.run_current_posts(S.posts_stream(spark, staged(spark, source, 2), glob=None, max_files_per_trigger=1), state)
-    S.run_current_posts(S.posts_stream(spark, staged(spark, source, 3), glob=None, max_files_per_trigger=1), state)
-    S.run_current_posts(S.posts_stream(spark, staged(spark, source, 3), glob=None), state)
+    S.run_current_posts(S.posts_stream(spark, staged(spark, source, 2), max_files_per_trigger=1), state)
+    S.run_current_posts(S.posts_stream(spark, staged(spark, source, 3), max_files_per_trigger=1), state)
+    S.run_current_posts(S.posts_stream(spark, staged(spark, source, 3)), state)
     got = S.read_current_posts(spark, state).select(*POSTS_COLUMNS)
     want = latest_capture(all_rows(spark)).select(*POSTS_COLUMNS)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -71,7 +73,7 @@ def test_current_posts_restart(spark, source):
 def test_quarantine_each_copy(spark, source, roster):
     from termlens.plans.ingest import quarantine_reasons
     state = str(source / "q")
-    S.run_quarantine(S.posts_stream(spark, staged(spark, source, 3), glob=None, max_files_per_trigger=1), roster, state)
+    S.run_quarantine(S.posts_stream(spark, staged(spark, source, 3), max_files_per_trigger=1), roster, state)
     got = sorted(tuple(r) for r in S.read_quarantine(spark, state).collect())
     want = sorted(tuple(r) for r in quarantine_reasons(all_rows(spark), roster).collect())
     assert got == want and len(got) >= 3
@@ -80,8 +82,8 @@ def test_quarantine_each_copy(spark, source, roster):
 def test_word_counts_follow_latest_capture(spark, source, roster):
     stop = spark.createDataFrame([("now", "short")], "word string, lexicon string")
     state = str(source / "w")
-    S.run_party_word_deltas(S.posts_stream(spark, staged(spark, source, 1), glob=None), roster, state)
-    S.run_party_word_deltas(S.posts_stream(spark, staged(spark, source, 3), glob=None, max_files_per_trigger=1),
+    S.run_party_word_deltas(S.posts_stream(spark, staged(spark, source, 1)), roster, state)
+    S.run_party_word_deltas(S.posts_stream(spark, staged(spark, source, 3), max_files_per_trigger=1),
                             roster, state)
     got = {(r.speaker, r.word): (r.n, r.total) for r in
            S.read_party_word_counts(spark, state, stop, by_day=False).collect()}
@@ -98,7 +100,7 @@ def test_word_counts_keep_null_roster_party(spark, source):
         "state_abbrev string, governor string, party_affiliation string, date_assumed_office string")
     stop = spark.createDataFrame([("now", "short")], "word string, lexicon string")
     state = str(source / "nulls")
-    S.run_party_word_deltas(S.posts_stream(spark, staged(spark, source, 3), glob=None, max_files_per_trigger=1),
+    S.run_party_word_deltas(S.posts_stream(spark, staged(spark, source, 3), max_files_per_trigger=1),
                             roster, state)
     got = {(r.speaker, r.word): (r.n, r.total) for r in
            S.read_party_word_counts(spark, state, stop, by_day=False).collect()}
@@ -108,7 +110,15 @@ def test_word_counts_keep_null_roster_party(spark, source):
 
 def test_hourly_distinct_posts(spark, source):
     state = str(source / "h")
-    S.run_hourly_posts(S.posts_stream(spark, staged(spark, source, 3), glob=None, max_files_per_trigger=1), state)
+    S.run_hourly_posts(S.posts_stream(spark, staged(spark, source, 3), max_files_per_trigger=1), state)
     got = sorted((r.screen_name, r.window_start, r.posts) for r in S.read_hourly_posts(spark, state).collect())
     # posts 1 and 2, and post 3 whose later capture has a valid time
     assert got == [("acct", dt.datetime(2020, 3, 10, 8), 3)]
+
+
+def test_posts_table_of_several_part_files(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001")
+    spark.read.parquet(f"{source}/posts.parquet").repartition(3).write.parquet(f"{tmp_path}/posts.parquet")
+    got = streams.stream_current_posts(spark, str(tmp_path))
+    want = latest_capture(spark.read.parquet(f"{source}/posts.parquet")).select(*got.columns)
+    assert got.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
