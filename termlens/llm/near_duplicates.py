@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from termlens.llm.texts import mix, shingles
 from termlens.operators.graphs import connected_components
 from termlens.operators.joins import checked_broadcast
-from termlens.session import materialize
+from termlens.session import materialize, saved_table
 from termlens.sources.tables import read_table
 
 WHOLE_SET = -1
@@ -44,7 +44,7 @@ def partition_signatures(elements: np.ndarray) -> list[tuple[int, np.ndarray, in
     for b in {max(band, 5), band + (size >= 0.75 * 2 ** (band + 1))}:
         if b <= 5:
             continue
-        cells = np.uint64(2 ** b * (0.9 if b >= 8 else 1.2))
+        cells = np.uint64(2 ** b * (0.84 if b >= 8 else 1.2))
         cell = ((elements >> np.uint64(32)) * cells) >> np.uint64(32)  # elements are sorted, so cells are too
         starts = np.flatnonzero(np.diff(cell, prepend=~cell[:1]))
         signatures = mix(np.add.reduceat(mix(elements ^ np.uint64(b)), starts) + np.uint64(b))
@@ -82,8 +82,8 @@ def signature_rows(texts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(sign, f"key bigint, id {id_type}, band int, need int")
 
 
-def similar_pairs(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those ``a, b`` of ``pairs`` whose sets' intersection is at least ``percent`` % of their union."""
+def compared(texts: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """Each ``a, b`` of ``pairs`` with the sizes of their sets' intersection and union."""
     wanted = checked_broadcast(materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
     id_type = texts.schema["id"].dataType.simpleString()
 
@@ -96,10 +96,13 @@ def similar_pairs(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -
 
     sets_of = materialize(texts.join(wanted, "id", "left_semi").mapInArrow(sets, f"id {id_type}, elements array<bigint>"))
     one, two = (sets_of.select(F.col("id").alias(x), F.col("elements").alias(f"set_{x}")) for x in "ab")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(one, "a").join(two, "b").withColumn("common", common)
-            .where(F.col("common") * 100 >= percent * (F.size("set_a") + F.size("set_b") - F.col("common")))
-            .select("a", "b"))
+    return (pairs.join(one, "a").join(two, "b").withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
+            .select("a", "b", "common", (F.size("set_a") + F.size("set_b") - F.col("common")).alias("either")))
+
+
+def linked(measured: DataFrame) -> DataFrame:
+    """The compared pairs of similarity 0.75 or more, as edges."""
+    return measured.where("common * 100 >= either * 75").select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5) -> DataFrame:
@@ -112,8 +115,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     holders = Window.partitionBy("key", "band")
-    shared = materialize(signature_rows(texts, size)
-                         .withColumn("holders", F.count("*").over(holders))
+    shared = saved_table(signature_rows(texts, size)
+                         .withColumn("holders", F.count("*").over(holders).cast("int"))
                          .withColumn("first", F.when(F.col("band") == WHOLE_SET, F.min("id").over(holders)))
                          .where(f"band = {WHOLE_SET} OR holders > 1"))
     whole = (shared.where(f"band = {WHOLE_SET}").select(
@@ -121,42 +124,40 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.when(F.col("need") > 0, F.col("first")).otherwise(F.col("id")).alias("first")))
 
     # Equal sets go on as their first text alone.
-    copies = whole.where("id > first").select("id")
+    copies = checked_broadcast(whole.where("id > first").select("id"))
     own = Window.partitionBy("id", "band")
     rare = Window.partitionBy("id", "band").orderBy("holders", "key")
-    signed = materialize(
-        shared.where(f"band != {WHOLE_SET}").join(copies, "id", "left_anti")
-        .withColumn("holders", F.count("*").over(holders)).where("holders > 1")
+    signed = saved_table(
+        shared.where(f"band != {WHOLE_SET}").drop("first").join(copies, "id", "left_anti")
         .withColumn("spare", F.count("*").over(own) - F.greatest("need", F.lit(1)))
         .where("spare >= 0").withColumn("rank", F.row_number().over(rare))
         .where("rank <= spare + 1").select("key", "band", "id"))
 
+    # Every text is compared with the first holder of each of its signatures.
     vertices = materialize(signed.select(F.col("id").alias("vertex")).distinct())
-    links, labels, checked = None, None, None
-    # First compare each signature's holders with its first, then its last one.
-    # Most groups are one component by then; what still spans several is compared in full.
-    for step in ("first", "last", "rest"):
-        open_groups = signed
-        if labels is not None:
-            named = signed.join(labels.withColumnRenamed("vertex", "id"), "id")
-            several = named.groupBy("key", "band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-            open_groups = materialize(named.join(several.select("key", "band"), ["key", "band"]))
-            if open_groups.isEmpty():
-                break
-        if step == "rest":
-            left, right = (open_groups.select("key", "band", F.col("id").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
-            pairs = left.join(right, ["key", "band"]).where("a < b AND of_a != of_b").select("a", "b")
-        else:
-            pick = (F.min if step == "first" else F.max)("id")
-            chosen = open_groups.groupBy("key", "band").agg(pick.alias("chosen"))
-            pairs = (open_groups.join(chosen, ["key", "band"]).where("id != chosen")
-                     .select(F.least("id", "chosen").alias("a"), F.greatest("id", "chosen").alias("b")))
-        pairs = pairs.distinct() if checked is None else pairs.distinct().join(checked, ["a", "b"], "left_anti")
-        pairs = materialize(pairs)
-        checked = pairs if checked is None else checked.unionByName(pairs)
-        found = similar_pairs(texts, pairs, size, 75)
-        links = materialize(found if links is None else links.unionByName(found))
-        labels = materialize(connected_components(vertices, links.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
+    firsts = signed.groupBy("key", "band").agg(F.min("id").alias("first"))
+    placed = signed.join(firsts, ["key", "band"])
+    pairs = placed.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    measured = saved_table(compared(texts, materialize(pairs), size))
+    labels = materialize(connected_components(vertices, linked(measured)))
+
+    # Most signatures' holders are one component now. In the others, texts of
+    # different components are compared, unless their distances to the first
+    # holder differ by more than a link allows: Jaccard distance is a metric.
+    named = placed.join(labels.withColumnRenamed("vertex", "id"), "id")
+    several = (named.groupBy("key", "band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+               .where("x < y").select("key", "band"))
+    far = measured.select(F.col("a").alias("first"), F.col("b").alias("id"), (1 - F.col("common") / F.col("either")).alias("far"))
+    apart = saved_table(named.join(several, ["key", "band"]).join(far, ["first", "id"], "left")
+                        .select("key", "band", "id", "component", F.coalesce("far", F.lit(0.0)).alias("far")))
+    left, right = (apart.select("key", "band", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "component", "far")]) for x in "ab")
+    rest = (left.join(right, ["key", "band"])
+            .where("id_a < id_b AND component_a != component_b AND abs(far_a - far_b) < 0.250001")
+            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+            .join(measured, ["a", "b"], "left_anti"))
+    rest = materialize(rest)
+    if not rest.isEmpty():
+        labels = materialize(connected_components(vertices, linked(measured).unionByName(linked(compared(texts, rest, size)))))
     components = labels.select(F.col("vertex").alias("first"), "component").where("first != component")
     return (whole.join(components, "first", "left")
             .select("id", "n_shingles", F.coalesce("component", "first").alias("component")))
