@@ -69,9 +69,10 @@ def likeness(a: Column, b: Column) -> Column:
                                          * F.when((a == "") | (b == ""), 0).otherwise(1))
 
 
-def with_next(docs: DataFrame, columns: list[str], rows_per_range: int = 2_000) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], rows_per_range: int = 2_000, derived: dict[str, Column] | None = None) -> DataFrame:
     """``docs`` with ``next_<column>`` of the document that follows in falling order of ``doc_id``; the first follows the last.
 
+    ``derived`` adds columns to ``docs``, which ``columns`` may name too.
     Ids are cut into at most 4096 ranges of about equal size, and only the
     first row of each range is passed on to another. Rows without an id are
     left out.
@@ -85,19 +86,20 @@ def with_next(docs: DataFrame, columns: list[str], rows_per_range: int = 2_000)
     steps = F.array(*[F.lit(1 << b) for b in reversed(range(len(cuts).bit_length() or 1))])
     number = F.aggregate(steps, F.lit(0), lambda n, s: F.when(
         (n + s <= len(cuts)) & (F.get(bounds, n + s - 1) <= F.col("doc_id")), n + s).otherwise(n))
-    placed = docs.withColumn("range", number)
+    derived = derived or {}
+    placed = docs.withColumns({"range": number} | derived)
     heads = ids.withColumn("range", number).groupBy("range").agg(F.max("doc_id").alias("head"))
     heads = sorted(heads.collect(), reverse=True)  # one row per range
     follower = {a.range: b.head for a, b in zip(heads, heads[1:] + heads[:1])}
     edges = docs.sparkSession.createDataFrame(list(follower.items()), "after int, doc_id bigint")
-    edges = docs.join(F.broadcast(edges), "doc_id").select("after", *[F.col(c).alias(f"edge_{c}") for c in columns]).dropDuplicates(["after"])
+    edges = docs.join(F.broadcast(edges), "doc_id").withColumns(derived).select("after", *[F.col(c).alias(f"edge_{c}") for c in columns]).dropDuplicates(["after"])
     falling = Window.partitionBy("range").orderBy(F.desc("doc_id"))
     following = {f"next_{c}": F.lead(c).over(falling) for c in columns}
     last = F.lead("doc_id").over(falling).isNull()
     placed = placed.withColumns(following | {"after": F.when(last, F.col("range"))})
     return (placed.join(F.broadcast(edges), "after", "left")
             .withColumns({f"next_{c}": F.when(F.col("after").isNull(), F.col(f"next_{c}")).otherwise(F.col(f"edge_{c}")) for c in columns})
-            .select(*docs.columns, *following))
+            .select(*docs.columns, *derived, *following))
 
 
 def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +108,7 @@ def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:
     n = F.length("text")
     third = F.floor(n / 3).cast("int")
     edited = F.concat(F.left("text", n - third), F.left("next_text", third))
-    return (with_next(docs.withColumn("fingerprint", fingerprint(F.col("text"))), ["text", "fingerprint"])
+    return (with_next(docs, ["text", "fingerprint"], derived={"fingerprint": fingerprint(F.col("text"))})
             .select("doc_id", n.cast("long").alias("n_chars"), F.sha2(edited.cast("binary"), 256).alias("edited_sha256"),
                     "fingerprint", fingerprint(edited).alias("edited_fingerprint"), "next_fingerprint")
             .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
