@@ -9,8 +9,9 @@ own band and, near the upper end, for the next one.
 
 A set must share as many signatures as its non-empty partitions exceed the
 possible differences. That count rules out almost every text that only quotes
-a common passage. Of the others, just the rarest signatures are joined. Every
-link found is checked exactly.
+a common passage. Of the others, just the rarest signatures are joined. Where
+many texts share one, bitmaps of their sets rule out most pairs. Every link
+found is checked exactly.
 """
 
 from __future__ import annotations
@@ -31,6 +32,12 @@ from termlens.sources.tables import read_table
 WHOLE_SET = -1
 
 
+def size_bands(size: int) -> set[int]:
+    """The set's size band (a power of two), and the next one if similar sets may lie there."""
+    band = size.bit_length() - 1
+    return {band, band + (size >= 0.75 * 2 ** (band + 1))}
+
+
 def partition_signatures(elements: np.ndarray) -> list[tuple[int, np.ndarray, int]]:
     """Per size band: its number, the set's signatures and how many of them a similar set must share.
 
@@ -39,9 +46,8 @@ def partition_signatures(elements: np.ndarray) -> list[tuple[int, np.ndarray, in
     chance does not also signs with single elements.
     """
     size = len(elements)
-    band = size.bit_length() - 1
-    out, single = [], band <= 5
-    for b in {max(band, 5), band + (size >= 0.75 * 2 ** (band + 1))}:
+    out, single = [], size < 64
+    for b in size_bands(size):
         if b <= 5:
             continue
         cells = np.uint64(2 ** b * (0.84 if b >= 8 else 1.2))
@@ -82,6 +88,32 @@ def signature_rows(texts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(sign, f"key bigint, id {id_type}, band int, need int")
 
 
+def bitmaps(texts: DataFrame, size: int) -> DataFrame:
+    """``id, band, n, bits``: for each size band of a text's set, its size and a bitmap that every element flips one bit of.
+
+    Two sets differ in at least as many elements as their bitmaps do in bits.
+    """
+    id_type = texts.schema["id"].dataType.simpleString()
+
+    def draw(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part, rows = batch.slice(start, 500), []
+                for i, text in enumerate(part.column("text")):
+                    found = shingles((text.as_py() or "").encode(), size)
+                    for band in size_bands(len(found)) if len(found) else ():
+                        width = max(band + 3, 6)
+                        flips = np.bincount((found >> np.uint64(64 - width)).astype(np.int64), minlength=2 ** width)
+                        bits = np.packbits((flips & 1).astype(np.uint8), bitorder="little").view(np.int64)
+                        rows.append((i, band, len(found), bits))
+                at, bands, sizes, bits = zip(*rows) if rows else ((), (), (), ())
+                yield pa.record_batch([
+                    part.column("id").take(pa.array(at, pa.int32())), pa.array(bands, pa.int32()),
+                    pa.array(sizes, pa.int32()), pa.array(bits, pa.list_(pa.int64()))], ["id", "band", "n", "bits"])
+
+    return texts.mapInArrow(draw, f"id {id_type}, band int, n int, bits array<bigint>")
+
+
 def compared(texts: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     """Each ``a, b`` of ``pairs`` with the sizes of their sets' intersection and union."""
     wanted = checked_broadcast(materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
@@ -141,18 +173,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     measured = saved_table(compared(texts, materialize(pairs), size))
     labels = materialize(connected_components(vertices, linked(measured)))
 
-    # Most signatures' holders are one component now. In the others, texts of
-    # different components are compared, unless their distances to the first
-    # holder differ by more than a link allows: Jaccard distance is a metric.
-    named = placed.join(labels.withColumnRenamed("vertex", "id"), "id")
-    several = (named.groupBy("key", "band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-               .where("x < y").select("key", "band"))
-    far = measured.select(F.col("a").alias("first"), F.col("b").alias("id"), (1 - F.col("common") / F.col("either")).alias("far"))
-    apart = saved_table(named.join(several, ["key", "band"]).join(far, ["first", "id"], "left")
-                        .select("key", "band", "id", "component", F.coalesce("far", F.lit(0.0)).alias("far")))
-    left, right = (apart.select("key", "band", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "component", "far")]) for x in "ab")
-    rest = (left.join(right, ["key", "band"])
-            .where("id_a < id_b AND component_a != component_b AND abs(far_a - far_b) < 0.250001")
+    # Texts that share a signature share its first holder. Most such groups are
+    # one component now. In the others, texts of different components are
+    # compared, unless their bitmaps show that they differ too much.
+    groups = (measured.select(F.col("a").alias("first"), F.col("b").alias("id"))
+              .unionByName(measured.select(F.col("a").alias("first"), F.col("a").alias("id")).distinct())
+              .join(labels.withColumnRenamed("vertex", "id"), "id"))
+    several = (groups.groupBy("first").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+               .where("x < y").select("first"))
+    apart = materialize(groups.join(several, "first"))
+    some = checked_broadcast(materialize(apart.select("id").distinct()))
+    marked = saved_table(apart.join(bitmaps(texts.join(some, "id", "left_semi"), size), "id"))
+    left, right = (marked.select("first", "band", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "component", "n", "bits")])
+                   for x in "ab")
+    differing = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    rest = (left.join(right, ["first", "band"])
+            .where("id_a < id_b AND component_a != component_b").where(differing * 7 <= F.col("n_a") + F.col("n_b"))
             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
             .join(measured, ["a", "b"], "left_anti"))
     rest = materialize(rest)

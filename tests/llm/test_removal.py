@@ -66,6 +66,21 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(df.limit(0)).count() == 0
 
 
+def test_edited_copies_in_several_groups_equal_brute_force(spark):
+    """Copies of one text that share its signatures, but mostly differ too much from each other to link."""
+    draw = random.Random(2)
+    base, rows = [f"w{i}" for i in range(120)], [(0, " ".join(f"w{i}" for i in range(120)))]
+    for i in range(1, 120):
+        text = list(base)
+        for at in draw.sample(range(120), draw.choice([2, 4, 5, 6, 7, 8])):
+            text[at] = f"new{draw.randrange(4)}"
+        rows.append((i, " ".join(text)))
+    want = brute_force_groups(rows)
+    assert len({c for _, c in want.values()}) > 10
+    got = near_duplicates(spark.createDataFrame([(*r, "k") for r in rows], DOCS)).collect()
+    assert {r.id: (r.n_shingles, r.component) for r in got} == want
+
+
 def test_benchmark_passages(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda"
     items = spark.createDataFrame([(7, item), (12, "Short, item!"), (12, "Short, item!"), (13, None), (14, "..."), (None, "no id here")],
