@@ -3,25 +3,13 @@ connected components and PageRank, all as distributed iterations."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termlens.operators.joins import checked_broadcast
 from termlens.operators.ranking import global_rank
 from termlens.session import materialize
 
-# Groups (rows and columns of a Gram matrix) allowed; the S x S result and
-# the group index are bounded by this.
-MAX_GROUPS = 4096
-
-
-def group_index(rows: DataFrame, group: str) -> DataFrame:
-    """Distinct groups numbered 0..S-1 (S checked against MAX_GROUPS)."""
-    groups = rows.select(group).distinct()
-    n = groups.limit(MAX_GROUPS + 1).count()
-    if n > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups for a Gram matrix")
-    return groups.withColumn("__gi", (F.dense_rank().over(Window.orderBy(group)) - 1).cast("long"))
-
 
 def gram(rows: DataFrame, group: str, term: str, value: str) -> DataFrame:
     """Dot products between groups' term vectors: ``group_a``, ``group_b`` (a < b) and ``dot``, plus the
@@ -33,7 +21,8 @@ def gram(rows: DataFrame, group: str, term: str, value: str) -> DataFrame:
     from pyspark.mllib.linalg.distributed import CoordinateMatrix, MatrixEntry
 
     spark = rows.sparkSession
-    gidx = F.broadcast(group_index(rows, group))
+    groups = global_rank(rows.select(group).distinct(), [F.col(group)], "__gi")
+    gidx = checked_broadcast(groups.withColumn("__gi", F.col("__gi") - 1))
     terms = global_rank(rows.select(term).distinct(), [F.col(term)], "__ti")
     n_terms = terms.count()
     n_groups = gidx.count()
@@ -45,7 +34,8 @@ def gram(rows: DataFrame, group: str, term: str, value: str) -> DataFrame:
     dots = spark.createDataFrame(product.map(lambda e: (int(e.i), int(e.j), float(e.value))), "a long, b long, dot double")
     names_a = gidx.select(F.col("__gi").alias("a"), F.col(group).alias("group_a"))
     names_b = gidx.select(F.col("__gi").alias("b"), F.col(group).alias("group_b"))
-    return dots.where(F.col("a") <= F.col("b")).join(names_a, "a").join(names_b, "b").select("group_a", "group_b", "dot")
+    return materialize(dots.where(F.col("a") <= F.col("b")).join(names_a, "a").join(names_b, "b")
+                       .select("group_a", "group_b", "dot"))
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:

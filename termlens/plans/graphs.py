@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from termlens.functions.text import split_bigram
 from termlens.operators.graphs import connected_components, gram, pagerank
+from termlens.operators.joins import checked_broadcast
 from termlens.operators.ranking import first_n
 from termlens.plans import analysis as A
 from termlens.plans.author import clean_word_counts_by_author
@@ -36,7 +37,7 @@ def author_vocabulary_overlap(spark: SparkSession, folder: str) -> DataFrame:
     pairs = dots.where((F.col("group_a") != F.col("group_b")) & (F.col("dot") > 0))
     sa = sizes.select(F.col("g").alias("group_a"), F.col("size").alias("size_a"))
     sb = sizes.select(F.col("g").alias("group_b"), F.col("size").alias("size_b"))
-    out = pairs.join(F.broadcast(sa), "group_a").join(F.broadcast(sb), "group_b")
+    out = pairs.join(checked_broadcast(sa), "group_a").join(checked_broadcast(sb), "group_b")
     shared = F.round("dot").cast("long")
     union = (F.round("size_a") + F.round("size_b")).cast("long") - shared
     a = F.least("group_a", "group_b")
@@ -57,7 +58,7 @@ def author_similarity_components(spark: SparkSession, folder: str) -> DataFrame:
     na = norms.select(F.col("g").alias("group_a"), F.col("norm").alias("na"))
     nb = norms.select(F.col("g").alias("group_b"), F.col("norm").alias("nb"))
     cosine = (dots.where(F.col("group_a") != F.col("group_b"))
-              .join(F.broadcast(na), "group_a").join(F.broadcast(nb), "group_b")
+              .join(checked_broadcast(na), "group_a").join(checked_broadcast(nb), "group_b")
               .where((F.col("na") > 0) & (F.col("nb") > 0))
               .withColumn("cos", F.col("dot") / (F.col("na") * F.col("nb"))))
     edges = cosine.where(F.col("cos") >= SIMILARITY_LINK).select(F.col("group_a").alias("src"),

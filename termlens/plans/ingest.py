@@ -202,8 +202,8 @@ def prepare(spark: SparkSession, folder: str, out_dir: str, show_audits: bool =
 
 
 def prepare_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """The enriched posts table, written for later jobs and returned."""
-    return prepare(spark, folder, work_path(spark, "prepare"), show_audits=False)
+    """The enriched posts table, written for later jobs and returned; prints both party audits."""
+    return prepare(spark, folder, work_path(spark, "prepare"))
 
 
 def enriched_checkpoint_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
