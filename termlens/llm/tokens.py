@@ -38,6 +38,21 @@ def byte_encoding(ranks: dict[bytes, int]):
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+class WordIds(dict):
+    """The ids of known words; any other word is encoded when asked for.
+
+    Defined here and not inside a task, where each class would keep its
+    encoding in memory until Python's next full garbage collection.
+    """
+
+    def __init__(self, known: dict[str, bytes], encoding):
+        super().__init__(known)
+        self.encoding = encoding
+
+    def __missing__(self, word: str) -> bytes:
+        return np.array(self.encoding.encode_ordinary(word), "<u4").tobytes()
+
+
 def frequent_word_ids(docs: DataFrame, ranks, text_col: str = "text", max_words: int = 200_000) -> dict[str, bytes]:
     """The ids of the corpus' ``max_words`` most frequent words that occur at least twice.
 
@@ -77,14 +92,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", max_w
     def encode(batches):
         import regex
         split = regex.compile(PATTERN).findall
-        encoding = byte_encoding(ranks.value)
-
-        class Ids(dict):
-            def __missing__(self, word):
-                return np.array(encoding.encode_ordinary(word), "<u4").tobytes()
-
-        ids_of = Ids(known.value).__getitem__
-        token_bytes = dict(map(reversed, ranks.value.items())).__getitem__
+        ids_of = WordIds(known.value, byte_encoding(ranks.value)).__getitem__
+        token_bytes = dict(map(reversed, ranks.value.items())).__getitem__ if digests else None
         for batch in batches:
             out = []
             for text in batch.column(text_col):
