@@ -2,7 +2,7 @@
 
 Each license gives several rules: its identifier tag, its address, a grant in
 its name, and its name alone. A rule runs only on texts that hold its keyword,
-found for all rules in one pass. Where detections overlap, one that lies
+found for all rules in one pass. Names may be wrapped or spaced out. Where detections overlap, one that lies
 inside another of at least the same priority is suppressed.
 """
 
@@ -93,7 +93,7 @@ def signature_rules() -> list[tuple[str, str, int, str]]:
     """``keyword, pattern, priority, label`` of every rule; a higher priority is surer."""
     rules = []
     for label, keyword, name, address in LICENSES:
-        spaced = name.replace(" ", r"\s+")
+        spaced = name.replace("[- ]", r"(?:-|\s+)").replace(" ", r"\s+")
         rules += [
             ("spdx", rf"spdx-license-identifier:\s*{re.escape(label)}(?:-only|-or-later)?(?![\w.-])", 100, label),
             (keyword, rf"(?:licen[sc]ed|released|distributed|available|redistribute\s+it)[^.]{{0,60}}?\b(?:under|by)\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?{spaced}(?![\w-])", 90, label),
@@ -114,7 +114,7 @@ def scanner():
     keywords.make_automaton()
 
     def scan(text: str) -> list[tuple[int, int, int, str]]:
-        held = {keyword for _, keyword in keywords.iter(text)}
+        held = {keyword for _, keyword in keywords.iter(" ".join(text.split()))}  # keywords have single spaces
         if not held:
             return []
         found = sorted(((m.start(), m.end(), priority, label) for keyword, rule, priority, label in rules

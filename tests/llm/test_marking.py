@@ -48,6 +48,23 @@ def test_licenses(spark):
     assert len(signature_rules()) > 200
 
 
+def test_license_names_over_several_lines(spark):
+    names = {"bsl-1.1": "Business Source License 1.1", "cddl-1.0": "Common Development and Distribution License 1.0",
+             "cpl-1.0": "Common Public License 1.0", "ecl-2.0": "Educational Community License 2.0",
+             "eupl-1.2": "European Union Public License 1.2", "gfdl-1.3": "GNU Free Documentation License 1.3",
+             "gpl-2.0": "GNU General Public License version 2", "gpl-3.0": "GNU General Public License version 3",
+             "lgpl-2.1": "GNU Lesser General Public License 2.1", "lgpl-3.0": "GNU Lesser General Public License 3",
+             "ms-pl": "Microsoft Public License", "ms-rl": "Microsoft Reciprocal License", "odbl-1.0": "Open Database License 1.0",
+             "ofl-1.1": "SIL Open Font License 1.1", "osl-3.0": "Open Software License 3.0",
+             "psf-2.0": "Python Software Foundation License 2", "sspl-1.0": "Server Side Public License 1",
+             "upl-1.0": "Universal Permissive License 1.0", "bsd-3-clause": "BSD 3 Clause License", "cc-by-nc-4.0": "CC BY NC 4.0"}
+    rows = [(label + gap, "see " + name.replace(" ", gap) + " here") for label, name in names.items() for gap in (" ", "  ", "\n", "\r\n")]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(got) == 80
+    for r in got:
+        assert set(r.labels.split(",")) - {"gpl", "cc-by"} == {r.doc_id.rstrip()}
+
+
 def luhn(number):
     digits = [int(c) for c in number if c.isdigit()][::-1]
     return sum(d if i % 2 == 0 else d * 2 // 10 + d * 2 % 10 for i, d in enumerate(digits)) % 10 == 0
