@@ -3,7 +3,8 @@
 Each license gives several rules: its identifier tag, its address, a grant in
 its name, and its name alone. A rule runs only on texts that hold its keyword,
 found for all rules in one pass. Names may be wrapped or spaced out. Where detections overlap, one that lies
-inside another of at least the same priority is suppressed.
+inside another of at least the same priority is suppressed. Of a grant, only
+the license's name counts for this: other licenses may stand before it.
 """
 
 from __future__ import annotations
@@ -90,13 +91,16 @@ LICENSES = [
 
 
 def signature_rules() -> list[tuple[str, str, int, str]]:
-    """``keyword, pattern, priority, label`` of every rule; a higher priority is surer."""
+    """``keyword, pattern, priority, label`` of every rule; a higher priority is surer.
+
+    A pattern's group, if it has one, is the part that names the license.
+    """
     rules = []
     for label, keyword, name, address in LICENSES:
         spaced = name.replace("[- ]", r"(?:-|\s+)").replace(" ", r"\s+")
         rules += [
             ("spdx", rf"spdx-license-identifier:\s*{re.escape(label)}(?:-only|-or-later)?(?![\w.-])", 100, label),
-            (keyword, rf"(?:licen[sc]ed|released|distributed|available|redistribute\s+it)[^.]{{0,60}}?\b(?:under|by)\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?{spaced}(?![\w-])", 90, label),
+            (keyword, rf"(?:licen[sc]ed|released|distributed|available|redistribute\s+it)[^.]{{0,60}}?\b(?:under|by)\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?({spaced})(?![\w-])", 90, label),
             ("http", rf"https?://(?:www\.)?{address}", 80, label),
             (keyword, rf"(?<![\w-]){spaced}(?![\w-])", 60, label),
         ]
@@ -117,7 +121,7 @@ def scanner():
         held = {keyword for _, keyword in keywords.iter(" ".join(text.split()))}  # keywords have single spaces
         if not held:
             return []
-        found = sorted(((m.start(), m.end(), priority, label) for keyword, rule, priority, label in rules
+        found = sorted(((*m.span(rule.groups), priority, label) for keyword, rule, priority, label in rules
                         if keyword in held for m in rule.finditer(text)), key=lambda d: (d[0], -d[1], -d[2], d[3]))
         kept = []
         reach = {}  # the furthest end so far of each priority; starts only grow

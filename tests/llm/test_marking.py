@@ -65,6 +65,13 @@ def test_license_names_over_several_lines(spark):
         assert set(r.labels.split(",")) - {"gpl", "cc-by"} == {r.doc_id.rstrip()}
 
 
+def test_texts_under_two_licenses(spark):
+    rows = [(1, "Released under the ISC license or under the Mozilla Public License 2.0"),
+            (2, "Licensed by us under the zlib license, and its tests under the GNU Lesser General Public License v3")]
+    got = {r.doc_id: (r.labels, r.score) for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: ("isc,mpl-2.0", 0.9), 2: ("lgpl-3.0,zlib", 0.9)}
+
+
 def luhn(number):
     digits = [int(c) for c in number if c.isdigit()][::-1]
     return sum(d if i % 2 == 0 else d * 2 // 10 + d * 2 % 10 for i, d in enumerate(digits)) % 10 == 0
