@@ -5,9 +5,11 @@ tags and class names around it and one of its words, both hashed. A
 bidirectional LSTM reads the whole sequence, so that a block is judged in the
 context of its page, and says whether it belongs to the article.
 
-The labeller learns from a bounded sample of the pages themselves, whose
-semantic tags say what is article. Blocks in containers with telling names are
-mixed in, so that it also knows pages without such tags.
+The labeller learns from a bounded sample of the pages themselves, first of
+those whose semantic tags say what is article. Pages without such tags fill up
+the sample; there the run of blocks with the most text is the article. Blocks
+in containers with telling names are mixed in, and tags are left out or
+replaced by names, so that the labeller knows pages of all these kinds.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ SEMANTIC = {"nav", "header", "footer", "aside", "form"}
 PATH_SIZE, WORD_SIZE, HIDDEN = 48, 15, 16
 INPUT = PATH_SIZE + WORD_SIZE + 1
 NAME_PARTS = re.compile(r"[a-z]+")
+OTHER_PARTS = {part for name in OTHER for part in NAME_PARTS.findall(name)} - {"site", "list"}
+BLOCK_BYTES = 100  # a block of an untagged page counts for the article beyond this size
 
 
 class Blocks(HTMLParser):
@@ -174,17 +178,42 @@ class Labeller:
         return self
 
 
-def training_page(blocks: list, random: np.random.Generator) -> tuple[list, np.ndarray]:
-    """A page's blocks with 1 for its article's. In half of the pages, named containers replace the semantic tags; others are mixed in."""
-    rename = random.random() < 0.5
+def article_blocks(blocks: list[tuple[tuple[str, ...], str]]) -> list[bool]:
+    """Which blocks of a page belong to its article.
+
+    Comments, adverts and notices inside the article's element do not. Without
+    such an element, the article is the run of blocks with the most text, where
+    short blocks count against a run.
+    """
+    starts = [next((i for i, name in enumerate(path) if name in ("article", "main")), None) for path, _ in blocks]
+    if any(start is not None for start in starts):
+        return [start is not None and not SEMANTIC & set(path) and not OTHER_PARTS & set(path[start:])
+                for start, (path, _) in zip(starts, blocks)]
+    other = [bool(OTHER_PARTS & set(path)) for path, _ in blocks]
+    best = total = first = 0
+    run = range(0)
+    for i, (path, text) in enumerate(blocks):
+        if total <= 0:
+            total, first = 0, i
+        total += 0 if other[i] else BLOCK_BYTES if "h1" in path else len(text.encode(errors="replace")) - BLOCK_BYTES
+        if total > best and "h1" not in path:
+            best, run = total, range(first, i + 1)
+    return [i in run and not other[i] for i in range(len(blocks))]
+
+
+def training_page(blocks: list[tuple[tuple[str, ...], str, bool]], random: np.random.Generator) -> tuple[list, np.ndarray]:
+    """A page's blocks with 1 for its article's. In half of the pages, named containers replace the semantic tags, in some plain ones; others are mixed in."""
+    kind = random.random()
+    rename, plain = kind < 0.5, kind > 0.8
     article, out = str(random.choice(ARTICLE)), []
-    for path, text in blocks:
-        inside = bool({"article", "main"} & set(path)) and not SEMANTIC & set(path)
+    for path, text, inside in blocks:
+        if plain:
+            path = tuple("div" if name in SEMANTIC | {"article", "main"} else name for name in path)
         if rename:
             named = article if inside else str(random.choice(OTHER))
             path = ("html", "body", "div", *NAME_PARTS.findall(named), *(("p",) if random.random() < 0.7 else ()))
         out.append((path, text, inside))
-    texts = [text for _, text in blocks]
+    texts = [text for _, text, _ in blocks]
     for _ in range(random.integers(0, 5)):
         named = NAME_PARTS.findall(str(random.choice(OTHER)))
         # Such containers stand between other blocks and also inside the article's element.
@@ -198,15 +227,21 @@ def training_page(blocks: list, random: np.random.Generator) -> tuple[list, np.n
 def fit_labeller(pages: DataFrame, max_pages: int = 300, max_blocks: int = 80) -> Labeller:
     """Learn from at most ``max_pages`` rows of ``pages`` (``page_id``, ``html``), chosen by a hash of their id.
 
-    Of a longer page, a random run of ``max_blocks`` blocks is read.
+    Pages with an article or main element come first, and pages in which no
+    article is found are left out. Of a longer page, a random run of
+    ``max_blocks`` blocks is read.
     """
-    ids = pages.where("html IS NOT NULL").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
+    tagged = F.col("html").rlike(r"(?i)<(?:article|main)[\s>]")
+    ids = (pages.where("html IS NOT NULL").select("page_id", tagged.alias("tagged"))
+           .orderBy(F.desc("tagged"), F.xxhash64("page_id"), "page_id").limit(max_pages).select("page_id"))
     sample = sorted(r.html for r in pages.join(F.broadcast(ids), "page_id").select("html").limit(max_pages).collect())
     random = np.random.default_rng(11)
     tables = hashed_vectors(PATH_SIZE, 1), hashed_vectors(WORD_SIZE, 2)
     made = []
-    for blocks in (Blocks(h).blocks for h in sample):
-        for _ in range(2 if blocks else 0):
+    for found in (Blocks(h).blocks for h in sample):
+        inside = article_blocks(found)
+        blocks = [(*block, held) for block, held in zip(found, inside)]
+        for _ in range(2 if any(inside) else 0):
             start = int(random.integers(0, max(1, len(blocks) - max_blocks + 1)))
             made.append(training_page(blocks[start:start + max_blocks], random))
     labeller = Labeller()

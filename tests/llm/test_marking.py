@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from termlens.llm.fingerprints import fingerprint, likeness, with_next
 from termlens.llm.languages import identify_language, language_prototypes
 from termlens.llm.licenses import scan_licenses, signature_rules
-from termlens.llm.pages import Labeller, fit_labeller, main_text
+from termlens.llm.pages import Blocks, Labeller, article_blocks, fit_labeller, main_text
 from termlens.llm.pseudonyms import pseudonymize
 from termlens.llm.toxicity import fit_severity, severity
 
@@ -142,3 +142,26 @@ def test_main_text_with_and_without_semantic_tags(spark):
         assert got[i] == f"Head {i} " + " ".join(f"Paragraph {k} with some & words." for k in range(6))
     assert got[60] == got[61] == ""
     assert fit_labeller(pages.limit(0)).weights[0].shape == Labeller().weights[0].shape
+
+
+def test_main_text_of_pages_built_from_plain_divs(spark):
+    draw = np.random.default_rng(4)
+    prose = lambda n: " ".join(draw.choice(["river", "stone", "house", "green", "walks", "under", "early", "light"], n)) + "."
+    pages, want = [], {}
+    for i in range(120):
+        tag = "div" if i < 80 else "article"
+        body = [prose(draw.integers(25, 60)) for _ in range(draw.integers(4, 9))]
+        menu = "".join(f"<div><a href=x>Menu {k}</a></div>" for k in range(6))
+        pages.append((i, f"<html><body><div>{menu}</div><{tag}>" + "".join(f"<div>{b}</div>" for b in body) + f"</{tag}><div>Imprint</div><div>Contact</div>"))
+        want[i] = " ".join(body)
+    for rows in (pages[:80], pages):
+        df = spark.createDataFrame(rows, "page_id long, html string")
+        got = {r.page_id: r.text for r in df.select("page_id", main_text(F.col("html"), fit_labeller(df)).alias("text")).collect()}
+        assert np.mean([got[i] == want[i] for i in got]) > 0.95
+
+
+def test_comments_inside_an_article_are_not_article():
+    page = ("<body class=has-ads><article><h1>Head</h1><p>Text</p><div class=ad>Buy</div><section id=comments><div><p>I agree</p></div></section>"
+            "<p>End</p></article><p>Foot</p>")
+    blocks = Blocks(page).blocks
+    assert [text for (_, text), inside in zip(blocks, article_blocks(blocks)) if inside] == ["Head", "Text", "End"]
