@@ -85,13 +85,11 @@ def hashed_vectors(size: int, seed: int) -> np.ndarray:
 
 
 def block_vectors(blocks: list[tuple[tuple[str, ...], str]], paths: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """One row per block: its path, its first and last words and its length."""
+    """One row per block: its path, all its words and its length."""
     out = np.zeros((len(blocks), INPUT), np.float32)
     for row, (path, text) in zip(out, blocks):
         row[:PATH_SIZE] = paths[[zlib.crc32(n.encode()) % 2048 for n in set(path)] or [0]].sum(0) / 2
-        found = text.split(" ")
-        found = found if len(found) <= 16 else found[:8] + found[-8:]
-        row[PATH_SIZE:-1] = words[[zlib.crc32(w.lower().encode()) % 2048 for w in found]].mean(0)
+        row[PATH_SIZE:-1] = words[[zlib.crc32(w.encode()) % 2048 for w in text.lower().split(" ")]].mean(0)
         row[-1] = np.log1p(len(text)) / 5
     return out
 

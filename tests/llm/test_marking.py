@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from termlens.llm.fingerprints import fingerprint, likeness, with_next
 from termlens.llm.languages import identify_language, language_prototypes
 from termlens.llm.licenses import scan_licenses, signature_rules
-from termlens.llm.pages import Blocks, Labeller, article_blocks, fit_labeller, main_text
+from termlens.llm.pages import (PATH_SIZE, WORD_SIZE, Blocks, Labeller, article_blocks, block_vectors, fit_labeller,
+                                hashed_vectors, main_text)
 from termlens.llm.pseudonyms import pseudonymize
 from termlens.llm.toxicity import fit_severity, severity
 
@@ -165,3 +166,10 @@ def test_comments_inside_an_article_are_not_article():
             "<p>End</p></article><p>Foot</p>")
     blocks = Blocks(page).blocks
     assert [text for (_, text), inside in zip(blocks, article_blocks(blocks)) if inside] == ["Head", "Text", "End"]
+
+
+def test_all_words_of_a_block_count():
+    tables = hashed_vectors(PATH_SIZE, 1), hashed_vectors(WORD_SIZE, 2)
+    around = "word " * 20
+    a, b = block_vectors([(("p",), around + "river " + around), (("p",), around + "offer " + around)], *tables)
+    assert not np.allclose(a, b)
