@@ -21,8 +21,11 @@ CREDENTIAL = (r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])"
 IPV4 = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 DATE = r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d/-])"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+# Without country code or brackets: 555-123-4567, and numbers that start with 0 in the usual groups.
+PLAIN_PHONE = (r"(?<![\w+])(?<!\d[./-])(?:(?:1[ .-])?\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}"
+               r"|0\d{1,4}[ /-]\d{5,8}|0\d(?:[ .]\d\d){4}|0\d{2,4} \d{3,4} \d{3,4})(?![\w/-])")
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
-PERSONAL = "|".join([MAIL, CREDENTIAL, DATE, IPV4, PHONE, CARD])
+PERSONAL = "|".join([MAIL, CREDENTIAL, DATE, IPV4, PHONE, PLAIN_PHONE, CARD])
 ROUNDS = 8
 DAYS = 270  # dates move within spans of 270 * 270 days
 
@@ -81,9 +84,9 @@ def card_pseudonym(key: str, card: Column) -> Column:
 
 
 def phone_pseudonym(key: str, phone: Column) -> Column:
-    """The country code stays; the last seven to ten digits move."""
+    """The country code or a leading 0 stays; the last seven to ten digits move."""
     digits = only_digits(phone)
-    moved = F.least(F.lit(10), F.length(digits) - F.when(phone.startswith("+"), 1).otherwise(0))
+    moved = F.least(F.lit(10), F.length(digits) - F.when(phone.rlike("^[+0]"), 1).otherwise(0))
     return refill(phone, F.concat(F.left(digits, F.length(digits) - moved), permute_digits(key, "phone", F.right(digits, moved))))
 
 
@@ -95,9 +98,9 @@ def address_pseudonym(key: str, address: Column) -> Column:
 
 
 def date_pseudonym(key: str, date: Column) -> Column:
-    """A date in the same format; what is no date stays."""
+    """A date in the same format; what is no date stays. With slashes, the day comes first only where it can't be second."""
     out = date
-    for shape, form in ((r"^\d{4}-", "yyyy-MM-dd"), (r"^\d\d/", "MM/dd/yyyy"), (r"^\d\d\.", "dd.MM.yyyy")):
+    for shape, form in ((r"^\d{4}-", "yyyy-MM-dd"), (r"^\d\d/", "MM/dd/yyyy"), (r"^(?:1[3-9]|[23]\d)/", "dd/MM/yyyy"), (r"^\d\d\.", "dd.MM.yyyy")):
         day = F.unix_date(F.try_to_timestamp(date, F.lit(form)).cast("date"))
         place = F.pmod(day, F.lit(DAYS * DAYS))
         high, low = permute(key, "date", F.floor(place / DAYS), place % DAYS, F.lit(DAYS), F.lit(DAYS))
@@ -116,7 +119,7 @@ def pseudonym(key: str, value: Column) -> Column:
                                     F.substr(value, at)))
             .when(whole(DATE), date_pseudonym(key, value))
             .when(whole(IPV4), address_pseudonym(key, value))
-            .when(value.rlike(r"^[+(]"), phone_pseudonym(key, value))
+            .when(value.rlike(r"^[+(]") | whole(PLAIN_PHONE), phone_pseudonym(key, value))
             .when(value.rlike(r"^\d"), card_pseudonym(key, value))
             .otherwise(F.concat(F.left(value, F.length(value) - F.length(hidden)), F.left(long_digest, F.length(hidden)))))
 

@@ -97,6 +97,24 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pseudonymize(df, "other").where("doc_id = 2").first().text != got[2].text
 
 
+def test_plain_phone_numbers_and_day_first_dates(spark):
+    # Made-up personal data for the test.
+    values = ["555-123-4567", "555.123.4567", "555 123 4567", "1-555-123-4567", "+1 (555) 123-4567", "0171 2345678", "030/1234567",
+              "01 23 45 67 89", "020 7946 0958", "31/12/2024", "12/31/2024"]
+    kept = ["32/12/2024", "31/13/2024", "1234-555-123-4567-8", "3.14159", "100 200 300"]
+    df = spark.createDataFrame([(v, f"at {v}, or {v}.") for v in values + kept], "v string, text string")
+    got = {r.v: r for r in pseudonymize(df, "k").collect()}
+    new = {}
+    for v in values:
+        first, second = re.fullmatch(r"at (.*), or (.*)\.", got[v].text).groups()
+        assert first == second != v and re.sub(r"\d", "0", first) == re.sub(r"\d", "0", v) and got[v].n_replaced == 2
+        new[v] = first
+    assert len({re.sub(r"\D", "", new[v])[-10:] for v in values[:5]}) == 1
+    day, month, year = new["31/12/2024"].split("/")
+    assert new["12/31/2024"] == f"{month}/{day}/{year}"
+    assert all(got[v].n_replaced == 0 for v in kept)
+
+
 def test_dates_are_permuted_without_collisions(spark):
     days = spark.range(3000).select(F.date_format(F.date_add(F.to_date(F.lit("1999-01-01")), F.col("id").cast("int")), "yyyy-MM-dd").alias("text"))
     assert pseudonymize(days, "k").select("text").distinct().count() == 3000
