@@ -4,7 +4,9 @@ The words of a text give overlapping pairs, numbered by occurrence so that
 repeats count. A keyed hash deals the numbered pairs into bins, and the
 smallest of each bin are its sample. Three neighbouring bins make a tuple: its
 pairs in text order, hashed together. So a fingerprint changes when words
-change and also when they move. Everything is built-in expressions.
+change and also when they move. Scripts without spaces give very long words;
+their overlapping runs of characters stand for them. Everything is built-in
+expressions.
 """
 
 from __future__ import annotations
@@ -19,13 +21,27 @@ TUPLES = 64
 PER_TUPLE = 2
 PLACE_BITS = 24  # lowest bits of a packed value: the place in the text
 PLACE = (1 << PLACE_BITS) - 1
+SPACES = r"[\s\x85\p{Z}]+"
+LONGEST_WORD = 20  # characters; a longer word is read as runs of RUN characters
+RUN = 5
+
+
+def words_or_runs(text: Column) -> Column:
+    """The words of a text between any white space, each very long one as its overlapping runs of characters."""
+    def is_long(word: Column) -> Column:
+        return F.length(word) > LONGEST_WORD
+
+    def runs(word: Column) -> Column:
+        return F.regexp_extract_all(word, F.lit(rf"(?=(.{{{RUN}}}))"), F.lit(1))
+
+    return let(F.filter(F.split(text, SPACES), lambda w: w != ""), lambda words: F.when(F.exists(words, is_long), F.flatten(
+        F.transform(words, lambda w: F.when(is_long(w), runs(w)).otherwise(F.array(w))))).otherwise(words))
 
 
 def word_pairs(text: Column) -> Column:
     """A hash of each word with the one before it, packed with its place and sorted."""
-    words = F.split(F.concat(F.lit(" "), text), " ")
-    return let(words, lambda w: F.sort_array(F.transform(F.slice(w, 2, F.size(w)), lambda word, i: F.shiftleft(
-        F.xxhash64(F.get(w, i), word), PLACE_BITS).bitwiseOR(i.cast("long").bitwiseAND(PLACE)))))
+    return let(words_or_runs(text), lambda w: F.sort_array(F.transform(w, lambda word, i: F.shiftleft(
+        F.xxhash64(F.get(w, i - 1), word), PLACE_BITS).bitwiseOR(i.cast("long").bitwiseAND(PLACE)))))
 
 
 def numbered(pairs: Column) -> Column:

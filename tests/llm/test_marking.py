@@ -28,6 +28,18 @@ def test_fingerprints_follow_edits_and_order(spark):
     assert f[6] != f[7]
 
 
+def test_fingerprints_of_texts_without_spaces(spark):
+    draw = np.random.default_rng(6)
+    text, other = ("".join(map(chr, draw.integers(0x4E00, 0x5E00, 3000))) for _ in range(2))
+    words = [f"w{i}" for i in range(300)]
+    rows = [(text, text[:2800] + other[:200]), (text, text[:2000] + other[:1000]), (text, other),
+            (" ".join(words), "\n".join(words)), ("\n".join(words), "\n".join(words[:280] + ["new"] * 20))]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "i int, a string, b string")
+    near = [r.n for r in df.select("i", likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("n")).orderBy("i").collect()]
+    assert near[0] > 0.6 and near[0] > near[1] > 0.1 and near[2] < 0.1
+    assert near[3] == 1 and near[4] > 0.6
+
+
 def test_next_in_falling_order(spark):
     ids = [5, 9, 1, 7, 30, 2, 11]
     df = spark.createDataFrame([(i, f"t{i}") for i in ids] + [(None, "x")], "doc_id long, text string")
