@@ -26,11 +26,16 @@ from termlens.streaming.changelog import batch_writer, latest_by_key, read_log
 
 
 def posts_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Export rows arriving as Parquet files under ``path``, a folder or a single file."""
+    """Export rows arriving as Parquet files under ``path``, a folder or a single file.
+
+    The path is given as a pattern that matches only itself, because a stream
+    accepts a plain path only if it is a folder.
+    """
+    path = path.rstrip("/")
     reader = spark.readStream.schema(POSTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _with_batch_id(schema: T.StructType) -> T.StructType:

@@ -116,9 +116,13 @@ def test_hourly_distinct_posts(spark, source):
     assert got == [("acct", dt.datetime(2020, 3, 10, 8), 3)]
 
 
-def test_posts_table_of_several_part_files(spark, data_root, tmp_path):
+@pytest.mark.parametrize("parts", [None, 3])
+def test_posts_table_of_one_file_or_several(spark, data_root, tmp_path, parts):
     source = os.path.join(data_root, "sf0.001")
-    spark.read.parquet(f"{source}/posts.parquet").repartition(3).write.parquet(f"{tmp_path}/posts.parquet")
-    got = streams.stream_current_posts(spark, str(tmp_path))
+    folder = source
+    if parts:
+        folder = str(tmp_path)
+        spark.read.parquet(f"{source}/posts.parquet").repartition(parts).write.parquet(f"{folder}/posts.parquet")
+    got = streams.stream_current_posts(spark, folder)
     want = latest_capture(spark.read.parquet(f"{source}/posts.parquet")).select(*got.columns)
     assert got.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
