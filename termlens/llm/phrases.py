@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from termlens.llm.bitsets import bit_set, holds
 from termlens.llm.texts import byte_table, mix, word_hashes
 from termlens.operators.joins import checked_broadcast
 from termlens.session import saved_table
@@ -80,14 +81,8 @@ def frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
             yield pa.record_batch([pa.array(pairs.view(np.int64)), pa.array(n)], ["pair", "n"])
 
     frequent = (texts.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-                .where(F.col("n") >= min_count).select(F.pmod("pair", F.lit(PAIR_BITS)).alias("bit")))
-    blocks = (frequent.groupBy(F.bitmap_bucket_number(F.col("bit") + 1).alias("block"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("bit") + 1)).alias("bits")).toPandas())
-    bits = np.zeros(PAIR_BITS // 8, np.uint8)
-    for block, some in zip(blocks["block"], blocks["bits"]):
-        at = (block - 1) * len(some)
-        bits[at:at + len(some)] = np.frombuffer(bytes(some), np.uint8)
-    return bits
+                .where(F.col("n") >= min_count))
+    return bit_set(frequent, F.pmod("pair", F.lit(PAIR_BITS)), PAIR_BITS)
 
 
 def padded_windows(texts: DataFrame, min_count: int, max_words: int) -> DataFrame:
@@ -100,8 +95,7 @@ def padded_windows(texts: DataFrame, min_count: int, max_words: int) -> DataFram
             words = Words(lang, data)
             if not len(words.starts):
                 continue
-            bit = words.pairs % np.uint64(PAIR_BITS)
-            goes_on = words.paired & ((frequent.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0)
+            goes_on = words.paired & holds(frequent.value, (words.pairs % np.uint64(PAIR_BITS)).astype(np.int64))
             key, length = words.hashes.copy(), np.ones(len(words.starts), np.int8)
             for k in range(1, max_words):
                 longer = np.flatnonzero((length[:-k] == k) & goes_on[k - 1:])
