@@ -28,10 +28,12 @@ from termlens.sources.tables import read_table
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 SEPARATORS = byte_table(PIECE_ENDS + b" \t")
+IN_WORD, ENDS_PIECE = SEPARATORS > 0, byte_table(PIECE_ENDS) == 0
+LOWER_CASE = (byte_table(b"") - 1).astype(np.uint8)
 # Bits of the broadcast set of frequent pairs (8 MB), whatever the size of the corpus.
 PAIR_BITS = 2 ** 26
 # Text handled at once in a task, in bytes; only a single longer text exceeds it.
-SLICE_BYTES = 12_000_000
+SLICE_BYTES = 6_000_000
 
 
 def slices(batches):
@@ -53,10 +55,10 @@ class Words:
 
     def __init__(self, lang: str, data: bytes):
         raw = np.frombuffer(data, np.uint8)
-        edges = np.flatnonzero(np.diff(SEPARATORS[raw] > 0, prepend=False, append=False))
+        edges = np.flatnonzero(np.diff(IN_WORD[raw], prepend=False, append=False))
         self.data, self.starts, self.ends = data, edges[::2], edges[1::2]
-        piece = np.searchsorted(np.flatnonzero(np.isin(raw, np.frombuffer(PIECE_ENDS, np.uint8))), self.starts)
-        parts = np.searchsorted(self.starts, np.arange(0, len(data) + 1, 2_000_000))
+        piece = np.searchsorted(np.flatnonzero(ENDS_PIECE[raw]), self.starts)
+        parts = np.searchsorted(self.starts, np.arange(0, len(data) + 1, 500_000))
         cuts = np.unique(np.append(parts, len(self.starts)))
         self.hashes = np.concatenate([np.empty(0, np.uint64)] + [
             word_hashes(data[self.starts[a]:self.ends[b - 1]], SEPARATORS) for a, b in zip(cuts, cuts[1:])])
@@ -66,10 +68,10 @@ class Words:
 
     def texts(self) -> pa.Array:
         """The lower-cased words themselves."""
-        letters = SEPARATORS[np.frombuffer(self.data, np.uint8)]
+        raw = np.frombuffer(self.data, np.uint8)
         offsets = np.concatenate([[0], np.cumsum(self.ends - self.starts)]).astype(np.int32)
         return pa.StringArray.from_buffers(len(self.starts), pa.py_buffer(offsets),
-                                           pa.py_buffer((letters[letters > 0] - 1).astype(np.uint8)))
+                                           pa.py_buffer(LOWER_CASE[raw[IN_WORD[raw]]]))
 
 
 def frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
