@@ -5,10 +5,11 @@ may still be frequent, padded with nulls. Only windows are counted; a ROLLUP
 over their word columns then sums them to the counts of all shorter phrases,
 because each occurrence of a phrase starts exactly one window.
 
-A phrase is no more frequent than its rarest pair of neighbours. Pairs are
-therefore counted first, by a hash, and windows end where a pair is too rare.
-A hash that two pairs share can only make windows longer than needed, which
-costs time and changes no count of a frequent phrase.
+A phrase is no more frequent than its rarest word or pair of neighbours. Words
+and pairs are therefore counted first, by a hash, and windows end where one is
+too rare; at a rare word they are empty and count only towards the total. A
+hash that two pairs share can only make windows longer than needed, which costs
+time and changes no count of a frequent phrase.
 """
 
 from __future__ import annotations
@@ -30,8 +31,9 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 SEPARATORS = byte_table(PIECE_ENDS + b" \t")
 IN_WORD, ENDS_PIECE = SEPARATORS > 0, byte_table(PIECE_ENDS) == 0
 LOWER_CASE = (byte_table(b"") - 1).astype(np.uint8)
-# Bits of the broadcast set of frequent pairs (8 MB), whatever the size of the corpus.
-PAIR_BITS = 2 ** 26
+# Words and pairs are counted by hashes of 40 bits; the frequent ones are sent to every task as
+# a set of fixed size (8 MB), whatever the size of the corpus.
+HASH_BITS, SET_SIZE = 40, 2 ** 26
 # Text handled at once in a task, in bytes; only a single longer text exceeds it.
 SLICE_BYTES = 6_000_000
 
@@ -63,8 +65,9 @@ class Words:
         self.hashes = np.concatenate([np.empty(0, np.uint64)] + [
             word_hashes(data[self.starts[a]:self.ends[b - 1]], SEPARATORS) for a, b in zip(cuts, cuts[1:])])
         self.paired = piece[1:] == piece[:-1]
-        self.pairs = mix(self.hashes[:-1] * np.uint64(0x9FB21C651E98DF25) + self.hashes[1:]
-                         + np.uint64(zlib.crc32(lang.encode())))
+        seed, drop = np.uint64(zlib.crc32(lang.encode())), np.uint64(64 - HASH_BITS)
+        self.singles = (mix(self.hashes + seed) >> drop).astype(np.int64)
+        self.pairs = (mix(self.hashes[:-1] * np.uint64(0x9FB21C651E98DF25) + self.hashes[1:] + seed) >> drop).astype(np.int64)
 
     def texts(self) -> pa.Array:
         """The lower-cased words themselves."""
@@ -74,31 +77,33 @@ class Words:
                                            pa.py_buffer(LOWER_CASE[raw[IN_WORD[raw]]]))
 
 
-def frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
-    """A bit set that holds the hash of every pair of neighbours found ``min_count`` times, and few others."""
+def frequent_parts(texts: DataFrame, min_count: int) -> np.ndarray:
+    """A bit set of the hashes of all words and pairs of neighbours found ``min_count`` times, and of few others."""
     def count(batches):
         for lang, data in slices(batches):
             words = Words(lang, data)
-            pairs, n = np.unique(words.pairs[words.paired], return_counts=True)
-            yield pa.record_batch([pa.array(pairs.view(np.int64)), pa.array(n)], ["pair", "n"])
+            for parts in (words.singles, words.pairs[words.paired]):
+                part, n = np.unique(parts, return_counts=True)
+                yield pa.record_batch([pa.array(part), pa.array(n)], ["part", "n"])
 
-    frequent = (texts.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    frequent = (texts.mapInArrow(count, "part bigint, n bigint").groupBy("part").agg(F.sum("n").alias("n"))
                 .where(F.col("n") >= min_count))
-    return bit_set(frequent, F.pmod("pair", F.lit(PAIR_BITS)), PAIR_BITS)
+    return bit_set(frequent, F.col("part") % SET_SIZE, SET_SIZE)
 
 
 def padded_windows(texts: DataFrame, min_count: int, max_words: int) -> DataFrame:
     """``lang, w1, w2, ..., n``: the longest windows with their counts, one for each word position."""
     names = [f"w{i + 1}" for i in range(max_words)]
-    frequent = texts.sparkSession.sparkContext.broadcast(frequent_pairs(texts, min_count))
+    frequent = texts.sparkSession.sparkContext.broadcast(frequent_parts(texts, min_count))
 
     def windows(batches):
         for lang, data in slices(batches):
             words = Words(lang, data)
             if not len(words.starts):
                 continue
-            goes_on = words.paired & holds(frequent.value, (words.pairs % np.uint64(PAIR_BITS)).astype(np.int64))
-            key, length = words.hashes.copy(), np.ones(len(words.starts), np.int8)
+            goes_on = words.paired & holds(frequent.value, words.pairs % SET_SIZE)
+            length = holds(frequent.value, words.singles % SET_SIZE).astype(np.int8)
+            key = words.hashes * length.astype(np.uint64)
             for k in range(1, max_words):
                 longer = np.flatnonzero((length[:-k] == k) & goes_on[k - 1:])
                 length[longer] += 1
