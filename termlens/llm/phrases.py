@@ -5,10 +5,10 @@ may still be frequent, padded with nulls. Only windows are counted; a ROLLUP
 over their word columns then sums them to the counts of all shorter phrases,
 because each occurrence of a phrase starts exactly one window.
 
-A phrase is no more frequent than its rarest word or pair of neighbours. Words
-and pairs are therefore counted first, by a hash, and windows end where one is
-too rare; at a rare word they are empty and count only towards the total. A
-hash that two pairs share can only make windows longer than needed, which costs
+A phrase is no more frequent than its rarest word, pair or triple of neighbours.
+These are therefore counted first, by a hash, and windows end where one is too
+rare; at a rare word they are empty and count only towards the total. A hash
+that two of them share can only make windows longer than needed, which costs
 time and changes no count of a frequent phrase.
 """
 
@@ -31,7 +31,7 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 SEPARATORS = byte_table(PIECE_ENDS + b" \t")
 IN_WORD, ENDS_PIECE = SEPARATORS > 0, byte_table(PIECE_ENDS) == 0
 LOWER_CASE = (byte_table(b"") - 1).astype(np.uint8)
-# Words and pairs are counted by hashes of 40 bits; the frequent ones are sent to every task as
+# Words, pairs and triples are counted by hashes of 40 bits; the frequent ones are sent to every task as
 # a set of fixed size (8 MB), whatever the size of the corpus.
 HASH_BITS, SET_SIZE = 40, 2 ** 26
 # Text handled at once in a task, in bytes; only a single longer text exceeds it.
@@ -53,7 +53,11 @@ def slices(batches):
 
 
 class Words:
-    """The words of some text in order: where they stand, their hashes and which have a neighbour in their piece."""
+    """The words of some text in order: where they stand and their hashes.
+
+    ``runs`` holds, for one, two and three words from each word on, a shorter
+    hash of them and whether they stand in one piece.
+    """
 
     def __init__(self, lang: str, data: bytes):
         raw = np.frombuffer(data, np.uint8)
@@ -64,10 +68,10 @@ class Words:
         cuts = np.unique(np.append(parts, len(self.starts)))
         self.hashes = np.concatenate([np.empty(0, np.uint64)] + [
             word_hashes(data[self.starts[a]:self.ends[b - 1]], SEPARATORS) for a, b in zip(cuts, cuts[1:])])
-        self.paired = piece[1:] == piece[:-1]
-        seed, drop = np.uint64(zlib.crc32(lang.encode())), np.uint64(64 - HASH_BITS)
-        self.singles = (mix(self.hashes + seed) >> drop).astype(np.int64)
-        self.pairs = (mix(self.hashes[:-1] * np.uint64(0x9FB21C651E98DF25) + self.hashes[1:] + seed) >> drop).astype(np.int64)
+        run, self.runs = self.hashes + np.uint64(zlib.crc32(lang.encode())), []
+        for k in range(3):
+            run = mix(run if k == 0 else run[:-1] * np.uint64(0x9FB21C651E98DF25) + self.hashes[k:])
+            self.runs.append(((run >> np.uint64(64 - HASH_BITS)).astype(np.int64), piece[k:] == piece[:len(run)]))
 
     def texts(self) -> pa.Array:
         """The lower-cased words themselves."""
@@ -78,12 +82,11 @@ class Words:
 
 
 def frequent_parts(texts: DataFrame, min_count: int) -> np.ndarray:
-    """A bit set of the hashes of all words and pairs of neighbours found ``min_count`` times, and of few others."""
+    """A bit set of the hashes of all words, pairs and triples found ``min_count`` times, and of few others."""
     def count(batches):
         for lang, data in slices(batches):
-            words = Words(lang, data)
-            for parts in (words.singles, words.pairs[words.paired]):
-                part, n = np.unique(parts, return_counts=True)
+            for run, whole in Words(lang, data).runs:
+                part, n = np.unique(run[whole], return_counts=True)
                 yield pa.record_batch([pa.array(part), pa.array(n)], ["part", "n"])
 
     frequent = (texts.mapInArrow(count, "part bigint, n bigint").groupBy("part").agg(F.sum("n").alias("n"))
@@ -101,11 +104,10 @@ def padded_windows(texts: DataFrame, min_count: int, max_words: int) -> DataFram
             words = Words(lang, data)
             if not len(words.starts):
                 continue
-            goes_on = words.paired & holds(frequent.value, words.pairs % SET_SIZE)
-            length = holds(frequent.value, words.singles % SET_SIZE).astype(np.int8)
-            key = words.hashes * length.astype(np.uint64)
-            for k in range(1, max_words):
-                longer = np.flatnonzero((length[:-k] == k) & goes_on[k - 1:])
+            single, pair, triple = (whole & holds(frequent.value, run % SET_SIZE) for run, whole in words.runs)
+            length, key = single.astype(np.int8), words.hashes * single
+            for k in range(1, min(max_words, len(single))):
+                longer = np.flatnonzero((length[:-k] == k) & (pair if k == 1 else triple[k - 2:]))
                 length[longer] += 1
                 key[longer] = mix(key[longer] * np.uint64(0x9FB21C651E98DF25) + words.hashes[longer + k])
             _, at, n = np.unique(key + length.astype(np.uint64), return_index=True, return_counts=True)
