@@ -5,11 +5,10 @@ may still be frequent, padded with nulls. Only windows are counted; a ROLLUP
 over their word columns then sums them to the counts of all shorter phrases,
 because each occurrence of a phrase starts exactly one window.
 
-A phrase is no more frequent than its rarest word, pair or triple of neighbours.
-These are therefore counted first, by a hash, and windows end where one is too
-rare; at a rare word they are empty and count only towards the total. A hash
-that two of them share can only make windows longer than needed, which costs
-time and changes no count of a frequent phrase.
+A phrase is no more frequent than its rarest pair or triple of neighbours. These
+are therefore counted first, by a hash, and windows end where one is too rare.
+A hash that two of them share can only make windows longer than needed, which
+costs time and changes no count of a frequent phrase.
 """
 
 from __future__ import annotations
@@ -31,11 +30,11 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 SEPARATORS = byte_table(PIECE_ENDS + b" \t")
 IN_WORD, ENDS_PIECE = SEPARATORS > 0, byte_table(PIECE_ENDS) == 0
 LOWER_CASE = (byte_table(b"") - 1).astype(np.uint8)
-# Words, pairs and triples are counted by hashes of 40 bits; the frequent ones are sent to every task as
+# Pairs and triples are counted by hashes of 40 bits; the frequent ones are sent to every task as
 # a set of fixed size (8 MB), whatever the size of the corpus.
 HASH_BITS, SET_SIZE = 40, 2 ** 26
 # Text handled at once in a task, in bytes; only a single longer text exceeds it.
-SLICE_BYTES = 6_000_000
+SLICE_BYTES = 4_000_000
 
 
 def slices(batches):
@@ -55,7 +54,7 @@ def slices(batches):
 class Words:
     """The words of some text in order: where they stand and their hashes.
 
-    ``runs`` holds, for one, two and three words from each word on, a shorter
+    ``runs`` holds, for the two and the three words from each word on, a shorter
     hash of them and whether they stand in one piece.
     """
 
@@ -69,8 +68,8 @@ class Words:
         self.hashes = np.concatenate([np.empty(0, np.uint64)] + [
             word_hashes(data[self.starts[a]:self.ends[b - 1]], SEPARATORS) for a, b in zip(cuts, cuts[1:])])
         run, self.runs = self.hashes + np.uint64(zlib.crc32(lang.encode())), []
-        for k in range(3):
-            run = mix(run if k == 0 else run[:-1] * np.uint64(0x9FB21C651E98DF25) + self.hashes[k:])
+        for k in (1, 2):
+            run = mix(run[:-1] * np.uint64(0x9FB21C651E98DF25) + self.hashes[k:])
             self.runs.append(((run >> np.uint64(64 - HASH_BITS)).astype(np.int64), piece[k:] == piece[:len(run)]))
 
     def texts(self) -> pa.Array:
@@ -82,7 +81,7 @@ class Words:
 
 
 def frequent_parts(texts: DataFrame, min_count: int) -> np.ndarray:
-    """A bit set of the hashes of all words, pairs and triples found ``min_count`` times, and of few others."""
+    """A bit set of the hashes of all pairs and triples found ``min_count`` times, and of few others."""
     def count(batches):
         for lang, data in slices(batches):
             for run, whole in Words(lang, data).runs:
@@ -104,9 +103,9 @@ def padded_windows(texts: DataFrame, min_count: int, max_words: int) -> DataFram
             words = Words(lang, data)
             if not len(words.starts):
                 continue
-            single, pair, triple = (whole & holds(frequent.value, run % SET_SIZE) for run, whole in words.runs)
-            length, key = single.astype(np.int8), words.hashes * single
-            for k in range(1, min(max_words, len(single))):
+            pair, triple = (whole & holds(frequent.value, run % SET_SIZE) for run, whole in words.runs)
+            length, key = np.ones(len(words.hashes), np.int8), words.hashes.copy()
+            for k in range(1, min(max_words, len(length))):
                 longer = np.flatnonzero((length[:-k] == k) & (pair if k == 1 else triple[k - 2:]))
                 length[longer] += 1
                 key[longer] = mix(key[longer] * np.uint64(0x9FB21C651E98DF25) + words.hashes[longer + k])
