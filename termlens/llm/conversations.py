@@ -39,12 +39,15 @@ def prefix_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     however long a conversation is.
     """
     turn_type = turns.schema["turn"].dataType
+    # A hash, because Spark skips a repartition by the id itself where both parts of the union seem to
+    # be dealt by it, although the parts' partitions may have been merged differently.
+    by_conversation = F.xxhash64("conv_id")
     rows = (conversations.where("conv_id IS NOT NULL").select(F.col("conv_id").cast("long").alias("conv_id")).distinct()
             .select("conv_id", F.lit(0).alias("part"), F.lit(None).cast(turn_type).alias("turn"), F.lit("").alias("role"), F.lit("").alias("text"))
             .unionByName(turns.where("conv_id IS NOT NULL").select(
                 F.col("conv_id").cast("long").alias("conv_id"), F.lit(1).alias("part"), "turn",
                 F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")))
-            .repartition("conv_id").sortWithinPartitions("conv_id", "part", F.asc_nulls_first("turn"), "role", "text"))
+            .repartition(by_conversation).sortWithinPartitions("conv_id", "part", F.asc_nulls_first("turn"), "role", "text"))
 
     def digests(batches):
         held = None
