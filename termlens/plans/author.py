@@ -23,7 +23,7 @@ from termlens.plans.inputs import (
     original_posts, places, roster, stop_words,
 )
 from termlens.plans.reports import write_report
-from termlens.session import work_path
+from termlens.sources.outputs import output_path
 
 
 def author_corpus(spark: SparkSession, folder: str, enriched: DataFrame | None = None) -> A.Corpus:
@@ -138,25 +138,25 @@ def group_totals_by_author(spark: SparkSession, folder: str) -> DataFrame:
 def top_words_by_author(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most used cleaned words of each author, written as a CSV report."""
     report = A.top_terms(clean_word_counts_by_author(spark, folder), "word")
-    return write_report(report, work_path(spark, "reports", "top_words_by_author"))
+    return write_report(report, output_path(spark, folder, "reports", "top_words_by_author"))
 
 
 def top_bigrams_by_author(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most used cleaned bigrams of each author, with the pre-exclusion pair total."""
     report = A.top_terms(clean_bigram_counts_by_author(spark, folder), "bigram", keep_total=True)
-    return write_report(report, work_path(spark, "reports", "top_bigrams_by_author"))
+    return write_report(report, output_path(spark, folder, "reports", "top_bigrams_by_author"))
 
 
 def tfidf_words_by_author(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most distinctive cleaned words of each author (each author one document)."""
     report = A.tfidf_report(clean_word_counts_by_author(spark, folder), "word")
-    return write_report(report, work_path(spark, "reports", "tfidf_words_by_author"))
+    return write_report(report, output_path(spark, folder, "reports", "tfidf_words_by_author"))
 
 
 def tfidf_bigrams_by_author(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most distinctive cleaned bigrams of each author."""
     report = A.tfidf_report(clean_bigram_counts_by_author(spark, folder), "bigram")
-    return write_report(report, work_path(spark, "reports", "tfidf_bigrams_by_author"))
+    return write_report(report, output_path(spark, folder, "reports", "tfidf_bigrams_by_author"))
 
 
 def word_chart_data_by_author(spark: SparkSession, folder: str) -> DataFrame:

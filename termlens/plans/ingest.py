@@ -20,8 +20,9 @@ from termlens.plans.inputs import (
 )
 from termlens.sources.checkpoint import read_checkpoint, write_checkpoint
 from termlens.sources.csv import read_csv_strings, write_csv
-from termlens.sources.tables import POSTS_COLUMNS
-from termlens.session import work_path
+from termlens.sources.outputs import output_path, read_if_written, resumable_state, source_files
+from termlens.sources.tables import POSTS_COLUMNS, POSTS_SCHEMA, table_path
+from termlens.session import materialize, saved_table
 
 
 def upsert_exports(current: DataFrame | None, exports: DataFrame) -> DataFrame:
@@ -70,17 +71,27 @@ def quarantine_reasons(posts: DataFrame, officials: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def validate_raw_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw posts row checked; failures listed with a reason code."""
-    return quarantine_reasons(raw_posts(spark, folder), roster(spark, folder))
-
-
 def valid_rows(posts: DataFrame, officials: DataFrame) -> DataFrame:
     """The rows that pass every check, which continue to the current posts table."""
     bad = quarantine_reasons(posts, officials).select("post_id", "snapshot").distinct()
     return posts.join(bad, ["post_id", "snapshot"], "left_anti")
 
 
+def validate_raw_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw posts row checked; failures listed with a reason code.
+
+    The list is saved as the quarantine table, and the rows that pass every
+    check go on to a table of current posts beside it.
+    """
+    posts, officials = raw_posts(spark, folder), roster(spark, folder)
+    quarantine, valid = (output_path(spark, folder, "validated", t) for t in ("quarantine", "current_posts"))
+    write_checkpoint(quarantine_reasons(posts, officials), quarantine)
+    reasons = read_checkpoint(spark, quarantine)
+    failed = reasons.select("post_id", "snapshot").distinct()
+    write_checkpoint(upsert_exports(None, posts.join(failed, ["post_id", "snapshot"], "left_anti")).select(*POSTS_COLUMNS), valid)
+    return reasons
+
+
 # ---- stepwise ingest ---------------------------------------------------------
 
 LOG_SCHEMA = T.StructType([
@@ -169,8 +180,11 @@ def ingest_current(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def resume_snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest every export stepwise with a durable progress log; return the log."""
-    state = work_path(spark, "ingest")
+    """Ingest every export stepwise with a durable progress log; return the log.
+
+    Log and current table keep their place, so the next run applies only new exports.
+    """
+    state = resumable_state(spark, output_path(spark, folder, "ingest"), table_path(folder, "posts"))
     ingest_exports(spark, raw_posts(spark, folder), state)
     return ingest_log(spark, state).select(*[f.name for f in LOG_SCHEMA.fields])
 
@@ -182,33 +196,46 @@ ENRICHED_COLUMNS = ["speaker", "post_id", "snapshot", "collected_at", "created_a
                     "governor", "date_assumed_office", "party_affiliation", "party_abbrev"]
 
 
-def prepare(spark: SparkSession, folder: str, out_dir: str, show_audits: bool = True) -> DataFrame:
+def prepare(posts: DataFrame, officials: DataFrame, out_dir: str, show_audits: bool = True) -> DataFrame:
     """Parse, enrich, label and persist the current posts; return the saved table.
 
-    Writes the typed table to ``out_dir/enriched`` and the same rows as
-    headed CSV (null as NA) to ``out_dir/enriched_csv``, and prints the
-    missing-party and party-conflict audits.
+    Puts the typed table at ``out_dir/enriched`` and the same rows as headed
+    CSV (null as NA) at ``out_dir/enriched_csv``, in the place of earlier
+    ones, and prints the missing-party and party-conflict audits.
     """
-    current = current_posts(spark, folder)
-    officials = roster(spark, folder)
+    current = saved_table(latest_capture(posts))
     if show_audits:
         missing_party_counts(current).orderBy("state").show(100, truncate=False)
         party_conflicts(current, officials).orderBy("post_id").show(20, truncate=False)
-    enriched = enrich_with_roster(current, officials).select(*ENRICHED_COLUMNS)
-    write_checkpoint(enriched, f"{out_dir}/enriched")
-    saved = read_checkpoint(spark, f"{out_dir}/enriched")
+    write_checkpoint(enrich_with_roster(current, officials).select(*ENRICHED_COLUMNS), f"{out_dir}/enriched")
+    saved = read_checkpoint(posts.sparkSession, f"{out_dir}/enriched")
     write_csv(saved, f"{out_dir}/enriched_csv")
     return saved
 
 
 def prepare_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched posts table, written for later jobs and returned; prints both party audits."""
-    return prepare(spark, folder, work_path(spark, "prepare"))
+    out_dir = output_path(spark, folder, "prepared")
+    files = materialize(source_files(spark, table_path(folder, "posts"), table_path(folder, "officials")))
+    saved = prepare(raw_posts(spark, folder), roster(spark, folder), out_dir)
+    write_checkpoint(files, f"{out_dir}/sources")
+    return saved
+
+
+def prepared_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that :func:`prepare_posts` saved; it is prepared now if missing or if its sources have changed since."""
+    out_dir = output_path(spark, folder, "prepared")
+    made_from = read_if_written(spark, f"{out_dir}/sources")
+    if made_from is not None:
+        files = source_files(spark, table_path(folder, "posts"), table_path(folder, "officials"))
+        if made_from.exceptAll(files).isEmpty() and files.exceptAll(made_from).isEmpty():
+            return read_checkpoint(spark, f"{out_dir}/enriched")
+    return prepare_posts(spark, folder)
 
 
 def enriched_checkpoint_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched table saved as a typed checkpoint and reloaded by a separate read."""
-    path = work_path(spark, "checkpoint", "enriched")
+    path = output_path(spark, folder, "roundtrip", "enriched")
     write_checkpoint(enriched_posts(spark, folder).select(*ENRICHED_COLUMNS), path)
     reloaded = read_checkpoint(spark, path)
     return reloaded.select("speaker", "post_id", "created_at", "governor", "party_affiliation", "text",
@@ -226,7 +253,7 @@ def iso_utc(ts: F.Column) -> F.Column:
 
 def enriched_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched posts exported as one headed CSV data set and read back as written: a null is ``NA``."""
-    path = work_path(spark, "export", "enriched_csv")
+    path = output_path(spark, folder, "export", "enriched_csv")
     enriched = enriched_posts(spark, folder).select(*ENRICHED_COLUMNS)
     text_cols = [iso_utc(F.col(c)).alias(c) if c in ("collected_at", "created_at") else F.col(c).cast("string").alias(c)
                  for c in ENRICHED_COLUMNS]
@@ -240,6 +267,11 @@ def read_posts_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_strings(spark, path, POSTS_COLUMNS)
 
 
+def typed_posts(text_posts: DataFrame) -> DataFrame:
+    """Posts read as text, with the column types of the posts table."""
+    return text_posts.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in POSTS_SCHEMA.fields])
+
+
 # ---- reference SQL (DuckDB) ---------------------------------------------------
 
 MERGE_SNAPSHOT_POSTS_SQL = "WITH " + CURRENT_POSTS_SQL + """

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termlens.plans import analysis as A
 from termlens.plans.inputs import ANALYSIS_COLUMNS, enriched_posts, original_posts, stop_words
 from termlens.plans.reports import write_report
-from termlens.session import work_path
+from termlens.sources.outputs import output_path
 
 
 def party_corpus(spark: SparkSession, folder: str, enriched: DataFrame | None = None) -> A.Corpus:
@@ -32,25 +32,25 @@ def clean_bigram_counts_by_party(spark: SparkSession, folder: str) -> DataFrame:
 def top_words_by_party(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most used cleaned words of each party, written as a CSV report."""
     report = A.top_terms(clean_word_counts_by_party(spark, folder), "word")
-    return write_report(report, work_path(spark, "reports", "top_words_by_party"))
+    return write_report(report, output_path(spark, folder, "reports", "top_words_by_party"))
 
 
 def top_bigrams_by_party(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most used cleaned bigrams of each party, with the pre-exclusion pair total."""
     report = A.top_terms(clean_bigram_counts_by_party(spark, folder), "bigram", keep_total=True)
-    return write_report(report, work_path(spark, "reports", "top_bigrams_by_party"))
+    return write_report(report, output_path(spark, folder, "reports", "top_bigrams_by_party"))
 
 
 def tfidf_words_by_party(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most distinctive cleaned words of each party (each party one document)."""
     report = A.tfidf_report(clean_word_counts_by_party(spark, folder), "word")
-    return write_report(report, work_path(spark, "reports", "tfidf_words_by_party"))
+    return write_report(report, output_path(spark, folder, "reports", "tfidf_words_by_party"))
 
 
 def tfidf_bigrams_by_party(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most distinctive cleaned bigrams of each party."""
     report = A.tfidf_report(clean_bigram_counts_by_party(spark, folder), "bigram")
-    return write_report(report, work_path(spark, "reports", "tfidf_bigrams_by_party"))
+    return write_report(report, output_path(spark, folder, "reports", "tfidf_bigrams_by_party"))
 
 
 def word_chart_data_by_party(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from termlens.sources.csv import read_csv_strings, write_csv
 
 
 def write_report(df: DataFrame, path: str) -> DataFrame:
-    """Write a bounded report as one headed CSV file (overwriting) and return it read back.
+    """Write a bounded report as one headed CSV file in its place and return it read back.
 
     Values come back with their original types; doubles survive exactly
     because they are written in shortest round-trip form.

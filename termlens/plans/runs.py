@@ -2,76 +2,100 @@
 
 Each run tokenizes the original posts once, materializes the cleaned word
 and bigram tables and their weights once, and writes four headed CSV
-reports plus two chart-data tables (Parquet), overwriting earlier outputs.
+reports plus two chart-data tables (Parquet), each in the place of the
+output of an earlier run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from functools import reduce
 
-from termlens.operators.ranking import chart_positions, top_by_score
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from termlens.operators.ranking import chart_positions, count_order, top_by_score
 from termlens.plans import analysis as A
-from termlens.plans.ingest import prepare
+from termlens.plans.ingest import prepare, prepared_posts, read_posts_csv, typed_posts
 from termlens.plans.inputs import original_posts, places, roster, stop_words
-from termlens.session import work_path
+from termlens.plans.reports import write_report
 from termlens.sources.checkpoint import read_checkpoint, write_checkpoint
-from termlens.sources.csv import write_csv
-
-RUN_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.StructField("row_count", T.LongType())])
-
-
-def run_analysis(spark: SparkSession, enriched: DataFrame, grouping: A.Grouping, folder: str,
-                 out_dir: str, suffix: str) -> DataFrame:
-    """Write the six outputs of one analysis under ``out_dir``; return (report, row_count)."""
-    ents = grouping.entities
-    corpus = A.build_corpus(original_posts(enriched), grouping, stop_words(spark, folder),
-                            places(spark, folder) if ents else None, roster(spark, folder) if ents else None)
-    words = A.clean_word_counts(corpus)
-    bigrams = A.clean_bigram_counts(corpus)
-    w_words = A.weighted_terms(words, "word")
-    w_bigrams = A.weighted_terms(bigrams, "bigram")
-    g = [A.GROUP]
-    chosen_words = top_by_score(w_words, g, "word", 15, 10)
-    outputs = {
-        f"top_words_by_{suffix}": (A.top_terms(words, "word"), "csv"),
-        f"top_bigrams_by_{suffix}": (A.top_terms(bigrams, "bigram", keep_total=True), "csv"),
-        f"tfidf_words_by_{suffix}": (chosen_words.select(A.GROUP, "word", "n", "total", "tf", "idf", "tf_idf"), "csv"),
-        f"tfidf_bigrams_by_{suffix}": (top_by_score(w_bigrams, g, "bigram", 15, 10)
-                                       .select(A.GROUP, "bigram", "n", "total", "tf", "idf", "tf_idf"), "csv"),
-        f"word_chart_data_by_{suffix}": (chart_positions(chosen_words.select(A.GROUP, "word", "tf_idf"), A.GROUP, "word")
-                                         .select(A.GROUP, "word", "tf_idf", "facet", "position"), "table"),
-        f"bigram_chart_data_by_{suffix}": (chart_positions(top_by_score(w_bigrams, g, "bigram", 10, 10)
-                                                           .select(A.GROUP, "bigram", "tf_idf"), A.GROUP, "bigram")
-                                           .select(A.GROUP, "bigram", "tf_idf", "facet", "position"), "table"),
+from termlens.sources.csv import read_csv_inferred
+from termlens.sources.outputs import output_path
+
+
+def run_analysis(enriched: DataFrame, grouping: A.Grouping, out_dir: str, stop_words: DataFrame,
+                 places: DataFrame | None = None, officials: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Write the six outputs of one analysis under ``out_dir``; return each by name, as saved."""
+    corpus = A.build_corpus(original_posts(enriched), grouping, stop_words, places, officials)
+    words, bigrams = A.clean_word_counts(corpus), A.clean_bigram_counts(corpus)
+    w_words, w_bigrams = A.weighted_terms(words, "word"), A.weighted_terms(bigrams, "bigram")
+    best = lambda weighted, term, pool: top_by_score(weighted, [A.GROUP], term, pool, 10)
+    report = lambda chosen, term: chosen.select(A.GROUP, term, "n", "total", "tf", "idf", "tf_idf")
+    chart = lambda chosen, term: (chart_positions(chosen.select(A.GROUP, term, "tf_idf"), A.GROUP, term)
+                                  .select(A.GROUP, term, "tf_idf", "facet", "position"))
+    reports = {
+        "top_words": A.top_terms(words, "word"),
+        "top_bigrams": A.top_terms(bigrams, "bigram", keep_total=True),
+        "tfidf_words": report(best(w_words, "word", 15), "word"),
+        "tfidf_bigrams": report(best(w_bigrams, "bigram", 15), "bigram"),
     }
-    counts = []
-    for name, (df, kind) in outputs.items():
-        path = f"{out_dir}/{name}"
-        if kind == "csv":
-            write_csv(df, path, single_file=True)
-        else:
-            write_checkpoint(df.coalesce(1), path)
-        counts.append((name, read_checkpoint(spark, path).count() if kind == "table" else
-                       spark.read.option("header", "true").option("multiLine", "true")
-                       .option("escape", '"').csv(path).count()))
+    charts = {
+        "word_chart_data": chart(best(w_words, "word", 15), "word"),
+        "bigram_chart_data": chart(best(w_bigrams, "bigram", 10), "bigram"),
+    }
+    saved = {}
+    for name, df in reports.items():
+        saved[f"{name}_by_{grouping.name}"] = write_report(df, f"{out_dir}/{name}_by_{grouping.name}")
+    for name, df in charts.items():
+        path = f"{out_dir}/{name}_by_{grouping.name}"
+        write_checkpoint(df.coalesce(1), path)
+        saved[f"{name}_by_{grouping.name}"] = read_checkpoint(df.sparkSession, path)
     corpus.tokenized.unpersist()
-    return spark.createDataFrame(counts, RUN_SCHEMA)
+    return saved
 
 
-def _prepared(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, str]:
-    base = work_path(spark, name)
-    prepare(spark, folder, base, show_audits=False)
-    return read_checkpoint(spark, f"{base}/enriched"), base
+def sizes(outputs: dict[str, DataFrame]) -> DataFrame:
+    """``report, row_count`` of each output."""
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.lit(name).alias("report"), F.count("*").alias("row_count")) for name, df in outputs.items()])
 
 
 def author_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Prepare the enriched table, then run the whole per-author analysis from it."""
-    enriched, base = _prepared(spark, folder, "author_run")
-    return run_analysis(spark, enriched, A.by_author(), folder, f"{base}/reports", "author")
+    """Run the whole per-author analysis from the saved enriched table; list its outputs."""
+    return sizes(run_analysis(prepared_posts(spark, folder), A.by_author(), output_path(spark, folder, "analysis"),
+                              stop_words(spark, folder), places(spark, folder), roster(spark, folder)))
 
 
 def party_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Prepare the enriched table, then run the whole per-party analysis from it."""
-    enriched, base = _prepared(spark, folder, "party_run")
-    return run_analysis(spark, enriched, A.by_party(), folder, f"{base}/reports", "party")
+    """Run the whole per-party analysis from the saved enriched table; list its outputs."""
+    return sizes(run_analysis(prepared_posts(spark, folder), A.by_party(), output_path(spark, folder, "analysis"),
+                              stop_words(spark, folder)))
+
+
+def project_run(spark: SparkSession, posts_csv: str, roster_csv: str, places: DataFrame, stop_words: DataFrame,
+                out_dir: str) -> DataFrame:
+    """The whole project, from headed CSV sources to every report.
+
+    Reads the posts as text and the roster with inferred types, prints the
+    party audits, saves the enriched posts, and runs both analyses from the
+    saved table. All outputs lie under ``out_dir``; a second run, also from
+    other sources, replaces each of them.
+
+    Returns the rows of the eight reports: ``report, speaker, term, place, n,
+    tf_idf``. ``place`` counts a speaker's terms of a report in count order;
+    reports by count have no ``tf_idf``.
+    """
+    posts = typed_posts(read_posts_csv(spark, posts_csv))
+    officials = read_csv_inferred(spark, roster_csv).withColumn("date_assumed_office", F.col("date_assumed_office").cast("string"))
+    enriched = prepare(posts, officials, out_dir)
+    outputs = (run_analysis(enriched, A.by_author(), f"{out_dir}/reports", stop_words, places, officials)
+               | run_analysis(enriched, A.by_party(), f"{out_dir}/reports", stop_words))
+
+    def rows(name: str, df: DataFrame) -> DataFrame:
+        term = "bigram" if "bigram" in df.columns else "word"
+        place = F.row_number().over(Window.partitionBy(A.GROUP).orderBy(*count_order(term)))
+        score = F.col("tf_idf") if "tf_idf" in df.columns else F.lit(None)
+        return df.select(F.lit(name).alias("report"), A.GROUP, F.col(term).alias("term"), place.cast("int").alias("place"),
+                         "n", score.cast("double").alias("tf_idf"))
+
+    return reduce(DataFrame.unionByName, [rows(n, df) for n, df in outputs.items() if "chart" not in n])

@@ -7,14 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from termlens.plans import analysis as A
 from termlens.plans.ingest import ENRICHED_COLUMNS, MERGE_SNAPSHOT_POSTS_SQL, PREPARE_POSTS_SQL
 from termlens.plans.inputs import CREATED_TS_SQL, ENRICHED_POSTS_SQL, fill_sql, roster, stop_words
-from termlens.session import work_path
+from termlens.sources.outputs import output_path, resumable_state
 from termlens.sources.tables import POSTS_COLUMNS, table_path
 from termlens.streaming import jobs as S
 
 
+def stream_state(spark: SparkSession, folder: str, job: str, *static: str) -> str:
+    """Where a job keeps its progress and tables, so that its next run goes on from there.
+
+    ``static`` names the fixed tables that its saved rows depend on.
+    """
+    return resumable_state(spark, output_path(spark, folder, "streams", job),
+                           *[table_path(folder, t) for t in ("posts", *static)])
+
+
 def stream_current_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The current posts table kept up to date from the stream, upserting by post_id."""
-    state = work_path(spark, "stream", "current_posts")
+    state = stream_state(spark, folder, "current_posts")
     S.run_current_posts(S.posts_stream(spark, table_path(folder, "posts")), state)
     return S.read_current_posts(spark, state).select(
         "post_id", "snapshot", "collected_at", "created_at", "screen_name", "text", "retweet_text",
@@ -24,7 +33,7 @@ def stream_current_posts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_enriched_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched posts maintained from the stream with the roster read once."""
     from termlens.operators.enrich import enrich_with_roster
-    state = work_path(spark, "stream", "enriched_posts")
+    state = stream_state(spark, folder, "enriched_posts", "officials")
     ro = roster(spark, folder)
     S.run_enriched_posts(S.posts_stream(spark, table_path(folder, "posts")), ro, state)
     schema = enrich_with_roster(spark.createDataFrame([], S.POSTS_SCHEMA), ro).select(*ENRICHED_COLUMNS).schema
@@ -34,28 +43,28 @@ def stream_enriched_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_quarantine_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows failing validation as they stream in, one per failed check."""
-    state = work_path(spark, "stream", "quarantine")
+    state = stream_state(spark, folder, "quarantine", "officials")
     S.run_quarantine(S.posts_stream(spark, table_path(folder, "posts")), roster(spark, folder), state)
     return S.read_quarantine(spark, state)
 
 
 def stream_hourly_posts_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct posts per account per UTC creation hour, with late and repeated rows."""
-    state = work_path(spark, "stream", "hourly_posts")
+    state = stream_state(spark, folder, "hourly_posts")
     S.run_hourly_posts(S.posts_stream(spark, table_path(folder, "posts")), state)
     return S.read_hourly_posts(spark, state)
 
 
 def stream_word_counts_by_party(spark: SparkSession, folder: str) -> DataFrame:
     """Running cleaned word counts per party, each post counted once (its latest capture)."""
-    state = work_path(spark, "stream", "party_words")
+    state = stream_state(spark, folder, "party_words", "officials")
     S.run_party_word_deltas(S.posts_stream(spark, table_path(folder, "posts")), roster(spark, folder), state)
     return S.read_party_word_counts(spark, state, stop_words(spark, folder), by_day=False)
 
 
 def stream_daily_word_counts_by_party(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned word counts per party and UTC creation day from the stream."""
-    state = work_path(spark, "stream", "party_daily_words")
+    state = stream_state(spark, folder, "party_daily_words", "officials")
     S.run_party_word_deltas(S.posts_stream(spark, table_path(folder, "posts")), roster(spark, folder), state)
     return S.read_party_word_counts(spark, state, stop_words(spark, folder), by_day=True)
 

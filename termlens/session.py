@@ -52,6 +52,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, the same for every session that shares the setting.
+
+    A session without the setting has only its own checkpoint folder.
+    """
+    return (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+            or checkpoint_root(spark))
+
+
 def work_path(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     """A folder under the shared checkpoint root for one job's outputs.
 

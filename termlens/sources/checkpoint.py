@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termlens.sources.outputs import replace_output
+
 
 def write_checkpoint(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, which must not exist yet (nothing is replaced)."""
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Write ``df`` as Parquet in the place of whatever ``path`` holds."""
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    replace_output(df.sparkSession, path, writer.parquet)
 
 
 def read_checkpoint(spark: SparkSession, path: str) -> DataFrame:

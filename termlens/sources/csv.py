@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from termlens.sources.outputs import replace_output
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 _COMMON = {
@@ -29,18 +31,17 @@ _COMMON = {
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as headed CSV under ``path``, which must not exist yet (nothing is replaced).
+    """Write ``df`` as headed CSV in the place of whatever ``path`` holds.
 
     ``single_file`` coalesces to one part; use it only for bounded reports.
     """
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("errorifexists")
-        .options(**_COMMON)
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("quoteAll", "false")
-        .option("emptyValue", '""')
-        .csv(path))
+    writer = (out.write.options(**_COMMON)
+              .option("ignoreLeadingWhiteSpace", "false")
+              .option("ignoreTrailingWhiteSpace", "false")
+              .option("quoteAll", "false")
+              .option("emptyValue", '""'))
+    replace_output(df.sparkSession, path, writer.csv)
 
 
 def read_csv_strings(spark: SparkSession, path: str, columns: list[str], nulls: bool = True) -> DataFrame:

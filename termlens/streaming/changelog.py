@@ -6,19 +6,26 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termlens.sources.outputs import write_once
 
-def batch_writer(path: str, transform=None):
-    """A ``foreachBatch`` function writing each batch under ``path/batch_id=<id>``.
 
-    Replaying a batch id overwrites its folder, which makes the sink
-    idempotent under Structured Streaming's at-least-once batch replay.
-    """
+def batch_writer(path: str, transform=None):
+    """A ``foreachBatch`` function writing each batch under ``path/batch_id=<id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform is not None else batch
-        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        log_batch(out, path, batch_id)
     return write
 
 
+def log_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch's rows to the log at ``path``.
+
+    A batch may be replayed after a stop. One that was logged, always whole,
+    is left as it is, so that a replay neither loses nor doubles rows.
+    """
+    write_once(rows.sparkSession, f"{path}/batch_id={batch_id}", rows.write.parquet)
+
+
 def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
     """All batches of a change log with their ``batch_id`` (empty when nothing was written)."""
     try:

@@ -22,7 +22,7 @@ from termlens.operators.lexicons import exclude_words, lexicon_bound
 from termlens.operators.tokens import explode_words, tokenize_posts
 from termlens.plans.ingest import ENRICHED_COLUMNS, quarantine_reasons
 from termlens.sources.tables import POSTS_SCHEMA
-from termlens.streaming.changelog import batch_writer, latest_by_key, read_log
+from termlens.streaming.changelog import batch_writer, latest_by_key, log_batch, read_log
 
 
 def posts_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -96,10 +96,10 @@ def run_quarantine(stream: DataFrame, roster: DataFrame, state_dir: str) -> None
 
     def route(batch: DataFrame, batch_id: int) -> None:
         reasons = quarantine_reasons(batch, static_roster)
-        reasons.write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch_id={batch_id}")
+        log_batch(reasons, f"{state_dir}/quarantine", batch_id)
         bad = reasons.select("post_id", "snapshot").distinct()
         good = batch.join(bad, ["post_id", "snapshot"], "left_anti")
-        latest_capture(good).write.mode("overwrite").parquet(f"{state_dir}/changes/batch_id={batch_id}")
+        log_batch(latest_capture(good), f"{state_dir}/changes", batch_id)
 
     _run(stream.writeStream.foreachBatch(route), f"{state_dir}/checkpoint")
 
