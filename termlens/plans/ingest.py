@@ -14,6 +14,7 @@ from termlens.functions.times import parse_created_at as parse_time, trim_space
 from termlens.operators.audit import missing_party_counts, party_conflicts
 from termlens.operators.current import latest_capture
 from termlens.operators.enrich import enrich_with_roster
+from termlens.operators.history import add_export, applied_exports, read_history, versions
 from termlens.operators.joins import checked_broadcast
 from termlens.plans.inputs import (
     CREATED_TS_SQL, CURRENT_POSTS_SQL, ENRICHED_POSTS_SQL, current_posts, enriched_posts, raw_posts, roster,
@@ -189,6 +190,26 @@ def resume_snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_log(spark, state).select(*[f.name for f in LOG_SCHEMA.fields])
 
 
+# The columns whose change makes a new version of a post.
+VERSIONED_COLUMNS = ["screen_name", "created_at", "text", "retweet_text", "retweet_count", "favorite_count", "lang", "state",
+                     "abbreviation", "party_affiliation", "date_assumed_office", "office_title"]
+
+
+def posts_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every post's versions over all exports, with the period in which each held.
+
+    The history table keeps its place; each run fits in the exports that it lacks.
+    """
+    state = resumable_state(spark, output_path(spark, folder, "history"), table_path(folder, "posts"))
+    posts, done = raw_posts(spark, folder), applied_exports(spark, state)
+    # One small row for each export.
+    for export in sorted({r.snapshot for r in posts.select("snapshot").distinct().collect()} - set(done)):
+        add_export(posts.where(F.col("snapshot") == export), export, state)
+    history = read_history(spark, state)
+    history = versions(posts) if history is None else history
+    return history.select("post_id", "version", "valid_from", "valid_to", "captures", *VERSIONED_COLUMNS)
+
+
 # ---- enrichment --------------------------------------------------------------
 
 ENRICHED_COLUMNS = ["speaker", "post_id", "snapshot", "collected_at", "created_at", "screen_name", "text",
@@ -296,3 +317,18 @@ SELECT post_id, snapshot, reason FROM (
              AND o.party_affiliation <> p.party_affiliation) THEN 'party_conflict' END]) AS reason
   FROM checked p)
 WHERE reason IS NOT NULL"""
+
+POSTS_VERSION_HISTORY_SQL = """
+WITH captures AS (SELECT DISTINCT * FROM posts),
+marked AS (
+  SELECT *, {values} AS vals, lag({values}) OVER w AS earlier, row_number() OVER w AS rn FROM captures
+  WINDOW w AS (PARTITION BY post_id ORDER BY collected_at, snapshot)),
+numbered AS (
+  SELECT *, sum(CASE WHEN rn > 1 AND vals IS NOT DISTINCT FROM earlier THEN 0 ELSE 1 END)
+              OVER (PARTITION BY post_id ORDER BY collected_at, snapshot) AS version FROM marked),
+periods AS (
+  SELECT post_id, version, min(CAST(collected_at AT TIME ZONE 'UTC' AS TIMESTAMP)) AS valid_from, count(*) AS captures, any_value(vals) AS vals
+  FROM numbered GROUP BY post_id, version)
+SELECT post_id, CAST(version AS INTEGER) AS version, valid_from,
+       lead(valid_from) OVER (PARTITION BY post_id ORDER BY version) AS valid_to, captures, unnest(vals) FROM periods
+""".replace("{values}", "struct_pack(" + ", ".join(f"{c} := {c}" for c in VERSIONED_COLUMNS) + ")")
