@@ -71,11 +71,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, group: str, damping: float = 0.85, tolerance: float = 1e-10,
-             check_every: int = 5, max_iterations: int = 2000) -> DataFrame:
+             check_every: int = 5, max_iterations: int = 2000, nodes: DataFrame | None = None) -> DataFrame:
     """PageRank per ``group`` over weighted directed edges (``src``, ``dst``, ``weight``).
 
-    Teleport is uniform over each group's nodes (every node here has an
-    out-edge); transitions are proportional to edge weight. Iterates until
+    Teleport is uniform over each group's nodes; transitions are proportional
+    to edge weight. ``nodes`` (``group``, ``node``) lists all nodes where some
+    have no out-edge: these pass their score evenly to all nodes. Iterates until
     no score changes by more than ``tolerance`` between two iterations,
     checking (and checkpointing) every ``check_every`` iterations.
     Returns ``group``, ``node``, ``score``.
@@ -83,7 +84,8 @@ def pagerank(edges: DataFrame, group: str, damping: float = 0.85, tolerance: flo
     out_w = edges.groupBy(group, "src").agg(F.sum("weight").alias("__out"))
     links = materialize(edges.join(out_w, [group, "src"]).select(
         group, "src", "dst", (F.col("weight") / F.col("__out")).alias("__p")))
-    nodes = links.select(group, F.col("src").alias("node")).distinct()
+    sinks = nodes is not None
+    nodes = nodes.distinct() if sinks else links.select(group, F.col("src").alias("node")).distinct()
     sizes = nodes.groupBy(group).agg(F.count("*").alias("__n"))
     ranks = materialize(nodes.join(sizes, group).select(group, "node", (1.0 / F.col("__n")).alias("score"), "__n"))
     done = 0
@@ -101,5 +103,10 @@ def pagerank(edges: DataFrame, group: str, damping: float = 0.85, tolerance: flo
         delta = current.agg(F.max(F.abs(F.col("score") - F.col("__prev")))).first()[0]
         ranks = current.select(group, "node", "score", "__n")
         if delta is None or delta <= tolerance:
-            return ranks.select(group, "node", "score")
+            if not sinks:
+                return ranks.select(group, "node", "score")
+            # What sinks hold back would reach all nodes alike, as teleport does. So it only
+            # scales the scores, which sum to 1 again after division by what is left.
+            left = ranks.groupBy(group).agg(F.sum("score").alias("__left"))
+            return ranks.join(F.broadcast(left), group).select(group, "node", (F.col("score") / F.col("__left")).alias("score"))
     raise RuntimeError("PageRank did not converge")

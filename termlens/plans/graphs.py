@@ -6,13 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termlens.functions.patterns import mentions, repost_source
 from termlens.functions.text import split_bigram
 from termlens.operators.graphs import connected_components, gram, pagerank
 from termlens.operators.joins import checked_broadcast
 from termlens.operators.ranking import first_n
 from termlens.plans import analysis as A
 from termlens.plans.author import clean_word_counts_by_author
+from termlens.plans.inputs import current_posts
 from termlens.plans.party import clean_bigram_counts_by_party
+from termlens.session import materialize
 
 
 def textrank_keywords_by_party(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,6 +32,32 @@ def textrank_keywords_by_party(spark: SparkSession, folder: str) -> DataFrame:
     return top.select(A.GROUP, F.col("node").alias("word"), "score")
 
 
+def account_links(posts: DataFrame) -> DataFrame:
+    """``src, dst, weight``: how many posts of an account link to another one.
+
+    A repost links to the account it names as its source, an original post to
+    each account that it mentions. Names are lower-cased.
+    """
+    source = F.array(repost_source(F.col("text")))
+    named = F.when(F.col("retweet_text").isNotNull(), source).otherwise(F.array_distinct(mentions(F.col("text"))))
+    return (posts.select(F.lower("screen_name").alias("src"), F.explode(named).alias("dst"))
+            .where(F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
+            .groupBy("src", "dst").agg(F.count("*").alias("weight")))
+
+
+def account_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts by PageRank over reposts and mentions, with the posts and accounts that link to them."""
+    posts = current_posts(spark, folder, ["screen_name", "text", "retweet_text"])
+    links = materialize(account_links(posts).withColumn("graph", F.lit(0)))
+    nodes = (posts.select(F.lower("screen_name").alias("node"))
+             .unionByName(links.select(F.col("dst").alias("node"))).distinct().withColumn("graph", F.lit(0)))
+    scores = pagerank(links, "graph", nodes=materialize(nodes))
+    linked = links.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("posts_in"), F.count("*").alias("accounts_in"))
+    return scores.join(linked, "node", "left").select(
+        F.col("node").alias("account"), "score", F.coalesce("posts_in", F.lit(0)).alias("posts_in"),
+        F.coalesce("accounts_in", F.lit(0)).alias("accounts_in"))
+
+
 def author_vocabulary_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Jaccard overlap of every pair of authors' cleaned word sets (pairs sharing a word)."""
     clean = clean_word_counts_by_author(spark, folder).where(F.col(A.GROUP).isNotNull())

@@ -2,6 +2,8 @@
 import itertools
 import math
 import os
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -87,3 +89,33 @@ def test_pagerank_matches_power_iteration(spark):
     for i, n in enumerate(nodes):
         assert got[("g", n)] == pytest.approx(r[i], abs=1e-9)
     assert got[("h", "x")] == pytest.approx(0.5) and sum(v for (g, _), v in got.items() if g == "g") == pytest.approx(1)
+
+
+def test_influence_of_accounts(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    posts = {}
+    for r in spark.read.parquet(f"{folder}/posts.parquet").select("post_id", "collected_at", "screen_name", "text", "retweet_text").collect():
+        if r.post_id not in posts or r.collected_at > posts[r.post_id].collected_at:
+            posts[r.post_id] = r
+    weights, nodes = Counter(), set()
+    for r in posts.values():
+        me, text = r.screen_name.lower(), r.text or ""
+        found = re.match(r"RT @([A-Za-z0-9_]+):", text)
+        named = {found[1].lower()} if found and r.retweet_text is not None else set()
+        if r.retweet_text is None:
+            named = {h.lower() for h in re.findall(r"(?<!\w)@([A-Za-z0-9_]+)", text)}
+        nodes |= {me} | named
+        weights.update((me, other) for other in named - {me})
+    nodes = sorted(nodes)
+    at = {n: i for i, n in enumerate(nodes)}
+    moves = np.zeros((len(nodes), len(nodes)))
+    for (a, b), n in weights.items():
+        moves[at[a], at[b]] = n
+    out = moves.sum(1, keepdims=True)
+    moves = np.where(out > 0, moves / np.maximum(out, 1), 1 / len(nodes))
+    score = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes)))
+    got = {r.account: r for r in graphs.account_influence_rank(spark, folder).collect()}
+    assert set(got) == set(nodes) and sum(r.score for r in got.values()) == pytest.approx(1)
+    for n, s in zip(nodes, score):
+        into = [w for (_, b), w in weights.items() if b == n]
+        assert got[n].score == pytest.approx(s, abs=1e-8) and (got[n].posts_in, got[n].accounts_in) == (sum(into), len(into))
