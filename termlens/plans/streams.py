@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termlens.plans import analysis as A
 from termlens.plans.ingest import ENRICHED_COLUMNS, MERGE_SNAPSHOT_POSTS_SQL, PREPARE_POSTS_SQL
-from termlens.plans.inputs import CREATED_TS_SQL, ENRICHED_POSTS_SQL, fill_sql, roster, stop_words
+from termlens.plans.inputs import CREATED_TS_SQL, ENRICHED_POSTS_SQL, fill_sql, places, roster, stop_words
 from termlens.sources.outputs import output_path, resumable_state
 from termlens.sources.tables import POSTS_COLUMNS, table_path
 from termlens.streaming import jobs as S
@@ -58,17 +58,25 @@ def stream_hourly_posts_by_account(spark: SparkSession, folder: str) -> DataFram
 def stream_word_counts_by_party(spark: SparkSession, folder: str) -> DataFrame:
     """Running cleaned word counts per party, each post counted once (its latest capture)."""
     state = stream_state(spark, folder, "party_words", "officials")
-    S.run_party_word_deltas(S.posts_stream(spark, table_path(folder, "posts")), roster(spark, folder), state)
+    S.run_word_deltas(S.posts_stream(spark, table_path(folder, "posts")), *S.by_party(roster(spark, folder)), state, by_day=False)
     return S.read_party_word_counts(spark, state, stop_words(spark, folder), by_day=False)
 
 
 def stream_daily_word_counts_by_party(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned word counts per party and UTC creation day from the stream."""
     state = stream_state(spark, folder, "party_daily_words", "officials")
-    S.run_party_word_deltas(S.posts_stream(spark, table_path(folder, "posts")), roster(spark, folder), state)
+    S.run_word_deltas(S.posts_stream(spark, table_path(folder, "posts")), *S.by_party(roster(spark, folder)), state, by_day=True)
     return S.read_party_word_counts(spark, state, stop_words(spark, folder), by_day=True)
 
 
+def stream_author_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running cleaned word counts per author; a governor's first original post also takes their name out of earlier counts."""
+    state = stream_state(spark, folder, "author_words", "officials")
+    officials = roster(spark, folder)
+    S.run_word_deltas(S.posts_stream(spark, table_path(folder, "posts")), *S.by_author(officials), state, by_day=False)
+    return S.read_author_word_counts(spark, state, stop_words(spark, folder), places(spark, folder), officials)
+
+
 # ---- reference SQL (DuckDB) ---------------------------------------------------
 # Once every row has arrived, the streamed tables equal their batch versions.
 
@@ -83,6 +91,8 @@ FROM (""" + PREPARE_POSTS_SQL + ")"
 
 STREAM_WORD_COUNTS_BY_PARTY_SQL = A.CLEAN_WORD_COUNTS_BY_PARTY_SQL
 
+STREAM_AUTHOR_WORD_COUNTS_SQL = A.CLEAN_WORD_COUNTS_BY_AUTHOR_SQL
+
 # Day and party as one struct group (null party kept); rows without a day are dropped.
 STREAM_DAILY_WORD_COUNTS_BY_PARTY_SQL = "WITH " + ENRICHED_POSTS_SQL + ",\n" + fill_sql(
     A._WORDS_SQL, lexicon="SELECT word FROM stop_words",

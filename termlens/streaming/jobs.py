@@ -9,18 +9,20 @@ checkpoint continues where it stopped.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from termlens.functions.labels import author_label, party_letter
 from termlens.functions.times import parse_created_at, utc_day, utc_hour_start
 from termlens.operators.current import latest_capture
 from termlens.operators.enrich import enrich_with_roster
-from termlens.operators.joins import checked_broadcast
-from termlens.operators.lexicons import exclude_words, lexicon_bound
+from termlens.operators.joins import checked_broadcast, null_safe_join
+from termlens.operators.lexicons import exclude_words, exclusion_words, lexicon_bound
 from termlens.operators.tokens import explode_words, tokenize_posts
 from termlens.plans.ingest import ENRICHED_COLUMNS, quarantine_reasons
+from termlens.session import materialize
 from termlens.sources.tables import POSTS_SCHEMA
 from termlens.streaming.changelog import batch_writer, latest_by_key, log_batch, read_log
 
@@ -140,10 +142,10 @@ def read_hourly_posts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 VERSION_SCHEMA = T.StructType([
     T.StructField("post_id", T.LongType()), T.StructField("sign", T.IntegerType()),
-    T.StructField("party", T.StringType()), T.StructField("day", T.DateType()),
+    T.StructField("speaker", T.StringType()), T.StructField("day", T.DateType()),
     T.StructField("text", T.StringType()),
 ])
-_STATE_SCHEMA = "collected_at timestamp, parties array<string>, day date, text string, original boolean"
+_STATE_SCHEMA = "collected_at timestamp, speakers array<string>, day date, text string, original boolean"
 
 
 def _track_latest(key, batches, state):
@@ -161,32 +163,43 @@ def _track_latest(key, batches, state):
         return
     rows = []
     if old is not None and old[4]:
-        rows += [(key[0], -1, party, old[2], old[3]) for party in old[1]]
-    parties = [p if isinstance(p, str) else None for p in newest["parties"]]
+        rows += [(key[0], -1, speaker, old[2], old[3]) for speaker in old[1]]
+    speakers = [s if isinstance(s, str) else None for s in newest["speakers"]]
     if newest["original"]:
-        rows += [(key[0], 1, party, newest["day"], newest["text"]) for party in parties]
-    state.update((newest["collected_at"], parties, newest["day"], newest["text"], bool(newest["original"])))
+        rows += [(key[0], 1, speaker, newest["day"], newest["text"]) for speaker in speakers]
+    state.update((newest["collected_at"], speakers, newest["day"], newest["text"], bool(newest["original"])))
     if rows:
         yield pd.DataFrame(rows, columns=[f.name for f in VERSION_SCHEMA.fields])
 
 
-def post_versions(stream: DataFrame, roster: DataFrame) -> DataFrame:
+def by_party(roster: DataFrame) -> tuple[DataFrame, Column]:
+    """Roster codes with the party that a post counts under, and what an unmatched post counts under."""
+    return roster.select("state_abbrev", F.col("party_affiliation").alias("speaker")), F.lit(None).cast("string")
+
+
+def by_author(roster: DataFrame) -> tuple[DataFrame, Column]:
+    """As :func:`by_party`, with author labels; ``governor`` tells whose label it is."""
+    letter = party_letter("party_affiliation")
+    return (roster.select("state_abbrev", "governor", author_label("governor", "state_abbrev", letter).alias("speaker")),
+            author_label(F.lit(None), "abbreviation", F.lit(None)))
+
+
+def post_versions(stream: DataFrame, speakers: DataFrame, unmatched: Column) -> DataFrame:
     """Signed post versions: +1 for the latest capture of a post, -1 for the one it replaces.
 
     Each post's state (one row per post id) holds the capture currently
     counted, so a post is counted once however many captures arrive and
-    the newest capture decides its parties, day and text. A post whose
-    code matches k roster rows counts once per row, as in the enriched
-    table; an unmatched post counts under a null party.
+    the newest capture decides its speakers, day and text. A post whose
+    code matches k rows of ``speakers`` counts once per row, as in the enriched
+    table; an unmatched post counts under ``unmatched``.
     """
-    # Each party is wrapped in a one-element array so that roster rows with a
-    # null party survive collect_list and count under the null party.
-    parties = roster.groupBy("state_abbrev").agg(
-        F.transform(F.collect_list(F.array("party_affiliation")), lambda p: p[0]).alias("__parties"))
-    parties = checked_broadcast(parties.withColumnRenamed("state_abbrev", "__code"))
-    prepared = (stream.join(parties, stream["abbreviation"] == F.col("__code"), "left")
-                .select("post_id", "collected_at",
-                        F.coalesce("__parties", F.array(F.lit(None).cast("string"))).alias("parties"),
+    # Each speaker is wrapped in a one-element array so that null ones, such as
+    # roster rows without a party, survive collect_list and count under null.
+    listed = speakers.groupBy("state_abbrev").agg(
+        F.transform(F.collect_list(F.array("speaker")), lambda s: s[0]).alias("__speakers"))
+    listed = checked_broadcast(listed.withColumnRenamed("state_abbrev", "__code"))
+    prepared = (stream.join(listed, stream["abbreviation"] == F.col("__code"), "left")
+                .select("post_id", "collected_at", F.coalesce("__speakers", F.array(unmatched)).alias("speakers"),
                         utc_day(parse_created_at("created_at")).alias("day"), "text",
                         F.col("retweet_text").isNull().alias("original")))
     return prepared.groupBy("post_id").applyInPandasWithState(
@@ -194,39 +207,56 @@ def post_versions(stream: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 DELTA_SCHEMA = T.StructType([
-    T.StructField("party", T.StringType()), T.StructField("day", T.DateType()), T.StructField("word", T.StringType()),
-    T.StructField("n", T.LongType()), T.StructField("batch_id", T.LongType()),
+    T.StructField("speaker", T.StringType()), T.StructField("day", T.DateType()), T.StructField("word", T.StringType()),
+    T.StructField("n", T.LongType()), T.StructField("posts", T.LongType()), T.StructField("batch_id", T.LongType()),
 ])
 
 
-def run_party_word_deltas(stream: DataFrame, roster: DataFrame, state_dir: str) -> None:
-    """Log signed word-count changes per (party, day, word); the empty word carries the totals."""
-    versions = post_versions(stream, roster)
+def run_word_deltas(stream: DataFrame, speakers: DataFrame, unmatched: Column, state_dir: str, by_day: bool) -> None:
+    """Log signed word-count changes per speaker and word, and per day if ``by_day``.
+
+    The empty word carries the changes of all words and of the number of posts.
+    """
+    versions = post_versions(stream, speakers, unmatched)
 
     def deltas(batch: DataFrame) -> DataFrame:
-        tok = tokenize_posts(batch, keep=["party", "day", "sign"])
-        words = explode_words(tok, ["party", "day", "sign"])
-        per_word = words.groupBy("party", "day", "word").agg(F.sum("sign").cast("long").alias("n"))
-        totals = tok.groupBy("party", "day").agg(F.sum(F.col("sign") * F.col("n_words")).cast("long").alias("n"))
-        return per_word.unionByName(totals.withColumn("word", F.lit("")).select("party", "day", "word", "n"))
+        batch = batch if by_day else batch.withColumn("day", F.lit(None).cast("date"))
+        tok = tokenize_posts(batch, keep=["speaker", "day", "sign"])
+        words = explode_words(tok, ["speaker", "day", "sign"])
+        per_word = words.groupBy("speaker", "day", "word").agg(F.sum("sign").alias("n")).withColumn("posts", F.lit(0).cast("long"))
+        totals = tok.groupBy("speaker", "day").agg(F.sum(F.col("sign") * F.col("n_words")).alias("n"), F.sum("sign").alias("posts"))
+        return per_word.unionByName(totals.withColumn("word", F.lit("")))
 
     _run(versions.writeStream.outputMode("append").foreachBatch(batch_writer(f"{state_dir}/changes", deltas)),
          f"{state_dir}/checkpoint")
 
 
+def _summed_words(spark: SparkSession, state_dir: str, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The running count of each word, and the totals with their number of posts."""
+    log = read_log(spark, f"{state_dir}/changes", DELTA_SCHEMA)
+    summed = materialize(log.groupBy(*keys, "word").agg(F.sum("n").alias("n"), F.sum("posts").alias("posts")))
+    return summed.where("word != '' AND n != 0").drop("posts"), summed.where("word = ''").drop("word").withColumnRenamed("n", "total")
+
+
 def read_party_word_counts(spark: SparkSession, state_dir: str, stop_words: DataFrame, by_day: bool) -> DataFrame:
     """Cleaned word counts per party (and day) from the summed changes."""
-    log = read_log(spark, f"{state_dir}/changes", DELTA_SCHEMA)
-    keys = ["party", "day"] if by_day else ["party"]
-    summed = log.groupBy(*keys, "word").agg(F.sum("n").alias("n")).where(F.col("n") != 0)
-    totals = summed.where(F.col("word") == "").select(*keys, F.col("n").alias("total"))
-    words = summed.where(F.col("word") != "")
-    lexicon = stop_words.select("word").distinct()
-    clean = exclude_words(words, lexicon, "word", lexicon_bound(stop_words))
+    words, totals = _summed_words(spark, state_dir, ["speaker", "day"] if by_day else ["speaker"])
+    clean = exclude_words(words, exclusion_words(stop_words), "word", lexicon_bound(stop_words))
     if by_day:
-        return clean.where(F.col("day").isNotNull()).select(
-            "day", F.col("party").alias("speaker"), "word", F.col("n").cast("long").alias("n"))
-    from termlens.operators.joins import null_safe_join
-    return null_safe_join(clean, totals, ["party"], "left").select(
-        F.col("party").alias("speaker"), "word", F.col("n").cast("long").alias("n"),
-        F.col("total").cast("long").alias("total"))
+        return clean.where(F.col("day").isNotNull()).select("day", "speaker", "word", "n")
+    return null_safe_join(clean, totals, ["speaker"]).select("speaker", "word", "n", "total")
+
+
+def read_author_word_counts(spark: SparkSession, state_dir: str, stop_words: DataFrame, places: DataFrame,
+                            roster: DataFrame) -> DataFrame:
+    """Cleaned word counts per author from the summed changes.
+
+    The words of a governor's name are excluded for every author as long as the
+    governor has an original post. So the exclusion list follows the stream, and
+    it also applies to what was counted before.
+    """
+    words, totals = _summed_words(spark, state_dir, ["speaker"])
+    labels, _ = by_author(roster)
+    heard = labels.join(totals.where("posts > 0"), "speaker", "left_semi")
+    clean = exclude_words(words, exclusion_words(stop_words, places, heard), "word", lexicon_bound(stop_words, places, roster))
+    return null_safe_join(clean, totals, ["speaker"]).select("speaker", "word", "n", "total")

@@ -82,9 +82,9 @@ def test_quarantine_each_copy(spark, source, roster):
 def test_word_counts_follow_latest_capture(spark, source, roster):
     stop = spark.createDataFrame([("now", "short")], "word string, lexicon string")
     state = str(source / "w")
-    S.run_party_word_deltas(S.posts_stream(spark, staged(spark, source, 1)), roster, state)
-    S.run_party_word_deltas(S.posts_stream(spark, staged(spark, source, 3), max_files_per_trigger=1),
-                            roster, state)
+    S.run_word_deltas(S.posts_stream(spark, staged(spark, source, 1)), *S.by_party(roster), state, by_day=False)
+    S.run_word_deltas(S.posts_stream(spark, staged(spark, source, 3), max_files_per_trigger=1), *S.by_party(roster),
+                      state, by_day=False)
     got = {(r.speaker, r.word): (r.n, r.total) for r in
            S.read_party_word_counts(spark, state, stop, by_day=False).collect()}
     # post 1 (Green, 3 words), post 2 now Blue (2 words), post 3 became a repost, post 4 has no words
@@ -100,14 +100,35 @@ def test_word_counts_keep_null_roster_party(spark, source):
         "state_abbrev string, governor string, party_affiliation string, date_assumed_office string")
     stop = spark.createDataFrame([("now", "short")], "word string, lexicon string")
     state = str(source / "nulls")
-    S.run_party_word_deltas(S.posts_stream(spark, staged(spark, source, 3), max_files_per_trigger=1),
-                            roster, state)
+    S.run_word_deltas(S.posts_stream(spark, staged(spark, source, 3), max_files_per_trigger=1), *S.by_party(roster),
+                      state, by_day=False)
     got = {(r.speaker, r.word): (r.n, r.total) for r in
            S.read_party_word_counts(spark, state, stop, by_day=False).collect()}
     # post 1 counts under Green and under the null party; post 2 (now QR) only under the null party
     assert got == {("Green Party", "stay"): (1, 3), ("Green Party", "home"): (1, 3),
                    (None, "stay"): (1, 5), (None, "home"): (1, 5), (None, "wash"): (1, 5), (None, "hands"): (1, 5)}
 
+def test_author_names_leave_the_counts_with_their_first_original_post(spark, source, roster):
+    stop = spark.createDataFrame([("now", "short")], "word string, lexicon string")
+    places = spark.createDataFrame([("QK", "Home Land")], "state string, state_name string")
+    rows = [[row(1, 0, "joy and vega")], [row(2, 1, "more joy now", abbr="QR")],
+            [row(1, 2, "joy", rt="gone"), row(3, 0, "joy at home", abbr="zz")]]
+    state, arrivals = str(source / "authors"), source / "posts"
+
+    def counts():
+        S.run_word_deltas(S.posts_stream(spark, str(arrivals)), *S.by_author(roster), state, by_day=False)
+        return {(r.speaker, r.word): (r.n, r.total) for r in S.read_author_word_counts(spark, state, stop, places, roster).collect()}
+    steps = []
+    for some in rows:
+        spark.createDataFrame(some, POSTS_SCHEMA).coalesce(1).write.mode("append").parquet(str(arrivals))
+        steps.append(counts())
+    # Ana Vega has not written yet, then both have, then Joy Keane's only post became a repost.
+    assert steps[0] == {("Joy Keane (QK-G)", "and"): (1, 3), ("Joy Keane (QK-G)", "vega"): (1, 3)}
+    assert steps[1] == {("Joy Keane (QK-G)", "and"): (1, 3), ("Ana Vega (QR-B)", "more"): (1, 3)}
+    assert steps[2] == {("Ana Vega (QR-B)", "more"): (1, 3), ("Ana Vega (QR-B)", "joy"): (1, 3),
+                        ("NA (zz-NA)", "joy"): (1, 3), ("NA (zz-NA)", "at"): (1, 3)}
+
+
 def test_hourly_distinct_posts(spark, source):
     state = str(source / "h")
     S.run_hourly_posts(S.posts_stream(spark, staged(spark, source, 3), max_files_per_trigger=1), state)
