@@ -32,9 +32,11 @@ def attach_totals(counts: DataFrame, totals: DataFrame, group: list[str]) -> Dat
     return null_safe_join(counts, checked_broadcast(materialize(totals)), group, "left")
 
 
-def tf_idf(counts: DataFrame, group: list[str], term: str) -> DataFrame:
+def tf_idf(counts: DataFrame, group: list[str], term: str, within: list[str] | None = None) -> DataFrame:
     """Add ``tf``, ``idf`` and ``tf_idf`` over cleaned counts; rows of a null group are dropped.
 
+    With ``within``, each value of those columns is a corpus of its own.
+
     The number of groups holding a term comes from a window partitioned by
     the term, whose partitions hold at most one row per group; per-group
     sums come from an aggregate joined back, not from a window over a
@@ -44,12 +46,17 @@ def tf_idf(counts: DataFrame, group: list[str], term: str) -> DataFrame:
     for g in group:
         not_null = not_null & F.col(g).isNotNull()
     kept = counts.where(not_null)
-    sums = materialize(kept.groupBy(*group).agg(F.sum("n").alias("__sum")))
-    n_groups = sums.select(F.count("*").cast("double")).scalar()
-    weighted = kept.join(checked_broadcast(sums), group, "inner")
-    df = F.count("*").over(Window.partitionBy(term))
+    within = within or []
+    sums = materialize(kept.groupBy(*within, *group).agg(F.sum("n").alias("__sum")))
+    if within:
+        sums = sums.join(sums.groupBy(*within).agg(F.count("*").cast("double").alias("__groups")), within)
+        n_groups = F.col("__groups")
+    else:
+        n_groups = sums.select(F.count("*").cast("double")).scalar()
+    weighted = kept.join(checked_broadcast(sums), [*within, *group], "inner")
+    df = F.count("*").over(Window.partitionBy(*within, term))
     return (weighted
             .withColumn("tf", F.col("n") / F.col("__sum"))
             .withColumn("idf", F.log(n_groups / df))
             .withColumn("tf_idf", F.col("tf") * F.col("idf"))
-            .drop("__sum"))
+            .drop("__sum", "__groups"))
