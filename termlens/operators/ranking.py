@@ -68,14 +68,6 @@ def chart_positions(selected: DataFrame, group: str, term: str, score: str = "tf
     return placed.join(F.broadcast(facets), group, "inner")
 
 
-def significant_key(score: Column, digits: int = 12) -> list[Column]:
-    """Sort keys that treat scores equal to ``digits`` significant digits as ties."""
-    safe = F.when(score > 0, score)
-    exponent = F.floor(F.log10(safe))
-    mantissa = F.round(safe / F.pow(F.lit(10.0), exponent) * (10 ** (digits - 1))).cast("long")
-    return [F.coalesce(exponent, F.lit(-10_000)).desc(), F.coalesce(mantissa, F.lit(0)).desc()]
-
-
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add a 1-based ``name`` giving each row's position in one global ``order``.
 
@@ -101,3 +93,23 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     return (tagged.join(F.broadcast(offsets), "__pid")
             .withColumn(name, (F.col("__offset") + local + 1).cast("long"))
             .drop("__pid", "__mid", "__offset"))
+
+
+def with_tie_score(df: DataFrame, score: str, name: str = "tie_score", tolerance: float = 1e-12,
+                   rows_per_block: int = 1_000_000) -> DataFrame:
+    """Add ``name``, equal for all scores that are tied, and otherwise in the order of ``score``.
+
+    Scores tie if the next greater one is within the relative ``tolerance``,
+    or tied to one that is. They get the greatest score of their chain.
+    """
+    placed = global_rank(df.select(F.col(score).alias("value")).distinct(), [F.desc("value")], "at")
+    above = placed.select((F.col("at") + 1).alias("at"), F.col("value").alias("higher"))
+    starts = (placed.join(above, "at", "left").withColumn("block", F.floor(F.col("at") / rows_per_block))
+              .withColumn("start", F.when(F.col("higher").isNull() | (F.col("higher") - F.col("value") > tolerance * F.abs("higher")), F.col("value"))))
+    # A chain may run on from the block before: the last start of each block is known to the next ones.
+    last = lambda column, window: F.last(column, ignorenulls=True).over(window)
+    blocks = starts.groupBy("block").agg(F.min("start").alias("last_start")).withColumn(
+        "before", last("last_start", Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))).drop("last_start")
+    tied = (starts.withColumn("start", last("start", Window.partitionBy("block").orderBy("at")))
+            .join(F.broadcast(blocks), "block").select("value", F.coalesce("start", "before").alias(name)))
+    return df.join(tied, df[score] == tied["value"]).drop("value")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from termlens.functions.text import unite_bigram
 from termlens.operators.lexicons import exclude_bigrams, exclude_words, exclusion_words, lexicon_bound
-from termlens.operators.ranking import chart_positions, top_by_count, top_by_score
+from termlens.operators.ranking import chart_positions, global_rank, top_by_count, top_by_score, with_tie_score
 from termlens.operators.terms import attach_totals, group_totals, term_counts, tf_idf
 from termlens.operators.tokens import bigram_rows, explode_words, tokenize_posts
 from termlens.plans.inputs import (
@@ -100,9 +100,12 @@ def raw_word_counts(corpus: Corpus) -> DataFrame:
     return attach_totals(counts, group_totals(counts, group), group)
 
 
-def clean_word_counts(corpus: Corpus) -> DataFrame:
-    """group, word, n, total: the cleaned word table (total counts before exclusion)."""
-    return exclude_words(raw_word_counts(corpus), corpus.lexicon, "word", corpus.lexicon_bound) \
+def clean_word_counts(corpus: Corpus, raw: DataFrame | None = None) -> DataFrame:
+    """group, word, n, total: the cleaned word table (total counts before exclusion).
+
+    ``raw`` are the :func:`raw_word_counts` of the corpus, if they are known already.
+    """
+    return exclude_words(raw_word_counts(corpus) if raw is None else raw, corpus.lexicon, "word", corpus.lexicon_bound) \
         .select(*corpus.group, "word", "n", "total")
 
 
@@ -114,9 +117,12 @@ def raw_bigram_counts(corpus: Corpus, span_posts: bool = True) -> DataFrame:
     return attach_totals(counts, group_totals(counts, group), group)
 
 
-def clean_bigram_counts(corpus: Corpus, span_posts: bool = True) -> DataFrame:
-    """group, bigram, n, total: bigrams whose words both survive exclusion."""
-    kept = exclude_bigrams(raw_bigram_counts(corpus, span_posts), corpus.lexicon, bound=corpus.lexicon_bound)
+def clean_bigram_counts(corpus: Corpus, span_posts: bool = True, raw: DataFrame | None = None) -> DataFrame:
+    """group, bigram, n, total: bigrams whose words both survive exclusion.
+
+    ``raw`` are the :func:`raw_bigram_counts` of the corpus, if they are known already.
+    """
+    kept = exclude_bigrams(raw_bigram_counts(corpus, span_posts) if raw is None else raw, corpus.lexicon, bound=corpus.lexicon_bound)
     return kept.select(*corpus.group, unite_bigram("word1", "word2").alias("bigram"), "n", "total")
 
 
@@ -134,6 +140,16 @@ def weighted_terms(clean: DataFrame, term: str, group: list[str] | None = None)
     return materialize(tf_idf(clean, group or [GROUP], term))
 
 
+def ranked_terms(clean: DataFrame, term: str) -> DataFrame:
+    """rank, group, term, n, tf, idf, tf_idf: all weights in one ranking by tf_idf, then n, group and term.
+
+    Scores that differ only by rounding are ties.
+    """
+    scored = with_tie_score(weighted_terms(clean, term), "tf_idf")
+    ranked = global_rank(scored, [F.desc("tie_score"), F.desc("n"), F.col(GROUP), F.col(term)])
+    return ranked.select("rank", GROUP, term, "n", "tf", "idf", "tf_idf")
+
+
 def tfidf_report(clean: DataFrame, term: str, pool: int = 15, k: int = 10,
                  group: list[str] | None = None) -> DataFrame:
     """group, term, n, total, tf, idf, tf_idf: the distinctive terms per group."""

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from termlens.functions.text import split_bigram
 from termlens.operators.enrich import enrich_with_roster, roster_speakers
 from termlens.operators.lexicons import entity_lexicon, person_lexicon, place_lexicon, stop_word_list
-from termlens.operators.ranking import global_rank, significant_key
 from termlens.operators.terms import term_counts
 from termlens.operators.tokens import explode_words, sequenced_bigrams, tokenize_posts, within_post_pairs
 from termlens.plans import analysis as A
@@ -121,9 +120,10 @@ def group_totals_by_author(spark: SparkSession, folder: str) -> DataFrame:
     corpus = author_corpus(spark, folder)
     words = A.raw_word_counts(corpus)
     raw = words.groupBy(A.GROUP).agg(F.first("total").alias("words"))
-    clean_w = A.clean_word_counts(corpus).groupBy(A.GROUP).agg(F.sum("n").alias("clean_words"))
-    bigrams = A.raw_bigram_counts(corpus).groupBy(A.GROUP).agg(F.first("total").alias("bigrams"))
-    clean_b = A.clean_bigram_counts(corpus).groupBy(A.GROUP).agg(F.sum("n").alias("clean_bigrams"))
+    clean_w = A.clean_word_counts(corpus, words).groupBy(A.GROUP).agg(F.sum("n").alias("clean_words"))
+    pairs = A.raw_bigram_counts(corpus)
+    bigrams = pairs.groupBy(A.GROUP).agg(F.first("total").alias("bigrams"))
+    clean_b = A.clean_bigram_counts(corpus, raw=pairs).groupBy(A.GROUP).agg(F.sum("n").alias("clean_bigrams"))
     from termlens.operators.joins import null_safe_join
     out = null_safe_join(raw, clean_w, [A.GROUP], "left")
     out = null_safe_join(out, bigrams, [A.GROUP], "left")
@@ -171,10 +171,7 @@ def bigram_chart_data_by_author(spark: SparkSession, folder: str) -> DataFrame:
 
 def tfidf_bigrams_ranked_by_author(spark: SparkSession, folder: str) -> DataFrame:
     """Every author-bigram weight in one global ranking by TF-IDF."""
-    weighted = A.weighted_terms(clean_bigram_counts_by_author(spark, folder), "bigram")
-    order = [*significant_key(F.col("tf_idf")), F.col("n").desc(), F.col(A.GROUP), F.col("bigram")]
-    ranked = global_rank(weighted.select(A.GROUP, "bigram", "n", "tf", "idf", "tf_idf"), order)
-    return ranked.select("rank", A.GROUP, "bigram", "n", "tf", "idf", "tf_idf")
+    return A.ranked_terms(clean_bigram_counts_by_author(spark, folder), "bigram")
 
 
 # ---- reference SQL (DuckDB) ---------------------------------------------------

@@ -65,10 +65,4 @@ def bigram_chart_data_by_party(spark: SparkSession, folder: str) -> DataFrame:
 
 def tfidf_words_ranked_by_party(spark: SparkSession, folder: str) -> DataFrame:
     """Every party-word weight in one global ranking by TF-IDF."""
-    from pyspark.sql import functions as F
-
-    from termlens.operators.ranking import global_rank, significant_key
-    weighted = A.weighted_terms(clean_word_counts_by_party(spark, folder), "word")
-    order = [*significant_key(F.col("tf_idf")), F.col("n").desc(), F.col(A.GROUP), F.col("word")]
-    ranked = global_rank(weighted.select(A.GROUP, "word", "n", "tf", "idf", "tf_idf"), order)
-    return ranked.select("rank", A.GROUP, "word", "n", "tf", "idf", "tf_idf")
+    return A.ranked_terms(clean_word_counts_by_party(spark, folder), "word")

@@ -1,8 +1,11 @@
+import os
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from termlens.operators.ranking import chart_positions, global_rank, score_pool, top_by_count, top_by_score
+from termlens.operators.ranking import chart_positions, global_rank, score_pool, top_by_count, top_by_score, with_tie_score
+from termlens.plans.party import tfidf_words_ranked_by_party
 
 
 @pytest.fixture()
@@ -50,3 +53,24 @@ def test_global_rank_matches_sorted_position(spark):
     expected["rank"] = range(1, len(expected) + 1)
     merged = ranked.merge(expected, on=["g", "word"], suffixes=("", "_want"))
     assert len(merged) == 200 and (merged["rank"] == merged["rank_want"]).all()
+
+
+def test_close_scores_tie_wherever_they_lie(spark):
+    import numpy as np
+    # The first pair straddles a round number of digits; the last three form a chain.
+    near = [0.1234567890125, np.nextafter(0.1234567890125, 0), 0.12345678902, 0.0, 3.0, 3.0 * (1 - 6e-13), 3.0 * (1 - 12e-13), 3.0 * (1 - 9e-12)]
+    df = spark.createDataFrame([(i, float(s)) for i, s in enumerate(near)], "id int, score double")
+    for rows_per_block in (1, 2, 1_000_000):
+        got = {r.id: r.tie_score for r in with_tie_score(df, "score", rows_per_block=rows_per_block).collect()}
+        assert got == {0: near[0], 1: near[0], 2: near[2], 3: 0.0, 4: 3.0, 5: 3.0, 6: 3.0, 7: near[7]}
+
+
+def test_whole_ranking(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    rows = tfidf_words_ranked_by_party(spark, folder).orderBy("rank").collect()
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1)) and len(rows) > 1000
+    for a, b in zip(rows, rows[1:]):
+        if a.tf_idf - b.tf_idf <= 1e-12 * a.tf_idf:
+            assert (-a.n, a.speaker, a.word) < (-b.n, b.speaker, b.word)
+        else:
+            assert a.tf_idf > b.tf_idf
