@@ -9,6 +9,7 @@ texts. The nearest prototype by cosine gives the language.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -20,13 +21,16 @@ from termlens.sources.tables import read_table
 
 DIMENSIONS = 512
 LETTERS = 64
+# Letter groups whose vectors are held at once; scripts with many letters have far more.
+GROUPS_AT_ONCE = 4096
 UNDETERMINED = "und"
 
 
+@cache
 def letter_codes() -> np.ndarray:
-    """A code of 1 to 63 for each letter up to U+FFFF and 0 for all else: a-z and Latin-1 letters have their own."""
-    codes = np.zeros(0x10000, np.int64)
-    letters = np.array([c for c in range(0x10000) if chr(c).isalpha()])
+    """A code of 1 to 63 for each letter and 0 for all else: a-z and Latin-1 letters have their own."""
+    codes = np.zeros(0x110000, np.uint8)
+    letters = np.array([c for c in range(len(codes)) if chr(c).isalpha()])
     codes[letters] = letters * 2654435761 % 2 ** 32 % (LETTERS - 1) + 1
     codes[97:123] = np.arange(1, 27)
     latin = letters[(letters >= 0xDF) & (letters <= 0xFF)]
@@ -37,7 +41,7 @@ def letter_codes() -> np.ndarray:
 def letter_groups(text: str, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The text's distinct groups of three letters, word ends included, and their counts."""
     points = np.frombuffer(text.lower().encode("utf-32-le"), "<u4")
-    code = np.concatenate(([0], codes[np.minimum(points, 0xFFFF)], [0]))
+    code = np.concatenate(([0], codes[points], [0])).astype(np.int64)
     code = code[(code > 0) | (np.roll(code, 1) > 0)]  # one 0 after each word
     if len(code) < 2:
         return np.empty(0, np.int64), np.empty(0, np.int64)
@@ -50,12 +54,15 @@ def text_vectors(texts: list[str | None], codes: np.ndarray) -> np.ndarray:
     vectors = np.random.default_rng(7).choice(np.array([-1, 1], np.float32), (LETTERS, DIMENSIONS))
     found = [letter_groups(t or "", codes) for t in texts]
     groups = np.unique(np.concatenate([g for g, _ in found]))
-    counts = np.zeros((len(texts), len(groups)), np.float32)
-    for row, (g, n) in zip(counts, found):
-        row[np.searchsorted(groups, g)] = np.sqrt(n)
-    bound = (np.roll(vectors, 2, 1)[groups // LETTERS ** 2] * np.roll(vectors, 1, 1)[groups // LETTERS % LETTERS]
-             * vectors[groups % LETTERS])
-    sums = counts @ bound
+    sums = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for start in range(0, len(groups), GROUPS_AT_ONCE):
+        some = groups[start:start + GROUPS_AT_ONCE]
+        counts = np.zeros((len(texts), len(some)), np.float32)
+        for row, (g, n) in zip(counts, found):
+            first, last = np.searchsorted(g, (some[0], some[-1] + 1))
+            row[np.searchsorted(some, g[first:last])] = np.sqrt(n[first:last])
+        sums += counts @ (np.roll(vectors, 2, 1)[some // LETTERS ** 2] * np.roll(vectors, 1, 1)[some // LETTERS % LETTERS]
+                          * vectors[some % LETTERS])
     return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
 
 

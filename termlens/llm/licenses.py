@@ -1,8 +1,9 @@
 """License scan: ordered signature rules over whole texts.
 
 Each license gives several rules: its identifier tag, its address, a grant in
-its name, and its name alone. A rule runs only on texts that hold its keyword,
-found for all rules in one pass. Names may be wrapped or spaced out. Where detections overlap, one that lies
+its name, its name alone, short forms of the name and words of its own text. A
+rule runs only on texts that hold its keyword, found for all rules in one pass.
+Names may be wrapped or spaced out. Where detections overlap, one that lies
 inside another of at least the same priority is suppressed. Of a grant, only
 the license's name counts for this: other licenses may stand before it.
 """
@@ -90,6 +91,42 @@ LICENSES = [
 ]
 
 
+# Short names: label, keyword, name.
+SHORT_NAMES = [
+    ("agpl-3.0", "agpl", r"(?:gnu )?agpl[- ]?(?:version |v)?3(?:\.0)?"),
+    ("apache-2.0", "apache", r"apache[- ](?:version |v)?2\.0"),
+    ("bsd", "bsd", r"bsd(?:[- ]style)? licen[sc]e"),
+    ("epl-2.0", "epl", r"epl[- ]?v?2\.0"),
+    ("gpl-2.0", "gpl", r"(?:gnu )?gpl[- ]?(?:version |v)?2(?:\.0)?"),
+    ("gpl-3.0", "gpl", r"(?:gnu )?gpl[- ]?(?:version |v)?3(?:\.0)?"),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl[- ]?(?:version |v)?2\.1"),
+    ("lgpl-3.0", "lgpl", r"(?:gnu )?lgpl[- ]?(?:version |v)?3(?:\.0)?"),
+    ("mpl-1.1", "mpl", r"mpl[- ]?(?:version |v)?1\.1"),
+    ("mpl-2.0", "mpl", r"mpl[- ]?(?:version |v)?2(?:\.0)?"),
+]
+
+# Telling words of the licenses' own texts: label, keyword, words.
+TEXTS = [
+    ("bsd", "redistribution and use", r"redistribution and use in source and binary forms,? with or without modification"),
+    ("bsl-1.0", "person or organization", r"permission is hereby granted, free of charge, to any person or organization obtaining a copy"),
+    ("gpl-2.0", "free software", r"either version 2 of the license,? or \(at your option\) any later version"),
+    ("gpl-3.0", "free software", r"either version 3 of the license,? or \(at your option\) any later version"),
+    ("isc", "permission to use", r"permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee"),
+    ("mit", "permission is hereby", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("zlib", "altered source", r"altered source versions must be plainly marked as such"),
+]
+
+
+def grant_and_name(label: str, keyword: str, name: str) -> list[tuple[str, str, int, str]]:
+    """The rules for a grant under a license's name and for the name alone."""
+    spaced = name.replace("[- ]", r"(?:-|\s+)").replace(" ", r"\s+")
+    return [
+        (keyword, rf"(?:licen[sc]ed|released|distributed|available|redistribute\s+it)[^.]{{0,60}}?\b(?:under|by)\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?({spaced})(?![\w-]|\.\d)", 90, label),
+        (keyword, rf"(?<![\w-]){spaced}(?![\w-]|\.\d)", 60, label),
+    ]
+
+
 def signature_rules() -> list[tuple[str, str, int, str]]:
     """``keyword, pattern, priority, label`` of every rule; a higher priority is surer.
 
@@ -97,14 +134,14 @@ def signature_rules() -> list[tuple[str, str, int, str]]:
     """
     rules = []
     for label, keyword, name, address in LICENSES:
-        spaced = name.replace("[- ]", r"(?:-|\s+)").replace(" ", r"\s+")
         rules += [
             ("spdx", rf"spdx-license-identifier:\s*{re.escape(label)}(?:-only|-or-later)?(?![\w.-])", 100, label),
-            (keyword, rf"(?:licen[sc]ed|released|distributed|available|redistribute\s+it)[^.]{{0,60}}?\b(?:under|by)\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?({spaced})(?![\w-])", 90, label),
             ("http", rf"https?://(?:www\.)?{address}", 80, label),
-            (keyword, rf"(?<![\w-]){spaced}(?![\w-])", 60, label),
+            *grant_and_name(label, keyword, name),
         ]
-    return rules
+    for short in SHORT_NAMES:
+        rules += grant_and_name(*short)
+    return rules + [(keyword, words.replace(" ", r"[\s*#/]+"), 70, label) for label, keyword, words in TEXTS]
 
 
 def scanner():

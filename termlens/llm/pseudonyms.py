@@ -1,14 +1,16 @@
 """Pseudonyms for personal data that keep the format and stay linked.
 
-Payment card numbers (with a valid check digit), phone numbers, IPv4 addresses
-and dates are permuted by a keyed Feistel network within their own format: a
-card stays a valid card, a date a date, and equal values get equal pseudonyms
-in every document. Mail names and credentials, which have no numeric format,
+Payment card numbers (with a valid check digit), phone and US social security
+numbers, IP addresses and dates are permuted by a keyed Feistel network within
+their own format: a card stays a valid card, a date a date, and equal values get
+equal pseudonyms in every document. Mail names and credentials, which have no numeric format,
 get a keyed digest of the same length. Everything is built-in expressions.
 """
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +20,21 @@ from termlens.sources.tables import read_table
 MAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 CREDENTIAL = (r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])"
               r"|(?<![A-Za-z])(?i:password|passwd|secret|token|api_?key)\s?[=:]\s?\"?[A-Za-z0-9_+/-]{8,}")
-IPV4 = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
-DATE = r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d/-])"
+# Four numbers after a word such as "version" are no address.
+IPV4 = r"(?<!(?i:version|release|build|firmware|\bv)[ .:]{0,2})(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
+GROUP = "[0-9A-Fa-f]{1,4}"
+# At least one digit, as names in programs are written with "::" too.
+IPV6 = (rf"(?<![\w:.])(?=[A-Fa-f:]*\d)(?:(?:{GROUP}:){{7}}{GROUP}|(?:{GROUP}(?::{GROUP}){{0,5}})?::(?:{GROUP}(?::{GROUP}){{0,5}})?(?<=[0-9A-Fa-f]))(?![\w:]|\.\d)")
+SOCIAL = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
+DATE = r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d{1,2}/\d{1,2}/\d{4}|\d\d\.\d\d\.\d{4})(?![\d/-])"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
 # Without country code or brackets: 555-123-4567, and numbers that start with 0 in the usual groups.
-PLAIN_PHONE = (r"(?<![\w+])(?<!\d[./-])(?:(?:1[ .-])?\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}"
+PLAIN_PHONE = (r"(?<![\w+])(?<!\d[./-])(?:(?:1[ .-])?[2-9]\d\d(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}"
                r"|0\d{1,4}[ /-]\d{5,8}|0\d(?:[ .]\d\d){4}|0\d{2,4} \d{3,4} \d{3,4})(?![\w/-])")
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
-PERSONAL = "|".join([MAIL, CREDENTIAL, DATE, IPV4, PHONE, PLAIN_PHONE, CARD])
+PERSONAL = "|".join([MAIL, CREDENTIAL, DATE, SOCIAL, IPV6, IPV4, PHONE, PLAIN_PHONE, CARD])
 ROUNDS = 8
+KEY_SETTING = "spark.termlens.pseudonymKey"
 DAYS = 270  # dates move within spans of 270 * 270 days
 
 
@@ -97,10 +105,27 @@ def address_pseudonym(key: str, address: Column) -> Column:
     return F.concat_ws(".", *[x.cast("int").cast("string") for x in (F.floor(high / 256), high % 256, F.floor(low / 256), low % 256)])
 
 
+def long_address_pseudonym(key: str, address: Column) -> Column:
+    """An IPv6 address, written out in full. Its network and its last four groups are permuted apart."""
+    halves = F.split(F.lower(address), "::")
+    groups = lambda half: F.filter(F.split(half, ":"), lambda g: g != "")
+    first, last = groups(F.get(halves, 0)), groups(F.coalesce(F.get(halves, 1), F.lit("")))
+    full = F.concat(first, F.array_repeat(F.lit("0"), 8 - F.size(first) - F.size(last)), last)
+    number = lambda all_groups, i: F.conv(F.concat(*[F.lpad(F.get(all_groups, i + k), 4, "0") for k in (0, 1)]), 16, 10).cast("long")
+    size = F.lit(2 ** 32)
+
+    def written(all_groups: Column) -> Column:
+        moved = [x for i in (0, 4) for x in permute(key, f"ipv6-{i}", number(all_groups, i), number(all_groups, i + 2), size, size)]
+        return F.concat_ws(":", *[F.lower(F.hex(part.cast("long"))) for x in moved for part in (F.floor(x / 65536), x % 65536)])
+
+    return let(full, written)
+
+
 def date_pseudonym(key: str, date: Column) -> Column:
     """A date in the same format; what is no date stays. With slashes, the day comes first only where it can't be second."""
     out = date
-    for shape, form in ((r"^\d{4}-", "yyyy-MM-dd"), (r"^\d\d/", "MM/dd/yyyy"), (r"^(?:1[3-9]|[23]\d)/", "dd/MM/yyyy"), (r"^\d\d\.", "dd.MM.yyyy")):
+    for shape, form in ((r"^\d{4}-", "yyyy-MM-dd"), (r"^\d\d?/", "M/d/yyyy"), (r"^(?:1[3-9]|[23]\d)/", "d/M/yyyy"),
+                        (r"^\d\d/\d\d/", "MM/dd/yyyy"), (r"^(?:1[3-9]|[23]\d)/\d\d/", "dd/MM/yyyy"), (r"^\d\d\.", "dd.MM.yyyy")):
         day = F.unix_date(F.try_to_timestamp(date, F.lit(form)).cast("date"))
         place = F.pmod(day, F.lit(DAYS * DAYS))
         high, low = permute(key, "date", F.floor(place / DAYS), place % DAYS, F.lit(DAYS), F.lit(DAYS))
@@ -118,6 +143,8 @@ def pseudonym(key: str, value: Column) -> Column:
     return (F.when(at > 0, F.concat(F.left(keyed(key, F.left(value, at - 1)), F.least(at - 1, F.lit(64))),
                                     F.substr(value, at)))
             .when(whole(DATE), date_pseudonym(key, value))
+            .when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), refill(value, permute_digits(key, "social", only_digits(value))))
+            .when(value.rlike("^[0-9A-Fa-f:]*:[0-9A-Fa-f:]*$"), long_address_pseudonym(key, value))
             .when(whole(IPV4), address_pseudonym(key, value))
             .when(value.rlike(r"^[+(]") | whole(PLAIN_PHONE), phone_pseudonym(key, value))
             .when(value.rlike(r"^\d"), card_pseudonym(key, value))
@@ -141,7 +168,13 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
             .withColumn(text_col, F.coalesce("__new.text", text)).drop("__new"))
 
 
-def pseudonym_report(spark: SparkSession, folder: str, key: str = "pseudonyms") -> DataFrame:
-    """Every document's text with pseudonyms, and how many values were replaced."""
+def pseudonym_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with pseudonyms, and how many values were replaced.
+
+    The secret key is the session's setting ``spark.termlens.pseudonymKey``.
+    Without one a random key is drawn, so that values are linked within this
+    result but not with those of other runs.
+    """
+    key = spark.conf.get(KEY_SETTING, None) or token_hex(32)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return pseudonymize(docs, key).select("doc_id", "n_replaced", "text")

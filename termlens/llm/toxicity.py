@@ -60,40 +60,41 @@ class SeverityModel:
         return severity
 
 
-def fit_ordinal(x: np.ndarray, grade: np.ndarray, steps: int = 400, penalty: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(row: np.ndarray, feature: np.ndarray, n_features: int, grade: np.ndarray, steps: int = 400,
+                penalty: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
     """Weights and two thresholds of the cumulative logit model, by gradient ascent on the log likelihood.
 
-    Clean and toxic rows weigh the same in total, however many there are of each.
+    ``row`` and ``feature`` list which rows hold which features. Clean and
+    toxic rows weigh the same in total, however many there are of each.
     """
-    share = np.where(grade == 0, 0.5 / max((grade == 0).sum(), 1), 0.5 / max((grade > 0).sum(), 1)).astype(np.float32)
-    p = np.zeros(x.shape[1] + 2, np.float32)
+    share = np.where(grade == 0, 0.5 / max((grade == 0).sum(), 1), 0.5 / max((grade > 0).sum(), 1))
+    p = np.zeros(n_features + 2)
     p[-2], p[-1] = 2.0, 0.0
     m, v = np.zeros_like(p), np.zeros_like(p)
     for t in range(1, steps + 1):
         low, gap = p[-2], np.exp(p[-1])
-        score = x @ p[:-2]
+        score = np.bincount(row, p[feature], len(grade))
         above0, above1 = 1 / (1 + np.exp(low - score)), 1 / (1 + np.exp(low + gap - score))
         middle = np.maximum(above0 - above1, 1e-7)
         by_score = share * np.select([grade == 0, grade == 1], [-above0, 1 - above0 - above1], 1 - above1)
         by_high = share * np.select([grade == 0, grade == 1], [0, above1 * (1 - above1) / middle], above1 - 1)
-        g = np.append(x.T @ by_score - penalty * p[:-2], [-by_score.sum(), (by_high * gap).sum()])
+        g = np.append(np.bincount(feature, by_score[row], n_features) - penalty * p[:-2], [-by_score.sum(), (by_high * gap).sum()])
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
-        p = (p + 0.05 * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.99 ** t)) + 1e-8)).astype(np.float32)
+        p = p + 0.05 * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.99 ** t)) + 1e-8)
     return p[:-2], np.array([p[-2], p[-2] + np.exp(p[-1])])
 
 
-def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_features: int = 1000,
-                 min_docs: int = 5) -> SeverityModel:
+def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, min_docs: int = 5) -> SeverityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) of ``docs`` (``doc_id``, ``text``).
 
-    Takes at most ``max_rows`` labelled rows, chosen by a hash of their id.
-    Features are those that occur in ``min_docs`` toxic texts and clearly more
-    often there than in clean ones.
+    Takes at most ``max_rows`` labelled rows, chosen by a hash of their id. A
+    text is toxic if any of its rows says so. Features are all that occur in
+    ``min_docs`` toxic texts and clearly more often there than in clean ones.
     """
     sample = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows))
     texts = materialize(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-                        .where("text IS NOT NULL").dropDuplicates(["text"]))
+                        .where("text IS NOT NULL").groupBy("text").agg(F.max("toxic").alias("toxic")))
     totals = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if not totals.get(0) or not totals.get(1):
         return SeverityModel({}, np.array([0.0, 1.0]))
@@ -106,9 +107,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max
     surplus = F.log(bad / totals[1]) - F.log(good / totals[0])
     least = surplus - 2 * F.sqrt(1 / bad + 1 / good)
     chosen = (texts.select("toxic", F.explode(features("text")).alias("feature")).groupBy("feature")
-              .agg(F.sum("toxic").alias("n"), least.alias("least")).where((F.col("n") >= min_docs) & (F.col("least") > 2))
-              .orderBy(F.desc("n"), "feature").limit(max_features))
-    column = {r.feature: i for i, r in enumerate(chosen.collect())}
+              .agg(F.sum("toxic").alias("n"), least.alias("least")).where((F.col("n") >= min_docs) & (F.col("least") > 2)))
+    column = {f: i for i, f in enumerate(sorted(r.feature for r in chosen.select("feature").collect()))}
     if not column:
         return SeverityModel({}, np.array([0.0, 1.0]))
 
@@ -118,11 +118,9 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max
                                           for f in word_features(w) if f in column}))
 
     rows = texts.select("toxic", columns("text").alias("at")).toPandas()
-    x = np.zeros((len(rows), len(column)), np.float32)
-    for i, at in enumerate(rows["at"]):
-        x[i, at] = 1
-    toxic, held = rows["toxic"].to_numpy(), x.sum(1)
-    weights, thresholds = fit_ordinal(x, np.where(toxic == 0, 0, 1 + (held > np.median(held[toxic == 1]))))
+    toxic, held = rows["toxic"].to_numpy(), rows["at"].map(len).to_numpy()
+    grade = np.where(toxic == 0, 0, 1 + (held > np.median(held[toxic == 1])))
+    weights, thresholds = fit_ordinal(np.repeat(np.arange(len(rows)), held), np.concatenate(rows["at"]).astype(int), len(column), grade)
     return SeverityModel({f: float(weights[i]) for f, i in column.items()}, thresholds)
 
 

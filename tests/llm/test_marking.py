@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termlens.llm.fingerprints import fingerprint, likeness, with_next
-from termlens.llm.languages import identify_language, language_prototypes
+from termlens.llm.languages import identify_language, language_prototypes, letter_codes, text_vectors
 from termlens.llm.licenses import scan_licenses, signature_rules
 from termlens.llm.pages import (PATH_SIZE, WORD_SIZE, Blocks, Labeller, article_blocks, block_vectors, fit_labeller,
                                 hashed_vectors, main_text)
@@ -78,6 +78,15 @@ def test_license_names_over_several_lines(spark):
         assert set(r.labels.split(",")) - {"gpl", "cc-by"} == {r.doc_id.rstrip()}
 
 
+def test_short_names_and_license_texts(spark):
+    rows = {"Permission is hereby granted, free of charge, to any person obtaining a copy of this": "mit",
+            "# Redistribution and use in source and\n# binary forms, with or without modification, are": "bsd",
+            "licensed under GPLv3": "gpl-3.0", "released under GPL-3.0": "gpl-3.0", "Apache 2.0": "apache-2.0",
+            "GNU GPL version 2": "gpl-2.0", "BSD license": "bsd", "the new BSD license": "bsd-3-clause", "Apache 2.4 server": "", "GPL 2.1": ""}
+    got = scan_licenses(spark.createDataFrame(list(rows.items()), "text string, doc_id string"), "text").collect()
+    assert {r.text: r.labels for r in got} == rows
+
+
 def test_texts_under_two_licenses(spark):
     rows = [(1, "Released under the ISC license or under the Mozilla Public License 2.0"),
             (2, "Licensed by us under the zlib license, and its tests under the GNU Lesser General Public License v3")]
@@ -127,6 +136,22 @@ def test_plain_phone_numbers_and_day_first_dates(spark):
     assert all(got[v].n_replaced == 0 for v in kept)
 
 
+def test_short_dates_social_security_numbers_and_long_addresses(spark):
+    # Made-up personal data for the test.
+    values = ["123-45-6789", "3/4/1984", "12/4/1984", "2001:db8::ff00:42:8329", "2001:0DB8:0:0:0:ff00:0042:8329", "fe80::1"]
+    kept = ["version 1.2.3.4", "v1.2.3.4", "Release: 1.2.3.4", "part 100 200 3000", "std::string", "12:30:45", "a::b", "1::", "99/99/1999"]
+    df = spark.createDataFrame([(v, f"at {v}, or {v}.") for v in values + kept], "v string, text string")
+    got = {r.v: r for r in pseudonymize(df, "k").collect()}
+    new = {}
+    for v in values:
+        first, second = re.fullmatch(r"at (.*), or (.*)\.", got[v].text).groups()
+        assert first == second != v and got[v].n_replaced == 2
+        new[v] = first
+    assert re.fullmatch(r"\d{3}-\d\d-\d{4}", new["123-45-6789"]) and re.fullmatch(r"\d\d?/\d\d?/\d{4}", new["3/4/1984"])
+    assert new[values[3]] == new[values[4]] and re.fullmatch("(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}", new["fe80::1"])
+    assert {v: got[v].text for v in kept} == {v: f"at {v}, or {v}." for v in kept}
+
+
 def test_dates_are_permuted_without_collisions(spark):
     days = spark.range(3000).select(F.date_format(F.date_add(F.to_date(F.lit("1999-01-01")), F.col("id").cast("int")), "yyyy-MM-dd").alias("text"))
     assert pseudonymize(days, "k").select("text").distinct().count() == 3000
@@ -140,11 +165,24 @@ def test_languages_on_held_out_documents(spark):
     prototypes = language_prototypes(docs.where(~held_out))
     rows = identify_language(docs.where(held_out), prototypes).select("lang", "lang_pred").collect()
     assert np.mean([r.lang == r.lang_pred for r in rows]) > 0.95
+    # Letters beyond U+FFFF are letters too.
+    assert identify_language(spark.createDataFrame([("\U00010400\U00010401" * 9,)], "text string"), prototypes).first().lang_pred != "und"
     odd = spark.createDataFrame([(None,), ("",), ("12 !?",)], "text string")
     assert {(r.lang_pred, r.score) for r in identify_language(odd, prototypes).collect()} == {("und", 0.0)}
     assert identify_language(odd, {}).count() == 3
 
 
+def test_many_letters_take_little_memory():
+    import tracemalloc
+    draw = np.random.default_rng(2)
+    texts = ["".join(map(chr, draw.integers(0x4E00, 0x9F00, 4000))) for _ in range(256)]
+    codes = letter_codes()
+    tracemalloc.start()
+    vectors = text_vectors(texts, codes)
+    assert tracemalloc.get_traced_memory()[1] < 150e6 and np.allclose(np.linalg.norm(vectors, axis=1), 1, atol=1e-3)
+    tracemalloc.stop()
+
+
 def test_severity_on_unseen_texts(spark):
     draw = np.random.default_rng(1)
     plain = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(300)]
