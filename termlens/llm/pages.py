@@ -9,7 +9,9 @@ The labeller learns from a bounded sample of the pages themselves, first of
 those whose semantic tags say what is article. Pages without such tags fill up
 the sample; there the run of blocks with the most text is the article. Blocks
 in containers with telling names are mixed in, and tags are left out or
-replaced by names, so that the labeller knows pages of all these kinds.
+replaced by names, also by names without a meaning. Usual phrases of notices and
+menus are mixed in anywhere, and some of the article's blocks become items of
+lists and tables. So the labeller knows pages of all these kinds.
 """
 
 from __future__ import annotations
@@ -32,12 +34,23 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 ARTICLE = ["article", "main", "content", "post-body", "entry-content", "article-body", "story", "main-text"]
 OTHER = ["nav", "header", "footer", "aside", "form", "menu", "navbar", "breadcrumbs", "site-header", "site-footer", "sidebar",
          "widget", "ad", "ads", "advert", "advertisement", "promo", "sponsored", "banner", "notice", "cookie-notice", "consent", "alert",
-         "comments", "comment", "comment-list", "respond", "related", "share", "social", "newsletter", "subscribe", "login", "search"]
+         "comments", "comment", "comment-list", "respond", "replies", "discussion", "disqus", "feedback", "reviews", "related", "recommended",
+         "share", "social", "newsletter", "subscribe", "login", "search", "legal", "copyright", "colophon", "imprint", "disclaimer", "bottom"]
+# Telling words of menus, notices, forms and comments, in general. Words that stand in any text are left out.
+PHRASES = ["© rights reserved", "copyright ©", "privacy policy", "terms", "contact", "imprint", "cookies accept", "cookies experience", "accept",
+           "subscribe newsletter", "sign free", "log login", "home", "news", "sports", "shop", "sponsored", "advertisement", "ad", "buy save %",
+           "buy shop save", "share", "follow media", "related articles", "read", "most read", "reply", "comments", "comment", "great thanks sharing",
+           "thanks", "agree", "trademarks property owners", "enter email address", "previous", "next", "top", "skip content", "menu", "search"]
+# Elements that hold parts of an article besides plain paragraphs.
+INNER = [("ul", "li"), ("ol", "li"), ("table", "tr", "td"), ("table", "tr", "th"), ("dl", "dd"), ("blockquote",), ("blockquote", "p"), ("pre",),
+         ("h2",), ("h3",), ("figure", "figcaption"), ("section", "p"), ("div", "div")]
 SEMANTIC = {"nav", "header", "footer", "aside", "form"}
-PATH_SIZE, WORD_SIZE, HIDDEN = 48, 15, 16
-INPUT = PATH_SIZE + WORD_SIZE + 1
+LINKED = "linked"  # stands in the path of a block that is mostly links
+PATH_SIZE, WORD_SIZE, HIDDEN = 64, 15, 32
+INPUT = PATH_SIZE + WORD_SIZE + 2
 NAME_PARTS = re.compile(r"[a-z]+")
 OTHER_PARTS = {part for name in OTHER for part in NAME_PARTS.findall(name)} - {"site", "list"}
+BATCH_BLOCKS = 20_000  # blocks of all pages read at once, padding included
 BLOCK_BYTES = 100  # a block of an untagged page counts for the article beyond this size
 
 
@@ -49,6 +62,7 @@ class Blocks(HTMLParser):
         self.blocks: list[tuple[tuple[str, ...], str]] = []
         self.open: list[tuple[str, tuple[str, ...]]] = []
         self.text: list[str] = []
+        self.links = self.linked = 0
         self.feed(html)
         self.close()
         self.end_block()
@@ -56,10 +70,12 @@ class Blocks(HTMLParser):
     def end_block(self):
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((tuple(n for _, names in self.open for n in names), text))
-        self.text = []
+            path = tuple(n for _, names in self.open for n in names)
+            self.blocks.append(((*path, LINKED) if 2 * self.linked > len(text) else path, text))
+        self.text, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
+        self.links += tag == "a"
         if tag in VOID:
             self.text.append(" ")
         elif tag not in INLINE:
@@ -70,6 +86,7 @@ class Blocks(HTMLParser):
             self.open.append((tag, (tag, *NAME_PARTS.findall(named))))
 
     def handle_endtag(self, tag):
+        self.links -= tag == "a" and self.links > 0
         if tag not in INLINE and tag not in VOID and any(t == tag for t, _ in self.open):
             self.end_block()
             while self.open.pop()[0] != tag:
@@ -78,6 +95,7 @@ class Blocks(HTMLParser):
     def handle_data(self, data):
         if not any(t in UNREAD for t, _ in self.open):
             self.text.append(data)
+            self.linked += len(data) if self.links else 0
 
 
 def hashed_vectors(size: int, seed: int) -> np.ndarray:
@@ -85,11 +103,12 @@ def hashed_vectors(size: int, seed: int) -> np.ndarray:
 
 
 def block_vectors(blocks: list[tuple[tuple[str, ...], str]], paths: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """One row per block: its path, all its words and its length."""
+    """One row per block: its path, all its words, whether its page's tags and lengths alone put it in the article, and its length."""
     out = np.zeros((len(blocks), INPUT), np.float32)
-    for row, (path, text) in zip(out, blocks):
+    for row, (path, text), inside in zip(out, blocks, article_blocks(blocks)):
         row[:PATH_SIZE] = paths[[zlib.crc32(n.encode()) % 2048 for n in set(path)] or [0]].sum(0) / 2
-        row[PATH_SIZE:-1] = words[[zlib.crc32(w.encode()) % 2048 for w in text.lower().split(" ")]].mean(0)
+        row[PATH_SIZE:-2] = words[[zlib.crc32(w.encode()) % 2048 for w in text.lower().split(" ")]].mean(0)
+        row[-2] = inside
         row[-1] = np.log1p(len(text)) / 5
     return out
 
@@ -108,8 +127,8 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def read_one_way(x: np.ndarray, held: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, list]:
-    """An LSTM's outputs at each time and what its gradient needs. Padding leaves the state as it is."""
+def read_one_way(x: np.ndarray, held: np.ndarray, w: np.ndarray, learning: bool) -> tuple[np.ndarray, list]:
+    """An LSTM's outputs at each time and, if ``learning``, what its gradient needs. Padding leaves the state as it is."""
     h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
     outputs, steps = np.zeros((*x.shape[:2], HIDDEN), np.float32), []
     for t in range(len(x)):
@@ -119,7 +138,8 @@ def read_one_way(x: np.ndarray, held: np.ndarray, w: np.ndarray) -> tuple[np.nda
         g = np.tanh(gates[:, 3 * HIDDEN:])
         on = held[t][:, None]
         new = on * (f * c + i * g) + (1 - on) * c
-        steps.append((z, i, f, o, g, c, new, on))
+        if learning:
+            steps.append((z, i, f, o, g, c, new, on))
         c, h = new, on * o * np.tanh(new) + (1 - on) * h
         outputs[t] = h
     return outputs, steps
@@ -149,32 +169,53 @@ class Labeller:
         shape = (INPUT + HIDDEN + 1, 4 * HIDDEN)
         self.weights = [random.normal(0, 0.15, shape).astype(np.float32) for _ in range(2)] + [np.zeros(2 * HIDDEN + 1, np.float32)]
 
-    def read(self, x: np.ndarray, held: np.ndarray):
-        forth, steps = read_one_way(x, held, self.weights[0])
-        back, back_steps = read_one_way(x[::-1], held[::-1], self.weights[1])
+    def read(self, x: np.ndarray, held: np.ndarray, learning: bool = False):
+        forth, steps = read_one_way(x, held, self.weights[0], learning)
+        back, back_steps = read_one_way(x[::-1], held[::-1], self.weights[1], learning)
         seen = np.concatenate([forth, back[::-1], np.ones((*x.shape[:2], 1), np.float32)], 2)
         return sigmoid(seen @ self.weights[2]), seen, steps, back_steps
 
-    def learn(self, sequences: list[np.ndarray], labels: list[np.ndarray], rounds: int = 300, size: int = 24) -> Labeller:
-        """Adam on the mean cross entropy of random batches of pages."""
+    def learn(self, sequences: list[np.ndarray], labels: list[np.ndarray], rounds: int = 1000, size: int = 32) -> Labeller:
+        """Adam on the mean cross entropy of random batches of pages; the result is the mean of the last third of the rounds."""
         random = np.random.default_rng(5)
-        means, squares = ([np.zeros_like(w) for w in self.weights] for _ in range(2))
+        means, squares, sums = ([np.zeros_like(w) for w in self.weights] for _ in range(3))
+        last = rounds // 3
         for n in range(1, rounds + 1):
             chosen = random.integers(0, len(sequences), size)
             x, held = padded([sequences[i] for i in chosen])
             y, _ = padded([labels[i] for i in chosen])
-            p, seen, steps, back_steps = self.read(x, held)
+            p, seen, steps, back_steps = self.read(x, held, learning=True)
             error = (p - y) * held / held.sum()
             by_output = error[..., None] * self.weights[2][:-1]
             gradients = [gradient_one_way(steps, by_output[..., :HIDDEN], self.weights[0]),
                          gradient_one_way(back_steps, by_output[::-1, :, HIDDEN:], self.weights[1]),
                          np.tensordot(error, seen, 2)]
-            for w, g, m, v in zip(self.weights, gradients, means, squares):
+            for w, g, m, v, total in zip(self.weights, gradients, means, squares, sums):
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
-                w -= 0.02 * (m / (1 - 0.9 ** n)) / (np.sqrt(v / (1 - 0.99 ** n)) + 1e-8)
+                w -= (0.02 if n < rounds // 2 else 0.01) * (m / (1 - 0.9 ** n)) / (np.sqrt(v / (1 - 0.99 ** n)) + 1e-8)
+                if n > rounds - last:
+                    total += w
+        self.weights = [total / last for total in sums]
         return self
 
+    def texts(self, pages: pd.Series) -> list[str]:
+        """The main text of each page."""
+        tables = hashed_vectors(PATH_SIZE, 1), hashed_vectors(WORD_SIZE, 2)
+        out = [""] * len(pages)
+        found = [(i, b) for i, b in enumerate(Blocks(h or "").blocks for h in pages) if b]
+        found.sort(key=lambda x: len(x[1]))  # pages of like length share a batch
+        while found:
+            # As many as fit when all are padded to the longest.
+            size = 1
+            while size < min(64, len(found)) and (size + 1) * len(found[size][1]) <= BATCH_BLOCKS:
+                size += 1
+            part, found = found[:size], found[size:]
+            p, *_ = self.read(*padded([block_vectors(b, *tables) for _, b in part]))
+            for column, (i, blocks) in enumerate(part):
+                out[i] = " ".join(text for (_, text), keep in zip(blocks, p[:, column] > 0.5) if keep)
+        return out
+
 
 def article_blocks(blocks: list[tuple[tuple[str, ...], str]]) -> list[bool]:
     """Which blocks of a page belong to its article.
@@ -199,26 +240,52 @@ def article_blocks(blocks: list[tuple[tuple[str, ...], str]]) -> list[bool]:
     return [i in run and not other[i] for i in range(len(blocks))]
 
 
+def any_name(random: np.random.Generator) -> str:
+    """A name without a meaning."""
+    return "".join(map(chr, random.integers(97, 123, random.integers(1, 9))))
+
+
 def training_page(blocks: list[tuple[tuple[str, ...], str, bool]], random: np.random.Generator) -> tuple[list, np.ndarray]:
-    """A page's blocks with 1 for its article's. In half of the pages, named containers replace the semantic tags, in some plain ones; others are mixed in."""
+    """A page's blocks with 1 for its article's, in one of many ways that pages are built."""
     kind = random.random()
-    rename, plain = kind < 0.5, kind > 0.8
-    article, out = str(random.choice(ARTICLE)), []
+    rename, plain, listed = kind < 0.5, kind > 0.8, random.random() < 0.5
+    article, out = str(random.choice(ARTICLE)) if random.random() < 0.7 else any_name(random), []
+    # Most pages get words that no other page has, as from another language.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    main, wrapped = random.random() < 0.4, (any_name(random),) if random.random() < 0.5 else ()
+    other_words = str.maketrans(letters, "".join(random.permutation(list(letters)))) if random.random() < 0.9 else {}
     for path, text, inside in blocks:
+        text = text.lower().translate(other_words)
         if plain:
             path = tuple("div" if name in SEMANTIC | {"article", "main"} else name for name in path)
         if rename:
-            named = article if inside else str(random.choice(OTHER))
-            path = ("html", "body", "div", *NAME_PARTS.findall(named), *(("p",) if random.random() < 0.7 else ()))
+            named = article if inside else str(random.choice(OTHER)) if random.random() < 0.6 else any_name(random)
+            path = ("html", "body", "div", *NAME_PARTS.findall(named), *(("h1",) if "h1" in path else ("p",) if random.random() < 0.7 else ()),
+                    *((LINKED,) if LINKED in path else ()))
+        path = (*wrapped, *("main" if name == "article" and main else name for name in path))
+        if not inside and random.random() < 0.3:
+            text = str(random.choice(PHRASES))
+        if listed and "h1" not in path and random.random() < 0.4:
+            path = (*(path[:-1] if path[-1:] == ("p",) else path), *INNER[random.integers(len(INNER))])
+            if inside:
+                words = text.split(" ")
+                text = " ".join(words[:random.integers(1, len(words) + 1)])
         out.append((path, text, inside))
-    texts = [text for _, text, _ in blocks]
-    for _ in range(random.integers(0, 5)):
-        named = NAME_PARTS.findall(str(random.choice(OTHER)))
+    texts = [text for _, text, _ in out]
+    for _ in range(random.integers(0, 8)):
+        telling = random.random() < 0.6
+        named = NAME_PARTS.findall(str(random.choice(OTHER))) if telling else (any_name(random),)
         # Such containers stand between other blocks and also inside the article's element.
         at = int(random.integers(0, len(out) + 1))
         around = ("html", "body") if random.random() < 0.5 or not out else out[min(at, len(out) - 1)][0]
         for _ in range(random.integers(1, 4)):
-            out.insert(at, ((*around, str(random.choice(["div", "section", "ul"])), *named, "p"), str(random.choice(texts)), False))
+            # Without a telling name, only the text can tell.
+            said = str(random.choice(texts if telling and random.random() < 0.5 else PHRASES))
+            within = [("p",), (), INNER[random.integers(len(INNER))]][random.integers(3)]
+            out.insert(at, ((*around, str(random.choice(["div", "section", "ul"])), *named, *within), said, False))
+    held = [i for i, (_, _, inside) in enumerate(out) if inside]
+    if held and random.random() < 0.3:  # nothing before or after the article
+        out = out[held[0]:] if random.random() < 0.3 else out[:held[-1] + 1]
     return [(p, t) for p, t, _ in out], np.array([y for _, _, y in out], np.float32)
 
 
@@ -232,14 +299,18 @@ def fit_labeller(pages: DataFrame, max_pages: int = 300, max_blocks: int = 80) -
     tagged = F.col("html").rlike(r"(?i)<(?:article|main)[\s>]")
     ids = (pages.where("html IS NOT NULL").select("page_id", tagged.alias("tagged"))
            .orderBy(F.desc("tagged"), F.xxhash64("page_id"), "page_id").limit(max_pages).select("page_id"))
-    sample = sorted(r.html for r in pages.join(F.broadcast(ids), "page_id").select("html").limit(max_pages).collect())
+    return labeller_of(sorted(r.html for r in pages.join(F.broadcast(ids), "page_id").select("html").limit(max_pages).collect()), max_blocks)
+
+
+def labeller_of(sample: list[str], max_blocks: int = 80) -> Labeller:
+    """A labeller that has learned from some pages."""
     random = np.random.default_rng(11)
     tables = hashed_vectors(PATH_SIZE, 1), hashed_vectors(WORD_SIZE, 2)
     made = []
     for found in (Blocks(h).blocks for h in sample):
         inside = article_blocks(found)
         blocks = [(*block, held) for block, held in zip(found, inside)]
-        for _ in range(2 if any(inside) else 0):
+        for _ in range(6 if any(inside) else 0):
             start = int(random.integers(0, max(1, len(blocks) - max_blocks + 1)))
             made.append(training_page(blocks[start:start + max_blocks], random))
     labeller = Labeller()
@@ -250,16 +321,7 @@ def main_text(html: Column, labeller: Labeller) -> Column:
     """The article's blocks joined by single spaces; empty for a null or empty page."""
     @F.pandas_udf("string")
     def extract(pages: pd.Series) -> pd.Series:
-        tables = hashed_vectors(PATH_SIZE, 1), hashed_vectors(WORD_SIZE, 2)
-        out = [""] * len(pages)
-        found = [(i, b) for i, b in enumerate(Blocks(h or "").blocks for h in pages) if b]
-        found.sort(key=lambda x: len(x[1]))  # pages of like length share a batch
-        for start in range(0, len(found), 64):
-            part = found[start:start + 64]
-            p, *_ = labeller.read(*padded([block_vectors(b, *tables) for _, b in part]))
-            for column, (i, blocks) in enumerate(part):
-                out[i] = " ".join(text for (_, text), keep in zip(blocks, p[:, column] > 0.5) if keep)
-        return pd.Series(out)
+        return pd.Series(labeller.texts(pages))
 
     return extract(html)
 
