@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.functions.labels import author_label, party_letter
-from termlens.functions.times import parse_created_at
+from termlens.functions.times import parse_created_at, trim_space, utc_day
 from termlens.operators.joins import checked_broadcast
 
 ROSTER_COLUMNS = ["governor", "date_assumed_office", "party_affiliation"]
@@ -46,6 +46,44 @@ def enrich_with_roster(posts: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
+def region_code(code: Column) -> Column:
+    """A region code without surrounding white space, in capitals."""
+    return F.upper(trim_space(code))
+
+
+def office_start(date: Column) -> Column:
+    """The day of a ``YYYY-MM-DD`` or ``M/D/YYYY`` date; null for anything else."""
+    written = trim_space(date)
+    return (F.when(written.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(written, "yyyy-MM-dd"))
+            .when(written.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(written, "M/d/yyyy")))
+
+
+def enrich_with_officeholder(posts: DataFrame, roster: DataFrame) -> DataFrame:
+    """Like :func:`enrich_with_roster`, but each post gets one roster row: the governor in office on its day.
+
+    Region codes match however they are padded or capitalised. A post's day is
+    that of its creation, or of its capture if that is unknown. Of several
+    governors who took office by then, the last one counts; one without a
+    readable date took office before all others. Of equal dates, the first by
+    governor, party and date counts.
+    """
+    order = ["governor", "party_affiliation", "date_assumed_office"]
+    details = [c for name in order for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name).alias(name))]
+    start = F.coalesce(F.unix_date(office_start(F.col("date_assumed_office"))), F.lit(-(2 ** 31) + 1))
+    holders = (roster.select(region_code(F.col("state_abbrev")).alias("__code"), F.struct((-start).alias("minus_start"), *details).alias("row"))
+               .where(F.col("__code").isNotNull()).groupBy("__code").agg(F.sort_array(F.collect_list("row")).alias("__rows")))
+    day = F.unix_date(utc_day(F.coalesce(parse_created_at("created_at"), F.col("collected_at"))))
+    chosen = (posts.withColumns({"abbreviation": region_code(F.col("abbreviation")), "__day": day})
+              .join(checked_broadcast(holders), F.col("abbreviation") == F.col("__code"), "left")
+              .withColumn("__holder", F.get(F.filter("__rows", lambda r: -r["minus_start"] <= F.col("__day")), 0)))
+    letter = party_letter(F.col("__holder.party_affiliation"))
+    kept = [c for c in posts.columns if c not in ("party_affiliation", "date_assumed_office", "office_title")]
+    return chosen.select(
+        author_label(F.col("__holder.governor"), "abbreviation", letter).alias("speaker"),
+        *[parse_created_at(c).alias(c) if c == "created_at" else F.col(c) for c in kept],
+        *[F.col(f"__holder.{c}").alias(c) for c in ROSTER_COLUMNS], letter.alias("party_abbrev"))
+
+
 def roster_speakers(roster: DataFrame) -> DataFrame:
     """The roster reduced to one row per distinct speaker label of a code.
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from termlens.functions.times import parse_created_at as parse_time, trim_space
 from termlens.operators.audit import missing_party_counts, party_conflicts
 from termlens.operators.current import latest_capture
-from termlens.operators.enrich import enrich_with_roster
+from termlens.operators.enrich import enrich_with_officeholder, enrich_with_roster
 from termlens.operators.history import add_export, applied_exports, read_history, versions
 from termlens.operators.joins import checked_broadcast
 from termlens.plans.inputs import (
@@ -254,6 +254,14 @@ def prepared_posts(spark: SparkSession, folder: str) -> DataFrame:
     return prepare_posts(spark, folder)
 
 
+def posts_by_officeholder(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current post once, with the governor who was in office when it was written; saved for later analyses."""
+    path = output_path(spark, folder, "mended", "enriched")
+    posts = latest_capture(raw_posts(spark, folder))
+    write_checkpoint(enrich_with_officeholder(posts, roster(spark, folder)).select(*ENRICHED_COLUMNS), path)
+    return read_checkpoint(spark, path)
+
+
 def enriched_checkpoint_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched table saved as a typed checkpoint and reloaded by a separate read."""
     path = output_path(spark, folder, "roundtrip", "enriched")
@@ -304,6 +312,22 @@ SELECT post_id, created_at, """ + CREATED_TS_SQL.format(c="created_at") + """ AS
 PREPARE_POSTS_SQL = "WITH " + ENRICHED_POSTS_SQL + """
 SELECT * FROM enriched"""
 
+POSTS_BY_OFFICEHOLDER_SQL = "WITH " + CURRENT_POSTS_SQL + r""",
+cleaned AS (SELECT * REPLACE (upper(regexp_replace(abbreviation, '^\s+|\s+$', '', 'g')) AS abbreviation,
+                              CAST(collected_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS collected_at),
+                   """ + CREATED_TS_SQL.format(c="created_at") + r""" AS created_ts FROM current_posts),
+holders AS (
+  SELECT upper(regexp_replace(state_abbrev, '^\s+|\s+$', '', 'g')) AS code, governor, party_affiliation AS party, date_assumed_office AS since,
+         coalesce(try_strptime(trim(date_assumed_office), '%Y-%m-%d'), try_strptime(trim(date_assumed_office), '%m/%d/%Y'),
+                  TIMESTAMP '0001-01-01') AS start FROM officials),
+chosen AS (
+  SELECT * FROM cleaned c LEFT JOIN holders h ON h.code = c.abbreviation AND h.start <= CAST(coalesce(created_ts, collected_at) AS DATE)
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY h.start DESC NULLS LAST, governor NULLS LAST, party NULLS LAST, since NULLS LAST) = 1)
+SELECT coalesce(governor, 'NA') || ' (' || coalesce(abbreviation, 'NA') || '-' || coalesce(substr(party, 1, 1), 'NA') || ')' AS speaker,
+       post_id, snapshot, collected_at, created_ts AS created_at, screen_name, text, retweet_text, retweet_count, favorite_count, lang, state,
+       abbreviation, governor, since AS date_assumed_office, party AS party_affiliation, substr(party, 1, 1) AS party_abbrev
+FROM chosen"""
+
 VALIDATE_RAW_POSTS_SQL = """
 WITH checked AS (SELECT *, """ + CREATED_TS_SQL.format(c="created_at") + """ AS created_ts FROM posts)
 SELECT post_id, snapshot, reason FROM (

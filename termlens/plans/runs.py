@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from termlens.operators.ranking import chart_positions, count_order, top_by_score
 from termlens.plans import analysis as A
-from termlens.plans.ingest import prepare, prepared_posts, read_posts_csv, typed_posts
+from termlens.plans.ingest import posts_by_officeholder, prepare, prepared_posts, read_posts_csv, typed_posts
 from termlens.plans.inputs import original_posts, places, roster, stop_words
 from termlens.plans.reports import write_report
 from termlens.sources.checkpoint import read_checkpoint, write_checkpoint
@@ -90,7 +90,11 @@ def project_run(spark: SparkSession, posts_csv: str, roster_csv: str, places: Da
     enriched = prepare(posts, officials, out_dir)
     outputs = (run_analysis(enriched, A.by_author(), f"{out_dir}/reports", stop_words, places, officials)
                | run_analysis(enriched, A.by_party(), f"{out_dir}/reports", stop_words))
+    return report_rows(outputs)
 
+
+def report_rows(outputs: dict[str, DataFrame]) -> DataFrame:
+    """``report, speaker, term, place, n, tf_idf``: the rows of all reports among the outputs."""
     def rows(name: str, df: DataFrame) -> DataFrame:
         term = "bigram" if "bigram" in df.columns else "word"
         place = F.row_number().over(Window.partitionBy(A.GROUP).orderBy(*count_order(term)))
@@ -99,3 +103,25 @@ def project_run(spark: SparkSession, posts_csv: str, roster_csv: str, places: Da
                          "n", score.cast("double").alias("tf_idf"))
 
     return reduce(DataFrame.unionByName, [rows(n, df) for n, df in outputs.items() if "chart" not in n])
+
+
+def mended_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Both analyses over posts with mended authorship, beside those over the posts as they are.
+
+    One row for each term in a report of either version: its ``place`` and
+    ``n`` after mending, and ``plain_place`` and ``plain_n`` before; null where
+    the version's report lacks it.
+    """
+    stop, gazetteer, officials = stop_words(spark, folder), places(spark, folder), roster(spark, folder)
+
+    def reports(posts: DataFrame, out_dir: str) -> DataFrame:
+        return report_rows(run_analysis(posts, A.by_author(), out_dir, stop, gazetteer, officials)
+                           | run_analysis(posts, A.by_party(), out_dir, stop))
+
+    mended = reports(posts_by_officeholder(spark, folder), output_path(spark, folder, "mended", "reports"))
+    plain = reports(prepared_posts(spark, folder), output_path(spark, folder, "analysis"))
+    none = lambda kind: F.lit(None).cast(kind)
+    both = (mended.select("report", A.GROUP, "term", "place", "n", none("int").alias("plain_place"), none("long").alias("plain_n"))
+            .unionByName(plain.select("report", A.GROUP, "term", none("int").alias("place"), none("long").alias("n"),
+                                      F.col("place").alias("plain_place"), F.col("n").alias("plain_n"))))
+    return both.groupBy("report", A.GROUP, "term").agg(*[F.max(c).alias(c) for c in ("place", "n", "plain_place", "plain_n")])

@@ -133,3 +133,13 @@ def test_whole_project_twice_from_csv(spark, data_root, tmp_path):
     for r in second:
         places_taken.setdefault((r.report, r.speaker), []).append(r.place)
     assert all(sorted(p) == list(range(1, len(p) + 1)) for p in places_taken.values())
+
+
+def test_mended_reports_beside_plain_ones(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    rows = runs.mended_analysis_run(spark, folder).collect()
+    assert len({(r.report, r.speaker, r.term) for r in rows}) == len(rows)
+    plain = {(r.speaker, r.word): r.n for r in author.tfidf_words_by_author(spark, folder).collect()}
+    assert {(r.speaker, r.term): r.plain_n for r in rows if r.report == "tfidf_words_by_author" and r.plain_place} == plain
+    # The region that is listed twice now has its own posts under one governor each.
+    assert any(r.place is None for r in rows) and any(r.plain_place is None for r in rows)
