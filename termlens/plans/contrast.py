@@ -110,6 +110,55 @@ def engagement_by_word(spark: SparkSession, folder: str) -> DataFrame:
     return engagement(original_posts(posts), exclusion_words(stop, gazetteer, authors), lexicon_bound(stop, gazetteer, officials))
 
 
+def language_shift(counts: DataFrame) -> DataFrame:
+    """``speaker, day, shift, words_before, words_after, risen_word`` from each word's count ``n`` per speaker and day.
+
+    A speaker's words are cut in two at a day. ``shift`` is the entropy of all
+    of them less the mean entropy of both parts, weighted by their sizes. The day
+    with the greatest shift is taken, of equal ones the first; ``risen_word`` is
+    the word whose share grew most. Values are compared rounded to 9 decimals.
+    Speakers with words on one day only have no row.
+    """
+    # A part's entropy is ln(size) - sum(c ln c) / size over its words' counts c. On a day, only
+    # the words said then change their term of that sum, so the sums of all days come from running totals.
+    by_day = Window.partitionBy(A.GROUP, "word").orderBy("day")
+    term = lambda c: F.when(c > 0, c * F.log(F.greatest(c, F.lit(1)))).otherwise(0.0)
+    said, all_said = F.col("until") - F.col("n"), F.sum("n").over(Window.partitionBy(A.GROUP, "word"))
+    changes = (counts.withColumns({"until": F.sum("n").over(by_day), "all_said": all_said})
+               .select(A.GROUP, "day", "n", (term(F.col("until")) - term(said)).alias("gained"),
+                       (term(F.col("all_said") - said) - term(F.col("all_said") - F.col("until"))).alias("lost"))
+               .groupBy(A.GROUP, "day").agg(*[F.sum(c).alias(c) for c in ("n", "gained", "lost")]))
+    # From here on there is one row for each speaker and day.
+    earlier = Window.partitionBy(A.GROUP).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(A.GROUP).orderBy("day").rowsBetween(0, Window.unboundedFollowing)
+    whole = Window.partitionBy(A.GROUP)
+    b, a, size = F.col("words_before"), F.col("words_after"), F.col("words_before") + F.col("words_after")
+    entropy_sum = lambda n, terms: n * F.log(n) - terms  # the entropy times the size
+    shift = (entropy_sum(size, F.col("all_terms")) - entropy_sum(b, F.col("terms_before")) - entropy_sum(a, F.col("terms_after"))) / size
+    days = (changes.select(A.GROUP, "day", F.sum("n").over(earlier).alias("words_before"), F.sum("n").over(later).alias("words_after"),
+                           F.sum("gained").over(earlier).alias("terms_before"), F.sum("lost").over(later).alias("terms_after"),
+                           F.sum("gained").over(whole).alias("all_terms"))
+            .where("words_before > 0").withColumn("shift", F.round(shift, 9)))
+    first = F.row_number().over(Window.partitionBy(A.GROUP).orderBy(F.desc("shift"), "day"))
+    chosen = materialize(days.withColumn("at", first).where("at = 1").select(A.GROUP, F.col("day").alias("turn"), "shift", "words_before", "words_after"))
+    before, after = (F.sum(F.when(side, F.col("n")).otherwise(0)) for side in (F.col("day") < F.col("turn"), F.col("day") >= F.col("turn")))
+    rises = (counts.join(checked_broadcast(chosen), A.GROUP).groupBy(A.GROUP, "turn", "shift", "words_before", "words_after", "word")
+             .agg(before.alias("b"), after.alias("a")).withColumn("rise", F.round(F.col("a") / F.col("words_after") - F.col("b") / F.col("words_before"), 9)))
+    most = F.row_number().over(Window.partitionBy(A.GROUP).orderBy(F.desc("rise"), "word"))
+    return (rises.withColumn("place", most).where("place = 1")
+            .select(A.GROUP, F.col("turn").alias("day"), "shift", "words_before", "words_after", F.col("word").alias("risen_word")))
+
+
+def author_language_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """The day on which each author's cleaned words changed most, and the word that rose most then."""
+    officials, stop, gazetteer = roster(spark, folder), stop_words(spark, folder), places(spark, folder)
+    posts = original_posts(enrich_with_roster(current_posts(spark, folder, [*ANALYSIS_COLUMNS, "created_at"]), roster_speakers(officials)))
+    dated = posts.select(A.GROUP, utc_day("created_at").alias("day"), "text").where(F.col("day").isNotNull())
+    counts = explode_words(tokenize_posts(dated), [A.GROUP, "day"]).groupBy(A.GROUP, "day", "word").agg(F.count("*").alias("n"))
+    lexicon = exclusion_words(stop, gazetteer, posts)
+    return language_shift(materialize(exclude_words(counts, lexicon, "word", lexicon_bound(stop, gazetteer, officials))))
+
+
 def report_word_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinctive word of each author with the author's most liked original post that uses it.
 
@@ -157,6 +206,23 @@ odds AS (SELECT *, ln((n + all_n) / nullif(size + everything - n - all_n, 0))
 SELECT party, word, CAST(n AS BIGINT) AS n, CAST(all_n AS BIGINT) AS all_n, round(ratio, 9) AS log_odds,
        round(ratio / sqrt(1 / (n + all_n) + 1 / (2 * all_n - n)), 9) AS z FROM odds"""
 
+AUTHOR_LANGUAGE_SHIFT_SQL = A.AUTHOR_TERMS_SQL + """,
+said AS (SELECT speaker, CAST(created_at AS DATE) AS day, unnest(""" + TOKENS_SQL.format(c="text") + """) AS word
+         FROM (SELECT DISTINCT speaker, post_id, created_at, text FROM originals WHERE created_at IS NOT NULL)),
+kept AS (SELECT speaker, day, word, count(*) AS n FROM said
+         WHERE NOT """ + EXCLUDED_TERM_SQL.format(c="word") + """ AND word NOT IN (SELECT word FROM lexicon) GROUP BY ALL),
+cut AS (SELECT d.speaker, d.day, k.word, sum(k.n) AS c, coalesce(sum(k.n) FILTER (k.day < d.day), 0) AS cb, coalesce(sum(k.n) FILTER (k.day >= d.day), 0) AS ca
+        FROM (SELECT DISTINCT speaker, day FROM kept) d JOIN kept k USING (speaker) GROUP BY ALL),
+shares AS (SELECT *, sum(c) OVER w AS t, sum(cb) OVER w AS b, sum(ca) OVER w AS a FROM cut WINDOW w AS (PARTITION BY speaker, day)),
+shifts AS (SELECT speaker, day, any_value(b) AS b, any_value(a) AS a, round(
+             -sum(c / t * ln(c / t)) + any_value(b / t) * sum(CASE WHEN cb > 0 THEN cb / b * ln(cb / b) ELSE 0 END)
+             + any_value(a / t) * sum(CASE WHEN ca > 0 THEN ca / a * ln(ca / a) ELSE 0 END), 9) AS shift
+           FROM shares WHERE b > 0 GROUP BY speaker, day
+           QUALIFY row_number() OVER (PARTITION BY speaker ORDER BY shift DESC, day) = 1)
+SELECT speaker, day, shift, CAST(s.b AS BIGINT) AS words_before, CAST(s.a AS BIGINT) AS words_after, word AS risen_word
+FROM shifts s JOIN shares h USING (speaker, day)
+QUALIFY row_number() OVER (PARTITION BY speaker ORDER BY round(ca / h.a - cb / h.b, 9) DESC, word) = 1"""
+
 ENGAGEMENT_BY_WORD_SQL = A.AUTHOR_TERMS_SQL + """,
 rated AS (SELECT post_id, screen_name, text, retweet_count + favorite_count AS reaction FROM current_posts
           WHERE retweet_text IS NULL AND retweet_count + favorite_count IS NOT NULL),
