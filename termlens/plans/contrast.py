@@ -159,6 +159,51 @@ def author_language_shift(spark: SparkSession, folder: str) -> DataFrame:
     return language_shift(materialize(exclude_words(counts, lexicon, "word", lexicon_bound(stop, gazetteer, officials))))
 
 
+def party_likeness(words: DataFrame) -> DataFrame:
+    """``speaker, party, words, score``: how much each speaker's words are those of each party.
+
+    ``words`` has one row for each word of a post and its ``n``, with the
+    distinct ``speakers`` and ``parties`` that the post belongs to. A speaker's
+    own posts do not count for a party. A word's score for a party is its share
+    of the party's words by the sum of these shares over the parties; ``score``
+    is its mean over the speaker's words that some party uses. There must be so
+    few parties that one row can list them.
+    """
+    per = lambda *keys: words.withColumns({k: F.explode(c) for k, c in (("speaker", "speakers"), ("party", "parties")) if k in keys})
+    listed = lambda rows, *keys: rows.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("party", "n"))).alias("of"))
+    total = F.sum("n").alias("n")
+    own, used = per("speaker").groupBy(A.GROUP, "word").agg(total), per("party").groupBy("party", "word").agg(total)
+    shared = materialize(per("speaker", "party").groupBy(A.GROUP, "party", "word").agg(total))
+    used = materialize(used)
+    sizes = used.groupBy("party").agg(total).agg(F.collect_list(F.struct("party", "n")).alias("parties"))
+    joined = (own.join(listed(used, "word").withColumnRenamed("of", "used"), "word")
+              .join(listed(shared, A.GROUP, "word").withColumnRenamed("of", "shared"), [A.GROUP, "word"], "left")
+              .join(checked_broadcast(listed(shared.groupBy(A.GROUP, "party").agg(total), A.GROUP).withColumnRenamed("of", "own_size")), A.GROUP, "left")
+              .join(F.broadcast(sizes)))
+    among = lambda held, party: F.coalesce(F.try_element_at(F.col(held), party), F.lit(0))
+    shares = F.transform(F.filter("parties", lambda p: p["n"] > among("own_size", p["party"])), lambda p: F.struct(
+        p["party"].alias("party"), ((among("used", p["party"]) - among("shared", p["party"])) / (p["n"] - among("own_size", p["party"]))).alias("share")))
+    rated = (joined.select(A.GROUP, "n", shares.alias("shares"))
+             .withColumn("all", F.aggregate("shares", F.lit(0.0), lambda s, x: s + x["share"])).where("all > 0")
+             .select(A.GROUP, "n", "all", F.explode("shares").alias("at")))
+    return rated.groupBy(A.GROUP, F.col("at.party").alias("party")).agg(
+        F.sum("n").alias("words"), (F.sum(F.col("n") * F.col("at.share") / F.col("all")) / F.sum("n")).alias("score"))
+
+
+def author_party_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Which party's language each author's posts resemble, also where the author's own party is unknown."""
+    officials, stop, gazetteer = roster(spark, folder), stop_words(spark, folder), places(spark, folder)
+    posts = original_posts(enriched_posts(spark, folder, ANALYSIS_COLUMNS))
+    belongs = posts.groupBy("post_id").agg(F.collect_set(A.GROUP).alias("speakers"), F.collect_set("party_affiliation").alias("parties"))
+    texts = tokenize_posts(original_posts(current_posts(spark, folder, ["text", "retweet_text"])), keep=["post_id"])
+    # Posts of the same speakers and parties are counted together.
+    counts = (explode_words(texts.join(belongs, "post_id"), ["speakers", "parties"])
+              .withColumns({c: F.sort_array(c) for c in ("speakers", "parties")})
+              .groupBy("speakers", "parties", "word").agg(F.count("*").alias("n")))
+    lexicon = exclusion_words(stop, gazetteer, posts)
+    return party_likeness(materialize(exclude_words(counts, lexicon, "word", lexicon_bound(stop, gazetteer, officials))))
+
+
 def report_word_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinctive word of each author with the author's most liked original post that uses it.
 
@@ -223,6 +268,23 @@ SELECT speaker, day, shift, CAST(s.b AS BIGINT) AS words_before, CAST(s.a AS BIG
 FROM shifts s JOIN shares h USING (speaker, day)
 QUALIFY row_number() OVER (PARTITION BY speaker ORDER BY round(ca / h.a - cb / h.b, 9) DESC, word) = 1"""
 
+AUTHOR_PARTY_LIKENESS_SQL = A.AUTHOR_TERMS_SQL + """,
+said AS (SELECT post_id, unnest(""" + TOKENS_SQL.format(c="text") + """) AS word FROM (SELECT DISTINCT post_id, text FROM originals)),
+kept AS (SELECT post_id, word, count(*) AS n FROM said
+         WHERE NOT """ + EXCLUDED_TERM_SQL.format(c="word") + """ AND word NOT IN (SELECT word FROM lexicon) GROUP BY ALL),
+speakers AS (SELECT DISTINCT speaker, post_id FROM originals),
+parties AS (SELECT DISTINCT party_affiliation AS party, post_id FROM originals WHERE party_affiliation IS NOT NULL),
+others AS (SELECT s.speaker, p.party, k.word, sum(k.n) AS n
+           FROM (SELECT DISTINCT speaker FROM speakers) s CROSS JOIN parties p JOIN kept k USING (post_id)
+           WHERE NOT EXISTS (SELECT 1 FROM speakers x WHERE x.speaker = s.speaker AND x.post_id = p.post_id) GROUP BY ALL),
+shares AS (SELECT speaker, party, word, n / sum(n) OVER (PARTITION BY speaker, party) AS share FROM others),
+own AS (SELECT speaker, word, sum(n) AS n FROM speakers JOIN kept USING (post_id) GROUP BY ALL),
+used AS (SELECT o.speaker, o.word, o.n, sum(h.share) AS all_shares FROM own o JOIN shares h USING (speaker, word) GROUP BY ALL)
+SELECT u.speaker, p.party, CAST(sum(u.n) AS BIGINT) AS words, sum(u.n * coalesce(h.share, 0) / u.all_shares) / sum(u.n) AS score
+FROM used u JOIN (SELECT DISTINCT speaker, party FROM others) p USING (speaker)
+  LEFT JOIN shares h ON h.speaker = u.speaker AND h.party = p.party AND h.word = u.word
+GROUP BY u.speaker, p.party"""
+
 ENGAGEMENT_BY_WORD_SQL = A.AUTHOR_TERMS_SQL + """,
 rated AS (SELECT post_id, screen_name, text, retweet_count + favorite_count AS reaction FROM current_posts
           WHERE retweet_text IS NULL AND retweet_count + favorite_count IS NOT NULL),
