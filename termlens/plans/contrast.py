@@ -14,7 +14,7 @@ from termlens.operators.tokens import explode_words, tokenize_posts
 from termlens.plans import analysis as A
 from termlens.plans.author import author_corpus
 from termlens.plans.inputs import (
-    ANALYSIS_COLUMNS, ENRICHED_POSTS_SQL, EXCLUDED_TERM_SQL, TOKENS_SQL, current_posts, enriched_posts,
+    ANALYSIS_COLUMNS, CURRENT_POSTS_SQL, ENRICHED_POSTS_SQL, EXCLUDED_TERM_SQL, TOKENS_SQL, current_posts, enriched_posts,
     original_posts, places, roster, stop_words,
 )
 from termlens.plans.party import clean_word_counts_by_party
@@ -204,6 +204,41 @@ def author_party_likeness(spark: SparkSession, folder: str) -> DataFrame:
     return party_likeness(materialize(exclude_words(counts, lexicon, "word", lexicon_bound(stop, gazetteer, officials))))
 
 
+def companions(posts: DataFrame, k: int = 10) -> DataFrame:
+    """``word, companion, place, posts, strength``: the ``k`` words that each word most markedly shares posts with.
+
+    ``posts`` has the distinct ``terms`` of each post. Companions share more
+    posts than chance would have it; ``strength`` is the log-likelihood ratio
+    of that, rounded to 4 decimals. Ties go to more shared posts, then by word.
+    """
+    posts = posts.where(F.size("terms") > 0)
+    totals = posts.agg(F.count("*").cast("double").alias("all_posts"))
+    held = materialize(posts.select(F.explode("terms").alias("word")).groupBy("word").agg(F.count("*").alias("n")))
+    # Exploded in two steps, so that the pairs of a very long post are never held at once.
+    pairs = (posts.select(F.explode("terms").alias("a"), "terms").select("a", F.explode("terms").alias("b")).where("a < b")
+             .groupBy("a", "b").agg(F.count("*").alias("both")))
+    of = lambda word: checked_broadcast(held.select(F.col("word").alias(word), F.col("n").alias(f"n_{word}")))
+    counted = (pairs.join(of("a"), "a").join(of("b"), "b").join(F.broadcast(totals))
+               .where(F.col("both") * F.col("all_posts") > F.col("n_a") * F.col("n_b")))
+    n, a, b, both = (F.col(c).cast("double") for c in ("all_posts", "n_a", "n_b", "both"))
+    cell = lambda seen, row, column: F.when(seen > 0, seen * F.log(F.greatest(seen, F.lit(1.0)) * n / (row * column))).otherwise(0.0)
+    ratio = 2 * (cell(both, a, b) + cell(a - both, a, n - b) + cell(b - both, n - a, b) + cell(n - a - b + both, n - a, n - b))
+    sides = F.explode(F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("companion")),
+                              F.struct(F.col("b").alias("word"), F.col("a").alias("companion"))))
+    rows = counted.select(sides.alias("of"), F.col("both").alias("posts"), F.round(ratio, 4).alias("strength")).select("of.*", "posts", "strength")
+    place = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("strength"), F.desc("posts"), "companion"))
+    return rows.withColumn("place", place).where(F.col("place") <= k).select("word", "companion", "place", "posts", "strength")
+
+
+def words_used_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that each cleaned word most markedly keeps company with in original posts."""
+    stop = stop_words(spark, folder)
+    posts = tokenize_posts(original_posts(current_posts(spark, folder, ["text", "retweet_text"])), keep=["post_id"])
+    words = explode_words(posts.withColumn("tokens", F.array_distinct("tokens")), ["post_id"])
+    kept = exclude_words(words, exclusion_words(stop), "word", lexicon_bound(stop))
+    return companions(materialize(kept.groupBy("post_id").agg(F.collect_list("word").alias("terms"))))
+
+
 def report_word_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinctive word of each author with the author's most liked original post that uses it.
 
@@ -285,6 +320,20 @@ FROM used u JOIN (SELECT DISTINCT speaker, party FROM others) p USING (speaker)
   LEFT JOIN shares h ON h.speaker = u.speaker AND h.party = p.party AND h.word = u.word
 GROUP BY u.speaker, p.party"""
 
+WORDS_USED_TOGETHER_SQL = "WITH " + CURRENT_POSTS_SQL + """,
+said AS (SELECT DISTINCT post_id, unnest(""" + TOKENS_SQL.format(c="text") + """) AS word FROM current_posts WHERE retweet_text IS NULL),
+kept AS (SELECT * FROM said WHERE NOT """ + EXCLUDED_TERM_SQL.format(c="word") + """ AND word NOT IN (SELECT word FROM stop_words)),
+sizes AS (SELECT word, count(*)::DOUBLE AS n FROM kept GROUP BY word),
+pairs AS (SELECT x.word, y.word AS companion, count(*)::DOUBLE AS o FROM kept x JOIN kept y ON x.post_id = y.post_id AND x.word <> y.word GROUP BY ALL),
+cells AS (SELECT p.word, companion, o, a.n AS a, b.n AS b, (SELECT count(DISTINCT post_id) FROM kept)::DOUBLE AS n
+          FROM pairs p JOIN sizes a ON a.word = p.word JOIN sizes b ON b.word = p.companion),
+scored AS (SELECT word, companion, o, round(2 * (o * ln(o * n / (a * b))
+    + CASE WHEN a > o THEN (a - o) * ln((a - o) * n / (a * (n - b))) ELSE 0 END + CASE WHEN b > o THEN (b - o) * ln((b - o) * n / ((n - a) * b)) ELSE 0 END
+    + CASE WHEN n - a - b + o > 0 THEN (n - a - b + o) * ln((n - a - b + o) * n / ((n - a) * (n - b))) ELSE 0 END), 4) AS strength
+  FROM cells WHERE o * n > a * b)
+SELECT word, companion, CAST(row_number() OVER best AS INTEGER) AS place, CAST(o AS BIGINT) AS posts, strength FROM scored
+WINDOW best AS (PARTITION BY word ORDER BY strength DESC, o DESC, companion) QUALIFY place <= 10"""
+
 ENGAGEMENT_BY_WORD_SQL = A.AUTHOR_TERMS_SQL + """,
 rated AS (SELECT post_id, screen_name, text, retweet_count + favorite_count AS reaction FROM current_posts
           WHERE retweet_text IS NULL AND retweet_count + favorite_count IS NOT NULL),
