@@ -71,7 +71,7 @@ def stream_daily_word_counts_by_party(spark: SparkSession, folder: str) -> DataF
 
 def stream_author_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running cleaned word counts per author; a governor's first original post also takes their name out of earlier counts."""
-    state = stream_state(spark, folder, "author_words", "officials")
+    state = stream_state(spark, folder, "author_word_counts", "officials")
     officials = roster(spark, folder)
     S.run_word_deltas(S.posts_stream(spark, table_path(folder, "posts")), *S.by_author(officials), state, by_day=False)
     return S.read_author_word_counts(spark, state, stop_words(spark, folder), places(spark, folder), officials)

@@ -8,21 +8,19 @@ checkpoint continues where it stopped.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from termlens.functions.labels import author_label, party_letter
 from termlens.functions.times import parse_created_at, utc_day, utc_hour_start
 from termlens.operators.current import latest_capture
 from termlens.operators.enrich import enrich_with_roster
-from termlens.operators.joins import checked_broadcast, null_safe_join
+from termlens.operators.joins import checked_broadcast, matching_rows, null_safe_join
 from termlens.operators.lexicons import exclude_words, exclusion_words, lexicon_bound
-from termlens.operators.tokens import explode_words, tokenize_posts
+from termlens.operators.tokens import tokenize_posts
 from termlens.plans.ingest import ENRICHED_COLUMNS, quarantine_reasons
-from termlens.session import materialize
+from termlens.session import materialize, saved_table
 from termlens.sources.tables import POSTS_SCHEMA
 from termlens.streaming.changelog import batch_writer, latest_by_key, log_batch, read_log
 
@@ -140,36 +138,11 @@ def read_hourly_posts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # ---- word counts with retraction ----------------------------------------------------
 
-VERSION_SCHEMA = T.StructType([
-    T.StructField("post_id", T.LongType()), T.StructField("sign", T.IntegerType()),
-    T.StructField("speaker", T.StringType()), T.StructField("day", T.DateType()),
-    T.StructField("text", T.StringType()),
+COUNTED_SCHEMA = T.StructType([
+    T.StructField("post_id", T.LongType()), T.StructField("collected_at", T.TimestampType()),
+    T.StructField("speakers", T.ArrayType(T.StringType())), T.StructField("day", T.DateType()),
+    T.StructField("text", T.StringType()), T.StructField("original", T.BooleanType()),
 ])
-_STATE_SCHEMA = "collected_at timestamp, speakers array<string>, day date, text string, original boolean"
-
-
-def _track_latest(key, batches, state):
-    """Per post: when a newer capture arrives, retract the counted version and add the new one."""
-    newest = None
-    for pdf in batches:
-        if len(pdf):
-            top = pdf.iloc[int(pdf["collected_at"].values.argmax())]
-            if newest is None or top["collected_at"] > newest["collected_at"]:
-                newest = top
-    if newest is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and not newest["collected_at"] > old[0]:
-        return
-    rows = []
-    if old is not None and old[4]:
-        rows += [(key[0], -1, speaker, old[2], old[3]) for speaker in old[1]]
-    speakers = [s if isinstance(s, str) else None for s in newest["speakers"]]
-    if newest["original"]:
-        rows += [(key[0], 1, speaker, newest["day"], newest["text"]) for speaker in speakers]
-    state.update((newest["collected_at"], speakers, newest["day"], newest["text"], bool(newest["original"])))
-    if rows:
-        yield pd.DataFrame(rows, columns=[f.name for f in VERSION_SCHEMA.fields])
 
 
 def by_party(roster: DataFrame) -> tuple[DataFrame, Column]:
@@ -184,26 +157,34 @@ def by_author(roster: DataFrame) -> tuple[DataFrame, Column]:
             author_label(F.lit(None), "abbreviation", F.lit(None)))
 
 
-def post_versions(stream: DataFrame, speakers: DataFrame, unmatched: Column) -> DataFrame:
+def post_versions(batch: DataFrame, batch_id: int, speakers: DataFrame, unmatched: Column, state_dir: str) -> DataFrame:
     """Signed post versions: +1 for the latest capture of a post, -1 for the one it replaces.
 
-    Each post's state (one row per post id) holds the capture currently
-    counted, so a post is counted once however many captures arrive and
-    the newest capture decides its speakers, day and text. A post whose
-    code matches k rows of ``speakers`` counts once per row, as in the enriched
-    table; an unmatched post counts under ``unmatched``.
+    The captures that count are logged batch by batch, so a post is counted
+    once however many captures arrive and the newest capture decides its
+    speakers, day and text. A post whose code matches k rows of ``speakers``
+    counts once per row, as in the enriched table; an unmatched post counts
+    under ``unmatched``. ``speakers`` has one row for each code, with the list
+    of them. A batch that is processed again gives the same versions.
     """
-    # Each speaker is wrapped in a one-element array so that null ones, such as
-    # roster rows without a party, survive collect_list and count under null.
-    listed = speakers.groupBy("state_abbrev").agg(
-        F.transform(F.collect_list(F.array("speaker")), lambda s: s[0]).alias("__speakers"))
-    listed = checked_broadcast(listed.withColumnRenamed("state_abbrev", "__code"))
-    prepared = (stream.join(listed, stream["abbreviation"] == F.col("__code"), "left")
-                .select("post_id", "collected_at", F.coalesce("__speakers", F.array(unmatched)).alias("speakers"),
-                        utc_day(parse_created_at("created_at")).alias("day"), "text",
-                        F.col("retweet_text").isNull().alias("original")))
-    return prepared.groupBy("post_id").applyInPandasWithState(
-        _track_latest, VERSION_SCHEMA, T.StructType.fromDDL(_STATE_SCHEMA), "append", GroupStateTimeout.NoTimeout)
+    latest = latest_capture(batch.select(
+        "post_id", "collected_at", "abbreviation", "created_at", F.when(F.col("retweet_text").isNull(), F.col("text")).alias("text"),
+        F.col("retweet_text").isNull().alias("original")))
+    named = latest.join(speakers, latest["abbreviation"] == F.col("__code"), "left").select(
+        "post_id", "collected_at", F.coalesce("__speakers", F.array(unmatched)).alias("speakers"),
+        utc_day(parse_created_at("created_at")).alias("day"), "text", "original")
+    log_batch(named, f"{state_dir}/counted", batch_id)
+    log = read_log(batch.sparkSession, f"{state_dir}/counted", _with_batch_id(COUNTED_SCHEMA))
+    new, earlier = log.where(F.col("batch_id") == batch_id).drop("batch_id"), log.where(F.col("batch_id") < batch_id).drop("batch_id")
+    if not earlier.isEmpty():
+        known = materialize(latest_capture(matching_rows(earlier, new, "post_id")))
+        before = checked_broadcast(known.select("post_id", F.col("collected_at").alias("__before")))
+        new = new.join(before, "post_id", "left").where(F.col("__before").isNull() | (F.col("collected_at") > F.col("__before"))).drop("__before")
+        replaced = known.join(new.select("post_id"), "post_id", "left_semi")
+        versions = new.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
+    else:
+        versions = new.withColumn("sign", F.lit(1))
+    return versions.where("original").select("post_id", "sign", F.explode("speakers").alias("speaker"), "day", "text")
 
 
 DELTA_SCHEMA = T.StructType([
@@ -217,18 +198,26 @@ def run_word_deltas(stream: DataFrame, speakers: DataFrame, unmatched: Column, s
 
     The empty word carries the changes of all words and of the number of posts.
     """
-    versions = post_versions(stream, speakers, unmatched)
-
-    def deltas(batch: DataFrame) -> DataFrame:
-        batch = batch if by_day else batch.withColumn("day", F.lit(None).cast("date"))
-        tok = tokenize_posts(batch, keep=["speaker", "day", "sign"])
-        words = explode_words(tok, ["speaker", "day", "sign"])
-        per_word = words.groupBy("speaker", "day", "word").agg(F.sum("sign").alias("n")).withColumn("posts", F.lit(0).cast("long"))
-        totals = tok.groupBy("speaker", "day").agg(F.sum(F.col("sign") * F.col("n_words")).alias("n"), F.sum("sign").alias("posts"))
-        return per_word.unionByName(totals.withColumn("word", F.lit("")))
-
-    _run(versions.writeStream.outputMode("append").foreachBatch(batch_writer(f"{state_dir}/changes", deltas)),
-         f"{state_dir}/checkpoint")
+    # Each speaker is wrapped in a one-element array so that null ones, such as
+    # roster rows without a party, survive collect_list and count under null.
+    listed = speakers.groupBy("state_abbrev").agg(
+        F.transform(F.collect_list(F.array("speaker")), lambda s: s[0]).alias("__speakers"))
+    listed = checked_broadcast(listed.withColumnRenamed("state_abbrev", "__code"))
+
+    def deltas(batch: DataFrame, batch_id: int) -> None:
+        versions = post_versions(batch, batch_id, listed, unmatched, state_dir)
+        versions = versions if by_day else versions.withColumn("day", F.lit(None).cast("date"))
+        # Totals come from the counts of the words, so that texts are split only once.
+        words = tokenize_posts(versions, keep=["speaker", "day", "sign"]).select(
+            "speaker", "day", "sign", F.explode(F.concat(F.array(F.lit("")), "tokens")).alias("word"))
+        counts = saved_table(words.groupBy("speaker", "day", "word").agg(F.sum("sign").alias("n")))
+        totals = counts.groupBy("speaker", "day").agg(
+            F.coalesce(F.sum(F.when(F.col("word") != "", F.col("n"))), F.lit(0)).alias("n"),
+            F.coalesce(F.sum(F.when(F.col("word") == "", F.col("n"))), F.lit(0)).alias("posts"))
+        log_batch(counts.where("word != ''").withColumn("posts", F.lit(0).cast("long")).unionByName(totals.withColumn("word", F.lit(""))),
+                  f"{state_dir}/changes", batch_id)
+
+    _run(stream.writeStream.foreachBatch(deltas), f"{state_dir}/checkpoint")
 
 
 def _summed_words(spark: SparkSession, state_dir: str, keys: list[str]) -> tuple[DataFrame, DataFrame]:

@@ -129,6 +129,20 @@ def test_author_names_leave_the_counts_with_their_first_original_post(spark, sou
                         ("NA (zz-NA)", "joy"): (1, 3), ("NA (zz-NA)", "at"): (1, 3)}
 
 
+def test_versions_of_a_batch_that_is_processed_again(spark, tmp_path):
+    speakers = spark.createDataFrame([("QK", ["Joy"]), ("QR", ["Ana", None])], "__code string, __speakers array<string>")
+
+    def versions(rows, batch_id):
+        out = S.post_versions(spark.createDataFrame(rows, POSTS_SCHEMA), batch_id, speakers, F.lit("nobody"), str(tmp_path))
+        return sorted(((r.post_id, r.sign, r.speaker, r.text) for r in out.collect()), key=str)
+    first = [row(1, 1, "one"), row(2, 1, "two"), row(2, 0, "older")]
+    second = [row(1, 2, "one more", abbr="QR"), row(2, 0, "older"), row(3, 0, "three", abbr="zz")]
+    for _ in range(2):
+        assert versions(first, 0) == [(1, 1, "Joy", "one"), (2, 1, "Joy", "two")]
+    for _ in range(2):
+        assert versions(second, 1) == [(1, -1, "Joy", "one"), (1, 1, "Ana", "one more"), (1, 1, None, "one more"), (3, 1, "nobody", "three")]
+
+
 def test_hourly_distinct_posts(spark, source):
     state = str(source / "h")
     S.run_hourly_posts(S.posts_stream(spark, staged(spark, source, 3), max_files_per_trigger=1), state)
