@@ -64,7 +64,7 @@ def stream_word_counts_by_party(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_word_counts_by_party(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned word counts per party and UTC creation day from the stream."""
-    state = stream_state(spark, folder, "party_daily_words", "officials")
+    state = stream_state(spark, folder, "party_daily_word_counts", "officials")
     S.run_word_deltas(S.posts_stream(spark, table_path(folder, "posts")), *S.by_party(roster(spark, folder)), state, by_day=True)
     return S.read_party_word_counts(spark, state, stop_words(spark, folder), by_day=True)
 

@@ -143,6 +143,16 @@ def test_versions_of_a_batch_that_is_processed_again(spark, tmp_path):
         assert versions(second, 1) == [(1, -1, "Joy", "one"), (1, 1, "Ana", "one more"), (1, 1, None, "one more"), (3, 1, "nobody", "three")]
 
 
+@pytest.mark.parametrize("by_day", [True])
+def test_posts_are_kept_in_logs_not_in_a_state_for_each_post(spark, source, roster, by_day):
+    state = str(source / "logs")
+    S.run_word_deltas(S.posts_stream(spark, staged(spark, source, 3), max_files_per_trigger=1), *S.by_party(roster), state, by_day)
+    assert not os.path.exists(f"{state}/checkpoint/state")
+    assert S.read_log(spark, f"{state}/counted", S.COUNTED_SCHEMA).select("post_id").distinct().count() == 4
+    days = {r.day for r in S.read_log(spark, f"{state}/changes", S.DELTA_SCHEMA).where("word != ''").collect()}
+    assert days == ({None, dt.date(2020, 3, 10)} if by_day else {None})
+
+
 def test_hourly_distinct_posts(spark, source):
     state = str(source / "h")
     S.run_hourly_posts(S.posts_stream(spark, staged(spark, source, 3), max_files_per_trigger=1), state)
