@@ -57,7 +57,7 @@ def stream_hourly_posts_by_account(spark: SparkSession, folder: str) -> DataFram
 
 def stream_word_counts_by_party(spark: SparkSession, folder: str) -> DataFrame:
     """Running cleaned word counts per party, each post counted once (its latest capture)."""
-    state = stream_state(spark, folder, "party_words", "officials")
+    state = stream_state(spark, folder, "party_word_counts", "officials")
     S.run_word_deltas(S.posts_stream(spark, table_path(folder, "posts")), *S.by_party(roster(spark, folder)), state, by_day=False)
     return S.read_party_word_counts(spark, state, stop_words(spark, folder), by_day=False)
 

@@ -143,7 +143,7 @@ def test_versions_of_a_batch_that_is_processed_again(spark, tmp_path):
         assert versions(second, 1) == [(1, -1, "Joy", "one"), (1, 1, "Ana", "one more"), (1, 1, None, "one more"), (3, 1, "nobody", "three")]
 
 
-@pytest.mark.parametrize("by_day", [True])
+@pytest.mark.parametrize("by_day", [True, False])
 def test_posts_are_kept_in_logs_not_in_a_state_for_each_post(spark, source, roster, by_day):
     state = str(source / "logs")
     S.run_word_deltas(S.posts_stream(spark, staged(spark, source, 3), max_files_per_trigger=1), *S.by_party(roster), state, by_day)
