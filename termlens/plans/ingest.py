@@ -6,7 +6,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,8 +104,10 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
-# The stored log also names the folder of the current table each row commits.
-STORED_LOG_SCHEMA = T.StructType([*LOG_SCHEMA.fields, T.StructField("version", T.StringType())])
+# The stored log also names the folder that each row commits, and tells if it holds the whole current table.
+STORED_LOG_SCHEMA = T.StructType([*LOG_SCHEMA.fields, T.StructField("version", T.StringType()), T.StructField("whole", T.BooleanType())])
+# After so many exports, one writes the whole current table, also within a run.
+WHOLE_EVERY = 16
 
 
 def _read_log(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -125,50 +127,51 @@ def ingest_exports(spark: SparkSession, posts: DataFrame, state_dir: str,
                    max_exports: int | None = None) -> None:
     """Apply exports one at a time, in ascending snapshot order, durably.
 
-    After each export the new current table is written to a new version
-    folder and then one progress row (seq, snapshot, rows_read, new_posts,
-    updated_posts and the version folder) is written under ``log``. The
-    log row is the commit: a restart reads the log, continues from the last
-    committed version and re-applies only exports without a log row, so
-    nothing is lost or counted twice. Every attempt writes to folders of its
-    own, so a retry after a crash never writes over earlier output.
-    ``max_exports`` stops after that many new exports (to pause a run).
+    The rows of each export are written to a folder of their own, and those of
+    the last one are merged with all before them into the whole current table.
+    Then one progress row (seq, snapshot, rows_read, new_posts, updated_posts and
+    the folder) is written under ``log``. The log row is the commit: a restart
+    reads the log, continues from the folders committed and re-applies only
+    exports without a log row, so nothing is lost or counted twice. Every
+    attempt writes to folders of its own, so a retry after a crash never
+    writes over earlier output. ``max_exports`` stops after that many new exports
+    (to pause a run).
     """
     log_dir = f"{state_dir}/log"
     log = _applied(spark, log_dir)
-    rows = [] if log is None else log.select("snapshot", "seq", "version").collect()
+    rows = [] if log is None else log.collect()
     done = {r["snapshot"]: r["seq"] for r in rows}
     snapshots = [r["snapshot"] for r in posts.select("snapshot").distinct().orderBy("snapshot").collect()]
-    current = None
-    if rows:
-        current = read_checkpoint(spark, max(rows, key=lambda r: r["seq"])["version"])
-    applied = 0
-    for snap in snapshots:
-        if snap in done:
-            continue
-        if max_exports is not None and applied >= max_exports:
-            break
+    folders = _current_folders(rows)
+    todo = [snap for snap in snapshots if snap not in done][:max_exports]
+    for snap in todo:
         seq = max(done.values(), default=0) + 1  # commits are numbered as they happen, also for a late export
-        export = posts.where(F.col("snapshot") == snap)
-        ids = export.select("post_id").distinct()
-        if current is None:
-            stats = {"new_posts": ids.count(), "updated_posts": 0}
-        else:
-            seen = current.select("post_id").withColumn("__seen", F.lit(True))
-            stats = (ids.join(seen, "post_id", "left")
-                     .agg(F.count(F.when(F.col("__seen").isNull(), 1)).alias("new_posts"),
-                          F.count(F.when(F.col("__seen"), 1)).alias("updated_posts"))).first()
-        rows_read = export.count()
-        merged = upsert_exports(current, export).select(*POSTS_COLUMNS)
+        export = posts.where(F.col("snapshot") == snap).select(*POSTS_COLUMNS)
+        current = read_parts(spark, folders) if folders else None
+        ids = export.groupBy("post_id").agg(F.count("*").alias("copies"), F.lit(False).alias("known"))
+        if current is not None:
+            seen = current.select("post_id", F.lit(0).cast("long").alias("copies"), F.lit(True).alias("known"))
+            ids = ids.unionByName(seen).groupBy("post_id").agg(F.sum("copies").alias("copies"), F.max("known").alias("known"))
+        stats = ids.where("copies > 0").agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_read"), F.count_if(~F.col("known")).alias("new_posts"),
+                                            F.count_if("known").alias("updated_posts")).first()
+        whole = snap == todo[-1] or seq % WHOLE_EVERY == 0
         attempt = uuid.uuid4().hex[:12]
         version = f"{state_dir}/current/{seq:08d}-{attempt}"
-        write_checkpoint(merged, version)
-        current = read_checkpoint(spark, version)
-        entry = spark.createDataFrame(
-            [(seq, snap, rows_read, stats["new_posts"], stats["updated_posts"], version)], STORED_LOG_SCHEMA)
+        write_checkpoint(upsert_exports(current, export).select(*POSTS_COLUMNS) if whole else export, version)
+        folders = [version] if whole else [*folders, version]
+        entry = spark.createDataFrame([(seq, snap, *stats, version, whole)], STORED_LOG_SCHEMA)
         write_checkpoint(entry.coalesce(1), f"{log_dir}/{seq:08d}-{attempt}")
         done[snap] = seq
-        applied += 1
+
+
+def _current_folders(log: list[Row]) -> list[str]:
+    """The folders that make up the current table: the last whole one and those after it."""
+    whole = max((r["seq"] for r in log if r["whole"]), default=0)
+    return [r["version"] for r in sorted(log, key=lambda r: r["seq"]) if r["seq"] >= whole]
+
+
+def read_parts(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return spark.read.schema(POSTS_SCHEMA).parquet(*folders)
 
 
 def ingest_log(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -176,8 +179,9 @@ def ingest_log(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def ingest_current(spark: SparkSession, state_dir: str) -> DataFrame:
-    last = _read_log(spark, f"{state_dir}/log").orderBy(F.col("seq").desc()).first()
-    return read_checkpoint(spark, last["version"])
+    """The current posts table; after a run that was stopped, its parts are merged on reading."""
+    folders = _current_folders(_read_log(spark, f"{state_dir}/log").collect())
+    return read_parts(spark, folders) if len(folders) == 1 else latest_capture(read_parts(spark, folders)).select(*POSTS_COLUMNS)
 
 
 def resume_snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:

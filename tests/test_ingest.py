@@ -135,6 +135,17 @@ def test_stepwise_ingest_pauses_resumes_and_survives_a_crashed_attempt(spark, tm
     assert got == [(1, "b"), (2, "c2"), (3, "d")]
 
 
+def test_stepwise_ingest_writes_each_export_once_and_the_whole_table_last(spark, tmp_path):
+    posts, state = raw_exports(spark), str(tmp_path)
+    ingest.ingest_exports(spark, posts, state)
+    log = spark.read.option("recursiveFileLookup", "true").parquet(f"{state}/log").orderBy("seq").collect()
+    assert [r.rows_read for r in log] == [2, 2, 2]
+    assert [spark.read.parquet(r.version).count() for r in log] == [2, 2, 3]
+    # As if the run had stopped before the last export: the parts are merged on reading.
+    parts = ingest.read_parts(spark, [r.version for r in log[:2]])
+    assert sorted((r.post_id, r.text) for r in latest_capture(parts).collect()) == [(1, "b"), (2, "c")]
+
+
 def test_csv_export_returns_what_was_written(spark, data_root):
     for name in ("sf0.001", "odd"):
         folder = os.path.join(data_root, name)
