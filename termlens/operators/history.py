@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from termlens.operators.joins import checked_broadcast, matching_rows
+from termlens.session import materialize
 from termlens.sources.outputs import read_if_written, write_once
 
 # After so many exports, one writes all histories anew, and readers skip what lies before it.
@@ -27,7 +29,8 @@ def versions(captures: DataFrame, key: str = "post_id", order: tuple[str, str] =
     others = [c for c in captures.columns if c not in (key, *order)]
     by_time = Window.partitionBy(key).orderBy(*order, *others)
     values = F.struct(*others)
-    runs = (captures.distinct()
+    # Dealt by key first, so that rows move only once.
+    runs = (captures.repartition(key).distinct()
             .withColumn("starts", F.when(values.eqNullSafe(F.lag(values).over(by_time)), 0).otherwise(1))
             .withColumn("version", F.sum("starts").over(by_time).cast("int")))
     grouped = runs.groupBy(key, "version").agg(
@@ -43,15 +46,27 @@ def captures_of(history: DataFrame) -> DataFrame:
     return history.drop("version", "valid_from", "valid_to", "captures").withColumn("seen", F.explode("seen")).select("*", "seen.*").drop("seen")
 
 
-def read_history(spark: SparkSession, state_dir: str, key: str = "post_id") -> DataFrame | None:
-    """The history table kept in ``state_dir``; None before the first export."""
+def _steps(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """What was written since all histories were last written anew; None before the first export."""
     steps = read_if_written(spark, f"{state_dir}/history")
     if steps is None:
         return None
     whole = steps.where("whole = 1").agg(F.max("step")).first()[0] or 0
-    steps = steps.where(F.col("step") >= whole)
-    newest = steps.groupBy(key).agg(F.max("step").alias("step"))
-    return steps.join(newest, [key, "step"]).drop("step", "whole", "export")
+    return steps.where(F.col("step") >= whole)
+
+
+def _newest(steps: DataFrame, key: str) -> DataFrame:
+    """The newest history of each key. Only rows of keys that were written more than once are looked up."""
+    renewed = materialize(steps.groupBy(key).agg(F.min("step").alias("first"), F.max("step").alias("last"))
+                          .where("first < last").drop("first"))
+    return (steps.join(checked_broadcast(renewed), key, "left").where("last IS NULL OR step = last")
+            .drop("last", "step", "whole", "export"))
+
+
+def read_history(spark: SparkSession, state_dir: str, key: str = "post_id") -> DataFrame | None:
+    """The history table kept in ``state_dir``; None before the first export."""
+    steps = _steps(spark, state_dir)
+    return None if steps is None else _newest(steps, key)
 
 
 def applied_exports(spark: SparkSession, state_dir: str) -> dict[str, int]:
@@ -72,10 +87,9 @@ def add_export(rows: DataFrame, export: str, state_dir: str, key: str = "post_id
     done = applied_exports(spark, state_dir)
     if export in done:
         return
-    step, captures, history = max(done.values(), default=0) + 1, rows, read_history(spark, state_dir, key)
+    step, captures, steps = max(done.values(), default=0) + 1, rows, _steps(spark, state_dir)
     whole = step % WHOLE_EVERY == 0
-    if history is not None:
-        known = captures_of(history if whole else history.join(rows.select(key).distinct(), key, "left_semi"))
-        captures = rows.unionByName(known)
+    if steps is not None:
+        captures = rows.unionByName(captures_of(_newest(steps if whole else matching_rows(steps, rows, key), key)))
     out = versions(captures).withColumns({"whole": F.lit(int(whole)), "export": F.lit(export)})
     write_once(spark, f"{state_dir}/history/step={step}", out.write.partitionBy("whole").parquet)

@@ -61,3 +61,16 @@ def test_captures_come_back(spark):
 
 def test_no_captures(spark):
     assert H.versions(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_reading_moves_no_rows_of_posts_while_few_are_renewed(spark, tmp_path):
+    rows, state = made_up_rows(2), str(tmp_path)
+    for day in range(2):
+        H.add_export(spark.createDataFrame([r for r in rows if r[1] == f"day {day:02}"], SCHEMA), f"day {day:02}", state)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = H.read_history(spark, state)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
