@@ -1,6 +1,6 @@
 """Whole-analysis jobs: read the enriched table once and write every report.
 
-Each run tokenizes the original posts once, materializes the cleaned word
+Each run tokenizes the original posts once, saves the cleaned word
 and bigram tables and their weights once, and writes four headed CSV
 reports plus two chart-data tables (Parquet), each in the place of the
 output of an earlier run.
@@ -50,7 +50,6 @@ def run_analysis(enriched: DataFrame, grouping: A.Grouping, out_dir: str, stop_w
         path = f"{out_dir}/{name}_by_{grouping.name}"
         write_checkpoint(df.coalesce(1), path)
         saved[f"{name}_by_{grouping.name}"] = read_checkpoint(df.sparkSession, path)
-    corpus.tokenized.unpersist()
     return saved
 
 

@@ -82,3 +82,12 @@ def test_default_patterns(spark):
     bigrams = spark.createDataFrame([("A", "test", "count", 1), ("A", "test", "protocol", 1)],
                                     "speaker string, word1 string, word2 string, n long")
     assert [(r.word1, r.word2) for r in exclude_bigrams(bigrams, empty, bound=0).collect()] == [("test", "count")]
+
+
+def test_tokenized_posts_take_no_memory_from_counting(spark):
+    from termlens.plans import analysis
+    posts = spark.createDataFrame([("a", 1, "one two"), (None, 2, None)], "speaker string, post_id long, text string")
+    stop = spark.createDataFrame([], "word string")
+    tokenized = analysis.tokenized_corpus(posts, ["speaker"], stop, 0).tokenized
+    assert not tokenized.storageLevel.useMemory
+    assert sorted((r.post_id, r.tokens) for r in tokenized.collect()) == [(1, ["one", "two"]), (2, [])]
