@@ -31,8 +31,14 @@ def first_n(df: DataFrame, group: list[str], order: list[Column], k: int, name:
 
 
 def top_by_count(counts: DataFrame, group: list[str], term: str, k: int = 10) -> DataFrame:
-    """The first ``k`` rows of each group in count order."""
-    return first_n(counts, group, count_order(term), k)
+    """The first ``k`` rows of each group in count order.
+
+    Rows with too small a count go first, by the count alone; collation, which
+    costs far more, then orders only the few that are left.
+    """
+    w = Window.partitionBy(*group).orderBy(F.col("n").desc())
+    candidates = counts.withColumn("__place", F.rank().over(w)).where(F.col("__place") <= k).drop("__place")
+    return first_n(candidates, group, count_order(term), k)
 
 
 def score_pool(weighted: DataFrame, group: list[str], score: str = "tf_idf", pool: int = 15) -> DataFrame:

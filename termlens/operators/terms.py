@@ -22,6 +22,11 @@ def term_counts(rows: DataFrame, group: list[str], terms: list[str]) -> DataFram
     return rows.groupBy(*group, *terms).agg(F.count("*").alias("n"))
 
 
+def summed_counts(counts: DataFrame, group: list[str], terms: list[str]) -> DataFrame:
+    """Occurrences per group and term, from counts by finer groups."""
+    return counts.groupBy(*group, *terms).agg(F.sum("n").alias("n"))
+
+
 def group_totals(counts: DataFrame, group: list[str], name: str = "total") -> DataFrame:
     """The sum of ``n`` per group, from already aggregated counts."""
     return counts.groupBy(*group).agg(F.sum("n").alias(name))

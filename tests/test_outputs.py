@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termlens.operators.current import latest_capture
-from termlens.plans import author, ingest, runs, streams
+from termlens.plans import analysis, author, ingest, runs, streams
 from termlens.plans.inputs import places, roster, stop_words
 from termlens.sources.checkpoint import read_checkpoint, write_checkpoint
 from termlens.sources.csv import write_csv
@@ -135,6 +135,17 @@ def test_whole_project_twice_from_csv(spark, data_root, tmp_path):
     assert all(sorted(p) == list(range(1, len(p) + 1)) for p in places_taken.values())
 
 
+def test_pairs_with_stop_words_are_not_counted(spark, monkeypatch):
+    posts = spark.createDataFrame([("a", 1, "x", "the river and the lake"), ("a", 2, "x", "high river 2 banks")], "speaker string, post_id long, governor string, text string")
+    stops, counted = spark.createDataFrame([("the", "l"), ("and", "l")], "word string, lexicon string"), []
+    count = analysis.term_counts
+    monkeypatch.setattr(analysis, "term_counts", lambda rows, *args: counted.append(rows.count()) or count(rows, *args))
+    grouping = analysis.Grouping("author", F.col("speaker"), False)
+    pairs = analysis.clean_bigram_counts(analysis.build_corpus(posts, grouping, stops)).collect()
+    assert sorted((r.bigram, r.n, r.total) for r in pairs) == [("high river", 1, 8), ("lake high", 1, 8)]
+    assert counted == [4]
+
+
 def test_mended_reports_beside_plain_ones(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     rows = runs.mended_analysis_run(spark, folder).collect()
