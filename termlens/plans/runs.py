@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termlens.operators.ranking import chart_positions, count_order, top_by_score
+from termlens.operators.ranking import chart_positions, count_order, score_pool, top_by_score
 from termlens.plans import analysis as A
 from termlens.plans.ingest import posts_by_officeholder, prepare, prepared_posts, read_posts_csv, typed_posts
 from termlens.plans.inputs import original_posts, places, roster, stop_words
@@ -21,14 +21,29 @@ from termlens.plans.reports import write_report
 from termlens.sources.checkpoint import read_checkpoint, write_checkpoint
 from termlens.sources.csv import read_csv_inferred
 from termlens.sources.outputs import output_path
+from termlens.session import saved_table
 
 
 def run_analysis(enriched: DataFrame, grouping: A.Grouping, out_dir: str, stop_words: DataFrame,
                  places: DataFrame | None = None, officials: DataFrame | None = None) -> dict[str, DataFrame]:
     """Write the six outputs of one analysis under ``out_dir``; return each by name, as saved."""
-    corpus = A.build_corpus(original_posts(enriched), grouping, stop_words, places, officials)
+    return write_outputs(A.build_corpus(original_posts(enriched), grouping, stop_words, places, officials), grouping, out_dir)
+
+
+def run_both_analyses(enriched: DataFrame, out_dir: str, stop_words: DataFrame, places: DataFrame,
+                      officials: DataFrame) -> dict[str, DataFrame]:
+    """The outputs of the author and the party analysis of the same posts, which are tokenized and counted once."""
+    groupings = [A.by_author(), A.by_party()]
+    corpora = A.build_corpora(original_posts(enriched), groupings, stop_words, places, officials)
+    return reduce(lambda a, b: a | b, [write_outputs(c, g, out_dir) for c, g in zip(corpora, groupings)])
+
+
+def write_outputs(corpus: A.Corpus, grouping: A.Grouping, out_dir: str) -> dict[str, DataFrame]:
+    """Write the reports and chart data of a corpus under ``out_dir``; return each by name, as saved."""
     words, bigrams = A.clean_word_counts(corpus), A.clean_bigram_counts(corpus)
     w_words, w_bigrams = A.weighted_terms(words, "word"), A.weighted_terms(bigrams, "bigram")
+    # The smaller pool of a chart lies within that of the report.
+    w_words, w_bigrams = (saved_table(score_pool(w, [A.GROUP], pool=15)) for w in (w_words, w_bigrams))
     best = lambda weighted, term, pool: top_by_score(weighted, [A.GROUP], term, pool, 10)
     report = lambda chosen, term: chosen.select(A.GROUP, term, "n", "total", "tf", "idf", "tf_idf")
     chart = lambda chosen, term: (chart_positions(chosen.select(A.GROUP, term, "tf_idf"), A.GROUP, term)
@@ -87,9 +102,7 @@ def project_run(spark: SparkSession, posts_csv: str, roster_csv: str, places: Da
     posts = typed_posts(read_posts_csv(spark, posts_csv))
     officials = read_csv_inferred(spark, roster_csv).withColumn("date_assumed_office", F.col("date_assumed_office").cast("string"))
     enriched = prepare(posts, officials, out_dir)
-    outputs = (run_analysis(enriched, A.by_author(), f"{out_dir}/reports", stop_words, places, officials)
-               | run_analysis(enriched, A.by_party(), f"{out_dir}/reports", stop_words))
-    return report_rows(outputs)
+    return report_rows(run_both_analyses(enriched, f"{out_dir}/reports", stop_words, places, officials))
 
 
 def report_rows(outputs: dict[str, DataFrame]) -> DataFrame:
@@ -114,8 +127,7 @@ def mended_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     stop, gazetteer, officials = stop_words(spark, folder), places(spark, folder), roster(spark, folder)
 
     def reports(posts: DataFrame, out_dir: str) -> DataFrame:
-        return report_rows(run_analysis(posts, A.by_author(), out_dir, stop, gazetteer, officials)
-                           | run_analysis(posts, A.by_party(), out_dir, stop))
+        return report_rows(run_both_analyses(posts, out_dir, stop, gazetteer, officials))
 
     mended = reports(posts_by_officeholder(spark, folder), output_path(spark, folder, "mended", "reports"))
     plain = reports(prepared_posts(spark, folder), output_path(spark, folder, "analysis"))

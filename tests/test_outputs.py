@@ -146,6 +146,23 @@ def test_pairs_with_stop_words_are_not_counted(spark, monkeypatch):
     assert counted == [4]
 
 
+def test_both_analyses_tokenize_the_posts_once(spark, monkeypatch):
+    rows = [("Ann (A-G)", "green", 1, "Ann", "tall trees and tall banks"), ("Bo (B-G)", "green", 2, "Bo", "tall trees"),
+            ("Bo (B-G)", "green", 3, "Bo", "bo and ann"), ("NA (C-NA)", None, 4, None, "tall trees")]
+    posts = spark.createDataFrame(rows, "speaker string, party_affiliation string, post_id long, governor string, text string")
+    stops = spark.createDataFrame([("and", "l")], "word string, lexicon string")
+    regions = spark.createDataFrame([("a", "Banks")], "state string, state_name string")
+    groupings, lists = [analysis.by_author(), analysis.by_party()], (stops, regions, posts.select("governor"))
+    alone = [analysis.build_corpus(posts, g, *lists) for g in groupings]
+    calls, tokenize = [], analysis.tokenize_posts
+    monkeypatch.setattr(analysis, "tokenize_posts", lambda *args, **named: calls.append(1) or tokenize(*args, **named))
+    both = analysis.build_corpora(posts, groupings, *lists)
+    assert len(calls) == 1
+    for count in (analysis.clean_word_counts, analysis.clean_bigram_counts):
+        for one, other in zip(alone, both):
+            assert sorted(map(str, count(one).collect())) == sorted(map(str, count(other).collect()))
+
+
 def test_mended_reports_beside_plain_ones(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     rows = runs.mended_analysis_run(spark, folder).collect()
