@@ -221,17 +221,24 @@ ENRICHED_COLUMNS = ["speaker", "post_id", "snapshot", "collected_at", "created_a
                     "governor", "date_assumed_office", "party_affiliation", "party_abbrev"]
 
 
+AUDITED_COLUMNS = ["post_id", "collected_at", "state", "abbreviation", "party_affiliation"]
+
+
 def prepare(posts: DataFrame, officials: DataFrame, out_dir: str, show_audits: bool = True) -> DataFrame:
     """Parse, enrich, label and persist the current posts; return the saved table.
 
     Puts the typed table at ``out_dir/enriched`` and the same rows as headed
     CSV (null as NA) at ``out_dir/enriched_csv``, in the place of earlier
-    ones, and prints the missing-party and party-conflict audits.
+    ones, and prints the missing-party and party-conflict audits. Whole posts
+    are shuffled only if some post has several captures.
     """
-    current = saved_table(latest_capture(posts))
+    current, audited = posts, saved_table(posts.select(*AUDITED_COLUMNS))
+    if not audited.groupBy("post_id").count().where("count > 1").isEmpty():
+        current, audited = latest_capture(posts), latest_capture(audited)
     if show_audits:
-        missing_party_counts(current).orderBy("state").show(100, truncate=False)
-        party_conflicts(current, officials).orderBy("post_id").show(20, truncate=False)
+        audited = saved_table(audited)
+        missing_party_counts(audited).orderBy("state").show(100, truncate=False)
+        party_conflicts(audited, officials).orderBy("post_id").show(20, truncate=False)
     write_checkpoint(enrich_with_roster(current, officials).select(*ENRICHED_COLUMNS), f"{out_dir}/enriched")
     saved = read_checkpoint(posts.sparkSession, f"{out_dir}/enriched")
     write_csv(saved, f"{out_dir}/enriched_csv")

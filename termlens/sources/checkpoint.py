@@ -9,7 +9,8 @@ from termlens.sources.outputs import replace_output
 
 def write_checkpoint(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet in the place of whatever ``path`` holds."""
-    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer = df.write.option("compression", "zstd")
+    writer = writer.partitionBy(*partition_by) if partition_by else writer
     replace_output(df.sparkSession, path, writer.parquet)
 
 

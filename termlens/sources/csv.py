@@ -30,16 +30,18 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, compression: str = "none") -> None:
     """Write ``df`` as headed CSV in the place of whatever ``path`` holds.
 
     ``single_file`` coalesces to one part; use it only for bounded reports.
+    ``compression`` may be ``gzip``, which every reader of this module takes too.
     """
     out = df.coalesce(1) if single_file else df
     writer = (out.write.options(**_COMMON)
               .option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false")
               .option("quoteAll", "false")
+              .option("compression", compression)
               .option("emptyValue", '""'))
     replace_output(df.sparkSession, path, writer.csv)
 

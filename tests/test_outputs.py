@@ -10,6 +10,7 @@ from termlens.plans.inputs import places, roster, stop_words
 from termlens.sources.checkpoint import read_checkpoint, write_checkpoint
 from termlens.sources.csv import write_csv
 from termlens.sources.outputs import output_path, replace_output, resumable_state, write_once
+from termlens.sources.tables import POSTS_SCHEMA, ROSTER_SCHEMA
 
 
 def same(a, b):
@@ -163,6 +164,17 @@ def test_both_analyses_tokenize_the_posts_once(spark, monkeypatch):
             assert sorted(map(str, count(one).collect())) == sorted(map(str, count(other).collect()))
 
 
+def test_posts_with_one_capture_are_not_merged_again(spark, tmp_path, monkeypatch):
+    row = ("2020-01-01 00:00:00", "x", "text", None, 1, 1, "en", "Maine", "ME", None, None, None)
+    days = [spark.sql("SELECT timestamp '2020-01-01'").first()[0], spark.sql("SELECT timestamp '2020-01-02'").first()[0]]
+    captures = spark.createDataFrame([(1, "a", days[0], *row), (1, "b", days[1], *row), (2, "b", days[1], *row)], POSTS_SCHEMA)
+    officials = spark.createDataFrame([("ME", "Ann", "Green", "2019-01-01")], ROSTER_SCHEMA)
+    want = ingest.prepare(captures, officials, str(tmp_path / "all"))
+    assert sorted((r.post_id, r.snapshot) for r in want.collect()) == [(1, "b"), (2, "b")]
+    monkeypatch.setattr(ingest, "latest_capture", lambda _: pytest.fail("whole posts were shuffled"))
+    assert same(ingest.prepare(captures.where("snapshot = 'b'"), officials, str(tmp_path / "current")), want)
+
+
 def test_mended_reports_beside_plain_ones(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     rows = runs.mended_analysis_run(spark, folder).collect()
