posts_version_history: look for the rows of all new exports in one pass

Symptom: Adding several exports searched the whole posts table twice for each of them, and read the whole history once more to see which exports it has.
Evidence: Event log, local run over 110,071 captures (sf0.1): 7,885,534 rows read, 15.0 MB read, 716 tasks, 110 SQL executions, 55.5 task seconds.
Fix: The new exports are saved apart in one pass, and each is then fitted in from its own part. The list of exports in the history is kept during the run. A single new export is read as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1285 -> 1242 s, shuffle 3.48 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 34.05 -> 18.35 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5095 -> 4805 s, shuffle 33.86 -> 33.78 GB, spill 0.00 -> 0.00 GB, read 202.28 -> 108.35 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1303 -> 1163 s, shuffle 3.48 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 34.04 -> 18.35 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -76,15 +76,16 @@ def applied_exports(spark: SparkSession, state_dir: str) -> dict[str, int]:
     return {str(r.export): r.step for r in rows}
 
 
-def add_export(rows: DataFrame, export: str, state_dir: str, key: str = "post_id") -> None:
+def add_export(rows: DataFrame, export: str, state_dir: str, key: str = "post_id", done: dict[str, int] | None = None) -> None:
     """Fit the rows of one export into the history kept in ``state_dir``.
 
     Only the histories of posts that the export holds are computed and
     written, as one step that appears whole or not at all. Exports may come in
-    any order, and one that is already in changes nothing.
+    any order, and one that is already in changes nothing. ``done`` are the
+    :func:`applied_exports`, if they are known already; the new one joins them.
     """
     spark = rows.sparkSession
-    done = applied_exports(spark, state_dir)
+    done = applied_exports(spark, state_dir) if done is None else done
     if export in done:
         return
     step, captures, steps = max(done.values(), default=0) + 1, rows, _steps(spark, state_dir)
@@ -93,3 +94,4 @@ def add_export(rows: DataFrame, export: str, state_dir: str, key: str = "post_id
         captures = rows.unionByName(captures_of(_newest(steps if whole else matching_rows(steps, rows, key), key)))
     out = versions(captures).withColumns({"whole": F.lit(int(whole)), "export": F.lit(export)})
     write_once(spark, f"{state_dir}/history/step={step}", out.write.partitionBy("whole").parquet)
+    done[export] = step

@@ -23,7 +23,7 @@ from termlens.sources.checkpoint import read_checkpoint, write_checkpoint
 from termlens.sources.csv import read_csv_strings, write_csv
 from termlens.sources.outputs import output_path, read_if_written, resumable_state, source_files
 from termlens.sources.tables import POSTS_COLUMNS, POSTS_SCHEMA, table_path
-from termlens.session import materialize, saved_table
+from termlens.session import materialize, rows_by_value, saved_table
 
 
 def upsert_exports(current: DataFrame | None, exports: DataFrame) -> DataFrame:
@@ -207,8 +207,9 @@ def posts_version_history(spark: SparkSession, folder: str) -> DataFrame:
     state = resumable_state(spark, output_path(spark, folder, "history"), table_path(folder, "posts"))
     posts, done = raw_posts(spark, folder), applied_exports(spark, state)
     # One small row for each export.
-    for export in sorted({r.snapshot for r in posts.select("snapshot").distinct().collect()} - set(done)):
-        add_export(posts.where(F.col("snapshot") == export), export, state)
+    new = sorted({r.snapshot for r in posts.select("snapshot").distinct().collect()} - set(done))
+    for export, rows in zip(new, rows_by_value(posts, "snapshot", new)):
+        add_export(rows, export, state, done=done)
     history = read_history(spark, state)
     history = versions(posts) if history is None else history
     return history.select("post_id", "version", "valid_from", "valid_to", "captures", *VERSIONED_COLUMNS)

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -100,3 +101,18 @@ def saved_table(df):
     path = work_path(spark, "tables")
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def rows_by_value(df, column: str, values: list) -> list:
+    """The rows of ``df`` that have each of ``values`` in ``column``, one table for each value.
+
+    For several values, ``df`` is read once and saved in one part for each of
+    them, so that a job that takes them one by one doesn't search all rows every time.
+    """
+    if len(values) < 2:
+        return [df.where(F.col(column) == value) for value in values]
+    spark = df.sparkSession
+    path = work_path(spark, "tables")
+    numbered = df.withColumn("part", F.array_position(F.array(*map(F.lit, values)), F.col(column))).where("part > 0")
+    numbered.write.option("compression", "zstd").partitionBy("part").parquet(path)
+    return [spark.read.schema(df.schema).parquet(f"{path}/part={i}") for i in range(1, len(values) + 1)]

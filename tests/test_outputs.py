@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from termlens.operators.current import latest_capture
+from termlens.operators.history import versions
 from termlens.plans import analysis, author, ingest, runs, streams
 from termlens.plans.inputs import places, roster, stop_words
+from termlens.session import rows_by_value
 from termlens.sources.checkpoint import read_checkpoint, write_checkpoint
 from termlens.sources.csv import write_csv
 from termlens.sources.outputs import output_path, replace_output, resumable_state, write_once
@@ -78,6 +80,29 @@ def test_registered_ingest_applies_only_new_exports(spark, growing):
     assert same(ingest.ingest_current(spark, state), latest_capture(posts))
 
 
+def test_several_new_exports_are_searched_for_once(spark, growing, monkeypatch):
+    folder, days, add = growing
+    add(days[:1])
+    ingest.posts_version_history(spark, folder).collect()
+    add(days[1:4])
+    exports, add_export = [], ingest.add_export
+    monkeypatch.setattr(ingest, "add_export", lambda rows, *args, **named: exports.append(rows) or add_export(rows, *args, **named))
+    got = ingest.posts_version_history(spark, folder)
+    posts = spark.read.parquet(f"{folder}/posts.parquet")
+    assert same(got, versions(posts).select(*got.columns))
+    assert [{r.snapshot for r in rows.select("snapshot").distinct().collect()} for rows in exports] == [{d} for d in days[1:4]]
+    assert not {f for rows in exports for f in rows.inputFiles()} & set(posts.inputFiles())
+
+
+def test_rows_by_value(spark):
+    rows = [("", 1), (" ", 2), ("a/b=%", 3), ("A", 4), ("a", 5), ("a", 5), (None, 6), ("left out", 7)]
+    values = ["a", "", "A", " ", "a/b=%"]
+    df = spark.createDataFrame(rows, "name string, n long")
+    for some in (values, values[:1]):
+        parts = rows_by_value(df, "name", some)
+        assert [sorted(map(tuple, p.collect())) for p in parts] == [[r for r in rows if r[0] == v] for v in some]
+
+
 def test_registered_stream_reads_only_new_files(spark, growing):
     folder, days, add = growing
     add(days[:2])
