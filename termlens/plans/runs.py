@@ -48,14 +48,15 @@ def write_outputs(corpus: A.Corpus, grouping: A.Grouping, out_dir: str) -> dict[
     report = lambda chosen, term: chosen.select(A.GROUP, term, "n", "total", "tf", "idf", "tf_idf")
     chart = lambda chosen, term: (chart_positions(chosen.select(A.GROUP, term, "tf_idf"), A.GROUP, term)
                                   .select(A.GROUP, term, "tf_idf", "facet", "position"))
+    best_words = best(w_words, "word", 15)
     reports = {
         "top_words": A.top_terms(words, "word"),
         "top_bigrams": A.top_terms(bigrams, "bigram", keep_total=True),
-        "tfidf_words": report(best(w_words, "word", 15), "word"),
+        "tfidf_words": report(best_words, "word"),
         "tfidf_bigrams": report(best(w_bigrams, "bigram", 15), "bigram"),
     }
     charts = {
-        "word_chart_data": chart(best(w_words, "word", 15), "word"),
+        "word_chart_data": chart(best_words, "word"),
         "bigram_chart_data": chart(best(w_bigrams, "bigram", 10), "bigram"),
     }
     saved = {}

@@ -189,6 +189,20 @@ def test_both_analyses_tokenize_the_posts_once(spark, monkeypatch):
             assert sorted(map(str, count(one).collect())) == sorted(map(str, count(other).collect()))
 
 
+def test_counted_words_and_pairs_need_no_second_look(spark):
+    rows = [("a", "x", 1, "Ann", "tall trees 2 banks"), ("a", "x", 2, "Ann", None), ("a", "x", 3, "Ann", "tall trees"),
+            (None, None, 4, None, "river"), ("b", "x", 5, "Bo", "!!!")]
+    posts = spark.createDataFrame(rows, "speaker string, party_affiliation string, post_id long, governor string, text string")
+    stops = spark.createDataFrame([("and", "l")], "word string, lexicon string")
+    corpus = analysis.build_corpora(posts, [analysis.Grouping("author", F.col("speaker"), False)], stops)[0]
+    # Pairs with a number are gone before any analysis sums the pairs up.
+    assert [(r.word1, r.word2, r.n) for r in corpus.pairs.collect()] == [("tall", "trees", 2)]
+    from_posts = analysis.pair_totals(analysis.Corpus(corpus.tokenized, stops, 1)).collect()
+    corpus.tokenized = None
+    assert sorted(map(str, analysis.pair_totals(corpus).collect())) == sorted(map(str, from_posts))
+    assert {(r.speaker, r.total) for r in from_posts} == {("a", 5), (None, 0)}
+
+
 def test_posts_with_one_capture_are_not_merged_again(spark, tmp_path, monkeypatch):
     row = ("2020-01-01 00:00:00", "x", "text", None, 1, 1, "en", "Maine", "ME", None, None, None)
     days = [spark.sql("SELECT timestamp '2020-01-01'").first()[0], spark.sql("SELECT timestamp '2020-01-02'").first()[0]]
