@@ -231,13 +231,13 @@ def prepare(posts: DataFrame, officials: DataFrame, out_dir: str, show_audits: b
     Puts the typed table at ``out_dir/enriched`` and the same rows as headed
     CSV (null as NA) at ``out_dir/enriched_csv``, in the place of earlier
     ones, and prints the missing-party and party-conflict audits. Whole posts
-    are shuffled only if some post has several captures.
+    are shuffled only if some post has several captures. ``posts`` are read several
+    times, mostly a few columns, so they should come from a table that has columns.
     """
-    current, audited = posts, saved_table(posts.select(*AUDITED_COLUMNS))
+    current, audited = posts, posts.select(*AUDITED_COLUMNS)
     if not audited.groupBy("post_id").count().where("count > 1").isEmpty():
-        current, audited = latest_capture(posts), latest_capture(audited)
+        current, audited = latest_capture(posts), saved_table(latest_capture(audited))
     if show_audits:
-        audited = saved_table(audited)
         missing_party_counts(audited).orderBy("state").show(100, truncate=False)
         party_conflicts(audited, officials).orderBy("post_id").show(20, truncate=False)
     write_checkpoint(enrich_with_roster(current, officials).select(*ENRICHED_COLUMNS), f"{out_dir}/enriched")

@@ -102,7 +102,8 @@ def project_run(spark: SparkSession, posts_csv: str, roster_csv: str, places: Da
     """
     posts = typed_posts(read_posts_csv(spark, posts_csv))
     officials = read_csv_inferred(spark, roster_csv).withColumn("date_assumed_office", F.col("date_assumed_office").cast("string"))
-    enriched = prepare(posts, officials, out_dir)
+    # Saved first, so that the CSV is parsed once.
+    enriched = prepare(saved_table(posts), officials, out_dir)
     return report_rows(run_both_analyses(enriched, f"{out_dir}/reports", stop_words, places, officials))
 
 

@@ -161,6 +161,25 @@ def test_whole_project_twice_from_csv(spark, data_root, tmp_path):
     assert all(sorted(p) == list(range(1, len(p) + 1)) for p in places_taken.values())
 
 
+def test_posts_are_parsed_from_csv_once(spark, tmp_path, monkeypatch):
+    posts = spark.createDataFrame([(1, "a", None, "2020-01-01 00:00:00", "x", "", None, 1, None, "en", "Maine", "ME", None, None, None),
+                                   (None,) * 15], POSTS_SCHEMA)
+    officials = spark.createDataFrame([("ME", "Ann", "Green", "2019-01-01")], ROSTER_SCHEMA)
+    write_csv(posts, f"{tmp_path}/posts")
+    write_csv(officials, f"{tmp_path}/roster")
+    given = []
+
+    def prepare(read, *_):
+        given.append(read)
+        raise InterruptedError
+    monkeypatch.setattr(runs, "prepare", prepare)
+    with pytest.raises(InterruptedError):
+        runs.project_run(spark, f"{tmp_path}/posts", f"{tmp_path}/roster", None, None, str(tmp_path))
+    assert given[0].inputFiles() and all(f.endswith(".parquet") for f in given[0].inputFiles())
+    # An empty text is null in CSV.
+    assert same(given[0], posts.withColumn("text", F.nullif("text", F.lit(""))))
+
+
 def test_pairs_with_stop_words_are_not_counted(spark, monkeypatch):
     posts = spark.createDataFrame([("a", 1, "x", "the river and the lake"), ("a", 2, "x", "high river 2 banks")], "speaker string, post_id long, governor string, text string")
     stops, counted = spark.createDataFrame([("the", "l"), ("and", "l")], "word string, lexicon string"), []
